@@ -133,3 +133,25 @@ def lookup_unknown_visits(spark: SparkSession, root: str) -> DataFrame:
     reqs = reqs.filter(F.col("endpoint").isin("predict", "explain"))
     known = ev.build_visits(_events(spark, root)).select("hadm_id")
     return reqs.join(known, on="hadm_id", how="left_anti").select("request_id", "hadm_id", "endpoint")
+
+
+def approx_lab_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile of every lab item's numeric
+    readings (linked or not), with the exact count.
+
+    ``percentile_approx`` keeps a bounded sketch per item and merges sketches
+    across partitions, so a hot item costs no more memory than a cold one;
+    relative rank error is about 1 / accuracy.
+    """
+    labs = ev.extract_measurements(_events(spark, root)).filter(F.col("numeric_value").isNotNull())
+    q = F.percentile_approx("numeric_value", [0.05, 0.5, 0.95], accuracy)
+    return (labs.groupBy("lab_itemid").agg(F.count(F.lit(1)).alias("n_values"), q.alias("q"))
+            .select("lab_itemid", F.col("n_values").cast("long"), F.col("q")[0].alias("p05"),
+                    F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95")))
+
+
+def approx_patients_per_code(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Exact events and approximate distinct patients per event code
+    (HyperLogLog++ sketch, relative standard deviation ``rsd``)."""
+    return (_events(spark, root).groupBy("code")
+            .agg(F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("subject_id", rsd).alias("n_subjects_approx")))

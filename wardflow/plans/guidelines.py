@@ -110,3 +110,124 @@ def resolve_responses(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     reqs = summary_requests(spark, root)
     hits = retrieve_for_requests(spark, root, k)
     return rt.resolve_responses(reqs, read_table(spark, root, "llm_responses"), hits)
+
+
+def build_guideline_index(spark: SparkSession, root: str, out_dir: str | None = None,
+                          created_by: str = "wardflow") -> DataFrame:
+    """Build and publish the index tables (chunks, vocabulary with IDF,
+    postings with norms) and append one index manifest row with the corpus
+    content hash."""
+    from ..operators.audit import fingerprint
+    from ..sources import sinks
+    from ..session import work_dir
+    out = out_dir or work_dir(spark, "index")
+    docs = _docs(spark, root)
+    chunks, tokens, vocab, postings = index_tables(spark, root)
+    for name, df in (("chunks", chunks), ("vocabulary", vocab), ("postings", postings)):
+        sinks.publish_table(df, f"{out}/{name}")
+    c = spark.read.parquet(f"{out}/chunks")
+    v = spark.read.parquet(f"{out}/vocabulary")
+    p = spark.read.parquet(f"{out}/postings")
+    counts = (docs.agg(F.count(F.lit(1)).alias("n_documents")).withColumn("_k", F.lit(0))
+              .join(c.agg(F.count(F.lit(1)).alias("n_chunks")).withColumn("_k", F.lit(0)), on="_k")
+              .join(v.agg(F.count(F.lit(1)).alias("n_terms")).withColumn("_k", F.lit(0)), on="_k")
+              .join(p.agg(F.count(F.lit(1)).alias("n_postings")).withColumn("_k", F.lit(0)), on="_k")
+              .join(fingerprint(docs).select(F.col("content_hash").alias("source_hash")).withColumn("_k", F.lit(0)),
+                    on="_k"))  # one-row aggregates
+    manifest = counts.select(*[F.col(x).cast("long").alias(x) for x in ("n_documents", "n_chunks", "n_terms", "n_postings")],
+                             F.lit(rt.CHUNKING_STRATEGY).alias("chunking_strategy"),
+                             F.lit(rt.RETRIEVAL_STRATEGY).alias("retrieval_strategy"), "source_hash").persist()
+    log = manifest.select(F.substring("source_hash", 1, 12).alias("index_version"), "source_hash",
+                          "n_documents", "n_chunks", "chunking_strategy", "retrieval_strategy")
+    sinks.append_log(sinks.with_audit_columns(log, created_by), work_dir(spark, "governance", "rag_index_metadata"))
+    return manifest.drop("source_hash")
+
+
+def _request_context(spark: SparkSession, root: str, model_version: str = "gbt_v4") -> DataFrame:
+    """Per summary request: visit stay, prior visits and the served risk score
+    (latest stored score of the served model) used in prompts and summaries."""
+    from ..operators import events as ev
+    from ..operators import features as ft
+    from ..operators.evaluate import latest_scores
+    events = read_table(spark, root, "event_log")
+    visits = ev.build_visits(events)
+    prior = ft.count_prior_visits(visits).select("hadm_id", "n_prior_admissions")
+    risk = (latest_scores(read_table(spark, root, "risk_scores").filter(F.col("model_version") == model_version))
+            .select("hadm_id", "predicted_risk"))
+    ctx = visits.select("hadm_id", "los_days").join(prior, on="hadm_id", how="left").join(risk, on="hadm_id", how="left")
+    reqs = rt.expand_code_families(summary_requests(spark, root))
+    return reqs.join(ctx, on="hadm_id", how="left")
+
+
+def assemble_prompts(spark: SparkSession, root: str, k: int = 3, feature_names=()) -> DataFrame:
+    """Prompt text per summary request: risk, factors, conditions, stay,
+    prior visits and the numbered retrieved passages in rank order."""
+    ctx = _request_context(spark, root)
+    hits = retrieve_for_requests(spark, root, k, feature_names)
+    chunks = rt.chunk_documents(_docs(spark, root)).select("chunk_id", "chunk_text")
+    passages = (hits.join(chunks, on="chunk_id", how="inner")
+                .groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("rank", "doc_name", "chunk_text"))).alias("p")))
+    numbered = F.array_join(F.transform("p", lambda x: F.format_string("[%d] (%s) %s", x["rank"], x["doc_name"],
+                                                                        x["chunk_text"])), "\n")
+    risk_pct = F.floor(F.col("predicted_risk") * F.lit(1000.0) + F.lit(0.5)) / F.lit(10.0)
+    factors = F.lit(", ".join(feature_names) if feature_names else "not provided")
+    text = F.concat_ws("\n",
+                       F.format_string("Readmission risk: %s%%", F.coalesce(risk_pct.cast("string"), F.lit("unknown"))),
+                       F.concat(F.lit("Top factors: "), factors),
+                       F.concat(F.lit("Conditions: "), F.array_join("condition_terms", ", ")),
+                       F.format_string("Length of stay: %s days",
+                                       F.coalesce((F.floor(F.col("los_days") * 10 + 0.5) / 10).cast("string"), F.lit("unknown"))),
+                       F.format_string("Prior admissions: %s", F.coalesce(F.col("n_prior_admissions").cast("string"), F.lit("unknown"))),
+                       F.lit("Guideline passages:"), F.coalesce(numbered, F.lit("")))
+    return ctx.join(passages, on="request_id", how="left").select("request_id", "hadm_id", text.alias("prompt_text"))
+
+
+def cited_summaries(spark: SparkSession, root: str, k: int = 3, index_version: str | None = None) -> DataFrame:
+    """Template summary per request naming the distinct documents of the top
+    two hits, citations of the top k, scores, versions and trace id."""
+    ctx = _request_context(spark, root)
+    hits = retrieve_for_requests(spark, root, k)
+    per = hits.groupBy("request_id").agg(F.sort_array(F.collect_list(
+        F.struct("rank", "chunk_id", "doc_name", "combined", "tfidf_score", "kw_score", "icd_score"))).alias("h"))
+    top2 = F.array_distinct(F.transform(F.slice("h", 1, 2), lambda x: x["doc_name"]))
+    cites = F.array_distinct(F.transform("h", lambda x: x["doc_name"]))
+    risk_pct = F.floor(F.col("predicted_risk") * F.lit(1000.0) + F.lit(0.5)) / F.lit(10.0)
+    text = F.concat(
+        F.lit("Discharge planning summary. Estimated 30-day readmission risk: "),
+        F.coalesce(F.concat(risk_pct.cast("string"), F.lit("%")), F.lit("unknown")),
+        F.lit(". Conditions: "), F.array_join("condition_terms", ", "),
+        F.lit(". Relevant guidance: "), F.coalesce(F.array_join(top2, ", "), F.lit("none retrieved")),
+        F.lit(". Review medications, arrange follow-up, educate on warning signs and confirm the care plan."))
+    version = F.lit(index_version) if index_version else F.lit("index_current")
+    return ctx.join(per, on="request_id", how="left").select(
+        "request_id", "hadm_id", text.alias("summary_text"),
+        F.coalesce(cites, F.array().cast("array<string>")).alias("citations"), F.col("h").alias("retrieval_debug"),
+        F.sha2(F.concat_ws(":", F.lit("summary"), F.col("request_id").cast("string")), 256).alias("trace_id"),
+        F.lit("gbt_v4").alias("model_version"), version.alias("index_version"))
+
+
+def serve_summary_requests(spark: SparkSession, root: str, k: int = 3, created_by: str = "wardflow") -> DataFrame:
+    """Answer every summary request: retrieved passages, supplied response or
+    template fallback, citations, and one call-log row per request (appended
+    to the call log)."""
+    from ..sources import sinks
+    from ..session import work_dir
+    summ = cited_summaries(spark, root, k)
+    resp = read_table(spark, root, "llm_responses")
+    hits = retrieve_for_requests(spark, root, k)
+    resolved = rt.resolve_responses(summary_requests(spark, root), resp, hits)
+    j = (summ.withColumnRenamed("citations", "cited_documents")
+         .join(resolved.withColumnRenamed("citations", "citation_text"), on="request_id", how="left")
+         .join(resp.select("request_id", "llm_model", "response_text"), on="request_id", how="left"))
+    answer = F.when(F.col("fallback_used"), F.col("summary_text")).otherwise(F.col("response_text"))
+    out = j.select("trace_id", "request_id", "hadm_id", answer.alias("answer_text"), "cited_documents",
+                   "citation_text", "fallback_used",
+                   F.when(F.col("fallback_used"), F.lit("template_fallback")).otherwise(F.col("llm_model")).alias("llm_model"),
+                   F.sha2(F.col("summary_text"), 256).alias("request_hash"),
+                   F.sha2(answer, 256).alias("response_hash"),
+                   F.size(F.coalesce("retrieval_debug", F.array())).cast("int").alias("n_chunks_retrieved"),
+                   "model_version", "index_version")
+    log = out.select("trace_id", "model_version", "index_version", "llm_model", "request_hash", "response_hash",
+                     "n_chunks_retrieved", "fallback_used")
+    sinks.append_log(sinks.with_audit_columns(log, created_by), work_dir(spark, "governance", "llm_call_log"))
+    return out

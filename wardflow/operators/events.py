@@ -41,11 +41,12 @@ def event_kind_counts(events: DataFrame) -> DataFrame:
 def extract_admissions(events: DataFrame) -> DataFrame:
     """One admission per visit: the earliest admission event of the visit.
 
-    Order: time (nulls last), code, then the four visit attributes (nulls
-    first), a total order so the pick never depends on file order.
+    Order: time (nulls last), code, the four visit attributes (nulls
+    first), then patient id: a total order, so the pick never depends on
+    file order even when one visit id carries two patients.
     """
     adm = of_kind(events, "HOSPITAL_ADMISSION").filter(F.col("hadm_id").isNotNull())
-    order = F.struct(F.col("time").isNull(), "time", "code", *VISIT_ATTRIBUTES)
+    order = F.struct(F.col("time").isNull(), "time", "code", *VISIT_ATTRIBUTES, "subject_id")
     payload = F.struct("subject_id", "time", "code", *VISIT_ATTRIBUTES)
     first = adm.groupBy("hadm_id").agg(F.min_by(payload, order).alias("a"))
     return first.select(

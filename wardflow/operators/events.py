@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import code_part, days_between, event_kind
 
 VISIT_ATTRIBUTES = ["insurance", "language", "marital_status", "race"]
+# Event kinds that describe stays and patients rather than clinical content.
+SPINE_KINDS = ["HOSPITAL_ADMISSION", "HOSPITAL_DISCHARGE", "MEDS_DEATH", "MEDS_BIRTH", "GENDER"]
 CLEANED_CATEGORICALS = ["admission_type", "insurance", "language", "marital_status", "race"]
 
 
@@ -24,7 +26,9 @@ def tag_event_kind(events: DataFrame) -> DataFrame:
 
 
 def of_kind(events: DataFrame, kind: str) -> DataFrame:
-    return events.filter(event_kind("code") == F.lit(kind))
+    """Events of one kind. Every code of kind K starts with K, so the
+    ``startswith`` test is pushed into the Parquet scan as a cheap pre-filter."""
+    return events.filter(F.col("code").startswith(kind) & (event_kind("code") == F.lit(kind)))
 
 
 def event_kind_counts(events: DataFrame) -> DataFrame:
@@ -38,6 +42,16 @@ def event_kind_counts(events: DataFrame) -> DataFrame:
                  F.max("time").alias("last_time")))
 
 
+def spine_events(events: DataFrame) -> DataFrame:
+    """Admission, discharge, death, birth and gender events: everything the
+    visit and person tables need, a small share of the log."""
+    pre = F.lit(False)
+    for k in SPINE_KINDS:
+        pre = pre | F.col("code").startswith(k)
+    return events.filter(pre & event_kind("code").isin(*SPINE_KINDS)).select(
+        "subject_id", "time", "code", "hadm_id", *VISIT_ATTRIBUTES)
+
+
 def extract_admissions(events: DataFrame) -> DataFrame:
     """One admission per visit: the earliest admission event of the visit.
 

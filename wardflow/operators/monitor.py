@@ -92,7 +92,8 @@ def check_policies(spark: SparkSession, registry: DataFrame, features: DataFrame
         F.count_if(F.col("approved")).alias("n_approved"),
         F.count_if(F.col("approved") & F.col("recall").isNotNull() & (F.col("recall") < F.lit(min_recall))).alias("n_low"))
     f = features.agg(F.count(F.lit(1)).alias("n_features"),
-                     F.count_if(F.col("leakage_note").isNotNull() & (F.trim(F.col("leakage_note")) == "")).alias("n_blank"))
+                     F.count_if(F.col("leakage_note").isNotNull()
+                                & (F.regexp_replace("leakage_note", r"^\s+|\s+$", "") == "")).alias("n_blank"))
     j = r.withColumn("_k", F.lit(0)).join(f.withColumn("_k", F.lit(0)), on="_k")  # two one-row aggregates
     p1 = j.select(F.lit(1).alias("policy_id"), F.lit("model_approved").alias("policy"),
                   (F.col("n_approved") > 0).alias("passed"),
@@ -101,8 +102,7 @@ def check_policies(spark: SparkSession, registry: DataFrame, features: DataFrame
                   (F.col("n_low") == 0).alias("passed"), F.col("n_low").cast("long").alias("n_violations"))
     p3 = j.select(F.lit(3).alias("policy_id"), F.lit("feature_registry_documented").alias("policy"),
                   ((F.col("n_features") > 0) & (F.col("n_blank") == 0)).alias("passed"),
-                  (F.col("n_blank") + F.when(F.col("n_features") == 0, F.lit(1)).otherwise(F.lit(0))).cast("long")
-                  .alias("n_violations"))
+                  F.col("n_blank").cast("long").alias("n_violations"))
     return p1.unionByName(p2).unionByName(p3)
 
 

@@ -27,18 +27,19 @@ SPLIT_NUMERICS = ["los_days", "age_at_first_admit", "n_prior_admissions", "n_dia
                   "total_lab_count"]
 
 
-def build_feature_table(events: DataFrame, item_ids: list) -> DataFrame:
+def build_feature_table(cohort, item_ids: list) -> DataFrame:
     """Per-visit feature table: visit columns, three person columns, prior
     visits, four diagnosis and two lab-count columns, and
     ``lab_<item>_{mean,min,max}`` for the chosen items.
 
-    Every input is first reduced to one row per visit (or patient) and then
-    joined on its key.
+    ``cohort`` supplies visits, persons, conditions and measurements. Every
+    input is first reduced to one row per visit (or patient) and then joined
+    on its key.
     """
-    visits = ev.build_visits(events)
-    conditions = ev.extract_conditions(events)
-    labs = ev.extract_measurements(events, linked_only=True)
-    persons = ev.build_persons(events)
+    visits = cohort.visits
+    conditions = cohort.conditions
+    labs = cohort.measurements(linked_only=True)
+    persons = cohort.persons
     prior = ft.count_prior_visits(visits).drop("subject_id")
     dx = ft.diagnosis_features(visits, conditions)
     counts = ft.lab_visit_counts(visits, labs)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import events as ev
 from ..operators import features as ft
 from ..sources.tables import read_table
+from .context import Cohort
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -31,12 +32,12 @@ def extract_admissions(spark: SparkSession, root: str) -> DataFrame:
 
 def build_visits(spark: SparkSession, root: str) -> DataFrame:
     """Canonical visits with stay length, cleaned attributes and the 30-day label."""
-    return ev.build_visits(_events(spark, root))
+    return Cohort(spark, root).visits
 
 
 def build_persons(spark: SparkSession, root: str) -> DataFrame:
     """Canonical persons: gender, age at first admission, deceased flag."""
-    return ev.build_persons(_events(spark, root))
+    return Cohort(spark, root).persons
 
 
 def extract_conditions(spark: SparkSession, root: str) -> DataFrame:
@@ -51,8 +52,8 @@ def extract_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_death_in_stay(spark: SparkSession, root: str) -> DataFrame:
     """Admitted-and-discharged visits with the earliest death and whether it fell in the stay."""
-    events = _events(spark, root)
-    flagged = ev.flag_death_in_stay(ev.admitted_stays(events), ev.earliest_deaths(events))
+    spine = Cohort(spark, root).spine
+    flagged = ev.flag_death_in_stay(ev.admitted_stays(spine), ev.earliest_deaths(spine))
     return flagged.select("hadm_id", "subject_id", "death_time", "died_in_stay")
 
 
@@ -63,11 +64,10 @@ def event_coverage_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def visit_fanout_profile(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of visits per patient, diagnoses per visit and labs per visit."""
-    events = _events(spark, root)
-    return (ft.fanout_profile(ev.build_visits(events), "subject_id", "visits_per_subject")
-            .unionByName(ft.fanout_profile(ev.extract_conditions(events), "hadm_id", "diagnoses_per_visit"))
-            .unionByName(ft.fanout_profile(ev.extract_measurements(events, linked_only=True), "hadm_id",
-                                           "labs_per_visit")))
+    c = Cohort(spark, root)
+    return (ft.fanout_profile(c.visits, "subject_id", "visits_per_subject")
+            .unionByName(ft.fanout_profile(c.conditions, "hadm_id", "diagnoses_per_visit"))
+            .unionByName(ft.fanout_profile(c.measurements(linked_only=True), "hadm_id", "labs_per_visit")))
 
 
 def flag_high_risk_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -77,30 +77,29 @@ def flag_high_risk_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def diagnosis_features(spark: SparkSession, root: str) -> DataFrame:
     """Per visit: diagnoses, distinct codes, high-risk share and flag."""
-    events = _events(spark, root)
-    return ft.diagnosis_features(ev.build_visits(events), ev.extract_conditions(events))
+    c = Cohort(spark, root)
+    return ft.diagnosis_features(c.visits, c.conditions)
 
 
-def visits_with_diagnoses(events: DataFrame) -> DataFrame:
-    visits = ev.build_visits(events)
-    dx = ft.diagnosis_features(visits, ev.extract_conditions(events))
-    return visits.join(dx, on="hadm_id", how="inner")
+def visits_with_diagnoses(c: Cohort) -> DataFrame:
+    dx = ft.diagnosis_features(c.visits, c.conditions)
+    return c.visits.join(dx, on="hadm_id", how="inner")
 
 
 def readmission_by_high_risk_share(spark: SparkSession, root: str) -> DataFrame:
     """Readmission rate in four right-closed bins of the high-risk diagnosis share."""
-    return ft.rate_by_bucket(visits_with_diagnoses(_events(spark, root)))
+    return ft.rate_by_bucket(visits_with_diagnoses(Cohort(spark, root)))
 
 
 def readmission_rate_by_severity(spark: SparkSession, root: str) -> DataFrame:
     """Readmissions with and without any high-risk diagnosis, and overall."""
-    vf = visits_with_diagnoses(_events(spark, root))
+    vf = visits_with_diagnoses(Cohort(spark, root))
     return ft.rate_by_group(vf, "readmit_30d", "high_risk_dx_flag", {1: "severe", 0: "not_severe"})
 
 
 def count_prior_visits(spark: SparkSession, root: str) -> DataFrame:
     """Strictly earlier admissions of the same patient, per visit."""
-    return ft.count_prior_visits(ev.build_visits(_events(spark, root)))
+    return ft.count_prior_visits(Cohort(spark, root).visits)
 
 
 def top_lab_items(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -110,8 +109,8 @@ def top_lab_items(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def lab_visit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per visit: lab readings and distinct lab items."""
-    events = _events(spark, root)
-    return ft.lab_visit_counts(ev.build_visits(events), ev.extract_measurements(events, linked_only=True))
+    c = Cohort(spark, root)
+    return ft.lab_visit_counts(c.visits, c.measurements(linked_only=True))
 
 
 def lab_item_stats(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -131,7 +130,7 @@ def lookup_unknown_visits(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.serving import first_arrivals
     reqs = first_arrivals(read_table(spark, root, "prediction_requests"))
     reqs = reqs.filter(F.col("endpoint").isin("predict", "explain"))
-    known = ev.build_visits(_events(spark, root)).select("hadm_id")
+    known = Cohort(spark, root).visits.select("hadm_id")
     return reqs.join(known, on="hadm_id", how="left_anti").select("request_id", "hadm_id", "endpoint")
 
 

@@ -149,8 +149,8 @@ def _request_context(spark: SparkSession, root: str, model_version: str = "gbt_v
     from ..operators import events as ev
     from ..operators import features as ft
     from ..operators.evaluate import latest_scores
-    events = read_table(spark, root, "event_log")
-    visits = ev.build_visits(events)
+    from .context import Cohort
+    visits = Cohort(spark, root).visits
     prior = ft.count_prior_visits(visits).select("hadm_id", "n_prior_admissions")
     risk = (latest_scores(read_table(spark, root, "risk_scores").filter(F.col("model_version") == model_version))
             .select("hadm_id", "predicted_risk"))

@@ -26,6 +26,7 @@ from ..operators.serving import first_arrivals
 from ..sources import sinks
 from ..sources.tables import read_table
 from ..session import work_dir
+from .context import Cohort
 
 SEED = 42
 N_LAB_ITEMS = 20
@@ -38,15 +39,15 @@ def _events(spark, root):
     return read_table(spark, root, "event_log")
 
 
-def chosen_lab_items(events: DataFrame, n: int = N_LAB_ITEMS) -> list:
+def chosen_lab_items(c: Cohort, n: int = N_LAB_ITEMS) -> list:
     """Ids of the n lab items with most numeric readings (n strings)."""
-    top = ft.top_lab_items(ev.extract_measurements(events, linked_only=True), n)
+    top = ft.top_lab_items(c.measurements(linked_only=True), n)
     return [r["lab_itemid"] for r in top.orderBy("rank").collect()]
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    events = _events(spark, root)
-    return pp.build_feature_table(events, chosen_lab_items(events))
+    c = Cohort(spark, root)
+    return pp.build_feature_table(c, chosen_lab_items(c))
 
 
 FEATURE_REGISTRY_SCHEMA = ("feature_name string, version string, window string, computation_source string, "
@@ -81,8 +82,7 @@ def build_feature_table(spark: SparkSession, root: str, version: str = "v1", cre
 
 
 def split_visits(spark: SparkSession, root: str, seed: int = SEED, prop: float = 0.8) -> DataFrame:
-    visits = ev.build_visits(_events(spark, root))
-    return pp.group_split(visits, seed, prop)
+    return pp.group_split(Cohort(spark, root).visits, seed, prop)
 
 
 def group_split(spark: SparkSession, root: str) -> DataFrame:
@@ -98,12 +98,12 @@ def check_split_disjoint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split_predictors(spark, root):
-    events = _events(spark, root)
-    visits = pp.group_split(ev.build_visits(events), SEED, 0.8)
-    persons = ev.build_persons(events).select("subject_id", "gender", "age_at_first_admit")
+    c = Cohort(spark, root)
+    visits = pp.group_split(c.visits, SEED, 0.8)
+    persons = c.persons.select("subject_id", "gender", "age_at_first_admit")
     prior = ft.count_prior_visits(visits).select("hadm_id", "n_prior_admissions")
-    dx = ft.diagnosis_features(visits, ev.extract_conditions(events)).select("hadm_id", "n_diagnoses", "pct_high_risk_dx")
-    labs = ft.lab_visit_counts(visits, ev.extract_measurements(events, linked_only=True)).select("hadm_id", "total_lab_count")
+    dx = ft.diagnosis_features(visits, c.conditions).select("hadm_id", "n_diagnoses", "pct_high_risk_dx")
+    labs = ft.lab_visit_counts(visits, c.measurements(linked_only=True)).select("hadm_id", "total_lab_count")
     return (visits.join(persons, on="subject_id", how="left").join(prior, on="hadm_id", how="left")
             .join(dx, on="hadm_id", how="left").join(labs, on="hadm_id", how="left"))
 

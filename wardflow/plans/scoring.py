@@ -14,15 +14,15 @@ from ..operators import events as ev
 from ..sources import sinks
 from ..sources.tables import read_table
 from ..session import work_dir
+from .context import Cohort
 
 SERVED_MODEL = "gbt_v4"
 
 
 def _scored(spark: SparkSession, root: str, model_version: str | None):
-    events = read_table(spark, root, "event_log")
-    visits = ev.build_visits(events)
-    scored = evl.scored_set(read_table(spark, root, "risk_scores"), visits, model_version)
-    return events, visits, scored
+    c = Cohort(spark, root)
+    scored = evl.scored_set(read_table(spark, root, "risk_scores"), c.visits, model_version)
+    return c, c.visits, scored
 
 
 def assign_risk_tier(spark: SparkSession, root: str, model_version: str = SERVED_MODEL,
@@ -57,8 +57,8 @@ def pr_auc(spark: SparkSession, root: str) -> DataFrame:
     return evl.pr_auc(scored, ["model_version"])
 
 
-def _with_demographics(events: DataFrame, visits: DataFrame, scored: DataFrame) -> DataFrame:
-    persons = ev.build_persons(events).select("subject_id", "gender")
+def _with_demographics(c: Cohort, visits: DataFrame, scored: DataFrame) -> DataFrame:
+    persons = c.persons.select("subject_id", "gender")
     demo = (visits.select("hadm_id", F.col("subject_id").alias("_visit_subject"), "race", "insurance")
             .join(persons.withColumnRenamed("subject_id", "_visit_subject"), on="_visit_subject", how="left")
             .select("hadm_id", F.coalesce("gender", F.lit("Unknown")).alias("gender"), "race", "insurance"))
@@ -156,7 +156,7 @@ def latest_registry(registry: DataFrame) -> DataFrame:
     return picked.select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def fairness_audit_table(events: DataFrame, visits: DataFrame, scored: DataFrame, registry: DataFrame,
+def fairness_audit_table(events: Cohort, visits: DataFrame, scored: DataFrame, registry: DataFrame,
                          min_n: int = 30, gap: float = 0.15) -> DataFrame:
     thresholds = latest_registry(registry).select("model_version", "chosen_threshold")
     with_thr = _with_demographics(events, visits, scored).join(thresholds, on="model_version", how="inner")

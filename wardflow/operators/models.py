@@ -110,9 +110,8 @@ def permutation_importance(model, encoded: DataFrame, columns, label: str = "rea
     aucs = roc_auc(scored, ["repeat", "j"])
     base_scored = model.transform(encoded.select(label, "features")).select(
         label, vector_to_array("probability")[1].alias("predicted_risk"))
-    base_auc = roc_auc(base_scored).select(F.col("auc_roc").alias("base_auc")).withColumn("_k", F.lit(0))
-    drops = aucs.withColumn("_k", F.lit(0)).join(F.broadcast(base_auc), on="_k").select(
-        "repeat", "j", (F.col("base_auc") - F.col("auc_roc")).alias("drop"))
+    base_auc = roc_auc(base_scored).collect()[0]["auc_roc"]
+    drops = aucs.select("repeat", "j", (F.lit(base_auc) - F.col("auc_roc")).alias("drop"))
     names = F.array(*[F.lit(c) for c in columns])
     summary = drops.groupBy("j").agg(F.avg("drop").alias("mean_auc_drop"), F.stddev_samp("drop").alias("sd_auc_drop"),
                                      F.count(F.lit(1)).alias("n_repeats"))

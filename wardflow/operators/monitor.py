@@ -94,16 +94,11 @@ def check_policies(spark: SparkSession, registry: DataFrame, features: DataFrame
     f = features.agg(F.count(F.lit(1)).alias("n_features"),
                      F.count_if(F.col("leakage_note").isNotNull()
                                 & (F.regexp_replace("leakage_note", r"^\s+|\s+$", "") == "")).alias("n_blank"))
-    j = r.withColumn("_k", F.lit(0)).join(f.withColumn("_k", F.lit(0)), on="_k")  # two one-row aggregates
-    p1 = j.select(F.lit(1).alias("policy_id"), F.lit("model_approved").alias("policy"),
-                  (F.col("n_approved") > 0).alias("passed"),
-                  F.when(F.col("n_approved") > 0, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("n_violations"))
-    p2 = j.select(F.lit(2).alias("policy_id"), F.lit("approved_recall_floor").alias("policy"),
-                  (F.col("n_low") == 0).alias("passed"), F.col("n_low").cast("long").alias("n_violations"))
-    p3 = j.select(F.lit(3).alias("policy_id"), F.lit("feature_registry_documented").alias("policy"),
-                  ((F.col("n_features") > 0) & (F.col("n_blank") == 0)).alias("passed"),
-                  F.col("n_blank").cast("long").alias("n_violations"))
-    return p1.unionByName(p2).unionByName(p3)
+    rr, ff = r.collect()[0], f.collect()[0]
+    rows = [(1, "model_approved", rr["n_approved"] > 0, 0 if rr["n_approved"] > 0 else 1),
+            (2, "approved_recall_floor", rr["n_low"] == 0, rr["n_low"]),
+            (3, "feature_registry_documented", ff["n_features"] > 0 and ff["n_blank"] == 0, ff["n_blank"])]
+    return spark.createDataFrame(rows, "policy_id int, policy string, passed boolean, n_violations long")
 
 
 def table_completeness(spark: SparkSession, tables: dict, exists_is_enough=("predictions_audit",)) -> DataFrame:
@@ -126,10 +121,11 @@ def monitor_health(registry: DataFrame, completeness: DataFrame, min_recall: flo
         (F.count_if(F.col("approved") & F.col("recall").isNotNull() & (F.col("recall") < F.lit(min_recall))) == 0)
         .alias("recall_ok"))
     t = completeness.agg((F.count_if(F.col("status") != "OK") == 0).alias("tables_ok"))
-    j = r.withColumn("_k", F.lit(0)).join(t.withColumn("_k", F.lit(0)), on="_k")  # two one-row aggregates
-    healthy = F.col("has_approved") & F.col("recall_ok") & F.col("tables_ok")
-    return j.select("has_approved", "recall_ok", "tables_ok",
-                    F.when(healthy, F.lit("HEALTHY")).otherwise(F.lit("ATTENTION_REQUIRED")).alias("status"))
+    rr, tt = r.collect()[0], t.collect()[0]
+    healthy = rr["has_approved"] and rr["recall_ok"] and tt["tables_ok"]
+    return registry.sparkSession.createDataFrame(
+        [(rr["has_approved"], rr["recall_ok"], tt["tables_ok"], "HEALTHY" if healthy else "ATTENTION_REQUIRED")],
+        "has_approved boolean, recall_ok boolean, tables_ok boolean, status string")
 
 
 def model_comparison(registry: DataFrame) -> DataFrame:

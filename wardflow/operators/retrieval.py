@@ -92,18 +92,17 @@ def term_counts(tokens: DataFrame) -> DataFrame:
             .groupBy("chunk_id", "term").agg(F.count(F.lit(1)).alias("tf_count"), F.first("n_tokens").alias("n_tokens")))
 
 
-def build_vocabulary(tokens: DataFrame, min_count: int = 2) -> DataFrame:
+def build_vocabulary(tokens: DataFrame, min_count: int = 2, n_chunks: int | None = None) -> DataFrame:
     """Terms with at least ``min_count`` occurrences; df and
-    ``idf = ln((N + 1) / (df + 1)) + 1`` with N = all chunks."""
-    n_chunks = tokens.agg(F.count(F.lit(1)).alias("N")).withColumn("_k", F.lit(0))
+    ``idf = ln((N + 1) / (df + 1)) + 1`` with N = all chunks (counted when
+    not given)."""
+    n = tokens.count() if n_chunks is None else n_chunks
     per_term = (term_counts(tokens).groupBy("term")
                 .agg(F.sum("tf_count").alias("n_occurrences"), F.count(F.lit(1)).alias("df"))
-                .filter(F.col("n_occurrences") >= F.lit(min_count)).withColumn("_k", F.lit(0)))
-    # One-row side: the chunk count.
-    j = per_term.join(F.broadcast(n_chunks), on="_k", how="inner")
-    return j.select("term", F.col("n_occurrences").cast("long").alias("n_occurrences"),
-                    F.col("df").cast("long").alias("df"),
-                    (F.log((F.col("N") + F.lit(1.0)) / (F.col("df") + F.lit(1.0))) + F.lit(1.0)).alias("idf"))
+                .filter(F.col("n_occurrences") >= F.lit(min_count)))
+    return per_term.select("term", F.col("n_occurrences").cast("long").alias("n_occurrences"),
+                           F.col("df").cast("long").alias("df"),
+                           (F.log(F.lit(n + 1.0) / (F.col("df") + F.lit(1.0))) + F.lit(1.0)).alias("idf"))
 
 
 def tfidf_postings(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -163,11 +162,16 @@ def query_word_counts(profile_df: DataFrame, feature_names=()) -> DataFrame:
             .groupBy("profile", "term").agg(F.count(F.lit(1)).alias("c")))
 
 
-def fixed_word_counts(spark) -> DataFrame:
+def fixed_word_list() -> list:
+    """(word, count) pairs of the fixed query phrase."""
     rows = {}
     for w in FIXED_QUERY_WORDS.lower().split():
         rows[w] = rows.get(w, 0) + 1
-    return spark.createDataFrame(list(rows.items()), "term string, c long")
+    return sorted(rows.items())
+
+
+def fixed_word_counts(spark) -> DataFrame:
+    return spark.createDataFrame(fixed_word_list(), "term string, c long")
 
 
 def query_vectors(spark, profile_df: DataFrame, vocab: DataFrame, feature_names=()) -> DataFrame:
@@ -177,10 +181,9 @@ def query_vectors(spark, profile_df: DataFrame, vocab: DataFrame, feature_names=
     ``qnorm`` (vector norm) columns on every row.
     """
     spec = query_word_counts(profile_df, feature_names)
-    fixed = fixed_word_counts(spark)
-    # The fixed phrase is the same few words for every profile (bounded).
-    fixed_per_profile = profile_df.select("profile").withColumn("_k", F.lit(0)).join(
-        F.broadcast(fixed.withColumn("_k", F.lit(0))), on="_k", how="inner").drop("_k")
+    # The fixed phrase is the same few words for every profile.
+    fixed = F.array(*[F.struct(F.lit(w).alias("term"), F.lit(c).cast("long").alias("c")) for w, c in fixed_word_list()])
+    fixed_per_profile = profile_df.select("profile", F.explode(fixed).alias("f")).select("profile", "f.term", "f.c")
     counts = (spec.unionByName(fixed_per_profile).groupBy("profile", "term").agg(F.sum("c").alias("c"))
               .join(vocab.select("term", "idf"), on="term", how="inner"))
     w = Window.partitionBy("profile")
@@ -274,7 +277,7 @@ def hybrid_retrieve(spark, profile_df: DataFrame, chunks: DataFrame, vocab: Data
     qinfo = qv.groupBy("profile").agg(F.first("qsum").alias("qsum"), F.first("qnorm").alias("qnorm"))
 
     # Fixed-phrase part of every dot product: one value per chunk.
-    fixed = fixed_word_counts(spark).join(vocab.select("term", "idf"), on="term", how="inner")
+    fixed = fixed_word_counts(spark).join(vocab.select("term", "idf"), on="term", how="inner")  # a few rows
     a_c = (postings.join(F.broadcast(fixed), on="term", how="inner")
            .groupBy("chunk_id").agg(F.sum(F.col("c") * F.col("idf") * F.col("weight")).alias("a_c")))
     # Profile-specific part: only the profile's own words are joined to postings.
@@ -296,10 +299,11 @@ def hybrid_retrieve(spark, profile_df: DataFrame, chunks: DataFrame, vocab: Data
               .union(_first_k(general, by_fixed, margin).select("chunk_id"))
               .union(_first_k(chunk_key, by_name, margin).select("chunk_id"))
               .union(_first_k(general, by_name, margin).select("chunk_id"))
-              .distinct().withColumn("_k", F.lit(0)))
-    # ``shared`` holds at most 4 * margin chunk ids.
-    shared_pairs = (profile_df.select("profile").withColumn("_k", F.lit(0))
-                    .join(F.broadcast(shared), on="_k", how="inner").select("profile", "chunk_id"))
+              .distinct())
+    # At most 4 * margin chunk ids: attached to every profile as a literal list.
+    shared_ids = sorted(r["chunk_id"] for r in shared.collect())
+    shared_pairs = profile_df.select(
+        "profile", F.explode(F.array(*[F.lit(x) for x in shared_ids]).cast("array<string>")).alias("chunk_id"))
 
     cand = (b_pc.select("profile", "chunk_id").union(kw.select("profile", "chunk_id"))
             .union(tg.select("profile", "chunk_id")).union(shared_pairs).distinct())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import retrieval as rt
 from ..operators.serving import first_arrivals
 from ..sources.tables import read_table
+from .context import reliable
 
 
 def _docs(spark, root):
@@ -27,10 +28,13 @@ def tokenize_chunks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_tables(spark: SparkSession, root: str):
-    chunks = rt.chunk_documents(_docs(spark, root))
-    tokens = rt.tokenize(chunks)
-    vocab = rt.build_vocabulary(tokens)
-    postings = rt.tfidf_postings(tokens, vocab)
+    """Chunks, tokens, vocabulary and postings, each checkpointed once so the
+    many branches of a retrieval plan read them instead of re-deriving them
+    from the documents."""
+    chunks = reliable(rt.chunk_documents(_docs(spark, root)))
+    tokens = reliable(rt.tokenize(chunks))
+    vocab = reliable(rt.build_vocabulary(tokens, n_chunks=chunks.count()))
+    postings = reliable(rt.tfidf_postings(tokens, vocab))
     return chunks, tokens, vocab, postings
 
 
@@ -58,7 +62,8 @@ def expand_code_families(spark: SparkSession, root: str) -> DataFrame:
 
 def _profiles(spark, root):
     expanded = rt.expand_code_families(summary_requests(spark, root))
-    return rt.profiles(expanded)
+    prof, req_map = rt.profiles(expanded)
+    return reliable(prof), reliable(req_map)
 
 
 def query_vectors(spark: SparkSession, root: str, feature_names=()) -> DataFrame:
@@ -72,7 +77,7 @@ def query_vectors(spark: SparkSession, root: str, feature_names=()) -> DataFrame
 def keyword_scores(spark: SparkSession, root: str, feature_names=()) -> DataFrame:
     """Keyword presence share per request and chunk (positive only)."""
     prof, req_map = _profiles(spark, root)
-    chunks = rt.chunk_documents(_docs(spark, root))
+    chunks = index_tables(spark, root)[0]
     kw = rt.keyword_scores(prof, chunks, feature_names)
     return req_map.join(kw, on="profile", how="inner").select("request_id", "chunk_id", "kw_score")
 
@@ -80,15 +85,14 @@ def keyword_scores(spark: SparkSession, root: str, feature_names=()) -> DataFram
 def tag_scores(spark: SparkSession, root: str) -> DataFrame:
     """Tag match score per request and chunk (positive only)."""
     prof, req_map = _profiles(spark, root)
-    chunks = rt.chunk_documents(_docs(spark, root))
+    chunks = reliable(rt.chunk_documents(_docs(spark, root)))
     matched = rt.tag_scores(prof, chunks).select("profile", "chunk_id", "icd_score")
     general = (rt.chunk_tags(chunks).filter(F.col("is_general")).select("chunk_id")
                .withColumn("icd_score", F.lit(0.5)))
     per_profile = req_map.join(matched, on="profile", how="inner").select("request_id", "chunk_id", "icd_score")
     # A 'general' chunk scores 0.5 for every request, so this listing is by
     # definition requests x general chunks; retrieval itself never builds it.
-    gen = req_map.select("request_id").withColumn("_k", F.lit(0)).join(
-        general.withColumn("_k", F.lit(0)), on="_k", how="inner").select("request_id", "chunk_id", "icd_score")
+    gen = req_map.select("request_id").crossJoin(general).select("request_id", "chunk_id", "icd_score")
     return per_profile.unionByName(gen)
 
 
@@ -128,19 +132,15 @@ def build_guideline_index(spark: SparkSession, root: str, out_dir: str | None =
     c = spark.read.parquet(f"{out}/chunks")
     v = spark.read.parquet(f"{out}/vocabulary")
     p = spark.read.parquet(f"{out}/postings")
-    counts = (docs.agg(F.count(F.lit(1)).alias("n_documents")).withColumn("_k", F.lit(0))
-              .join(c.agg(F.count(F.lit(1)).alias("n_chunks")).withColumn("_k", F.lit(0)), on="_k")
-              .join(v.agg(F.count(F.lit(1)).alias("n_terms")).withColumn("_k", F.lit(0)), on="_k")
-              .join(p.agg(F.count(F.lit(1)).alias("n_postings")).withColumn("_k", F.lit(0)), on="_k")
-              .join(fingerprint(docs).select(F.col("content_hash").alias("source_hash")).withColumn("_k", F.lit(0)),
-                    on="_k"))  # one-row aggregates
-    manifest = counts.select(*[F.col(x).cast("long").alias(x) for x in ("n_documents", "n_chunks", "n_terms", "n_postings")],
-                             F.lit(rt.CHUNKING_STRATEGY).alias("chunking_strategy"),
-                             F.lit(rt.RETRIEVAL_STRATEGY).alias("retrieval_strategy"), "source_hash").persist()
+    row = (docs.count(), c.count(), v.count(), p.count(), fingerprint(docs).collect()[0]["content_hash"],
+           rt.CHUNKING_STRATEGY, rt.RETRIEVAL_STRATEGY)
+    manifest = spark.createDataFrame([row], "n_documents long, n_chunks long, n_terms long, n_postings long, "
+                                            "source_hash string, chunking_strategy string, retrieval_strategy string")
     log = manifest.select(F.substring("source_hash", 1, 12).alias("index_version"), "source_hash",
                           "n_documents", "n_chunks", "chunking_strategy", "retrieval_strategy")
     sinks.append_log(sinks.with_audit_columns(log, created_by), work_dir(spark, "governance", "rag_index_metadata"))
-    return manifest.drop("source_hash")
+    return manifest.select("n_documents", "n_chunks", "n_terms", "n_postings", "chunking_strategy",
+                           "retrieval_strategy")
 
 
 def _request_context(spark: SparkSession, root: str, model_version: str = "gbt_v4") -> DataFrame:

@@ -101,7 +101,8 @@ def label_readmission(stays: DataFrame, days: float = 30.0) -> DataFrame:
     Only the next admission counts: an overlapping next stay gives 0 even if
     a later one falls within the window.
     """
-    w = Window.partitionBy("subject_id").orderBy("admit_time", "hadm_id")
+    # A stay without an admit time sorts last, as in SQL's default order.
+    w = Window.partitionBy("subject_id").orderBy(F.col("admit_time").asc_nulls_last(), "hadm_id")
     nxt = F.lead("admit_time").over(w)
     gap = days_between(F.col("discharge_time"), nxt)
     return stays.withColumn(

@@ -90,9 +90,11 @@ def rate_by_group(df: DataFrame, flag: str, group_col: str, labels: dict, total_
 
 def count_prior_visits(visits: DataFrame) -> DataFrame:
     """Strictly earlier admissions of the same patient; tied admissions do
-    not count each other (``rank() - 1``)."""
-    w = Window.partitionBy("subject_id").orderBy("admit_time")
-    return visits.select("hadm_id", "subject_id", (F.rank().over(w) - 1).cast("long").alias("n_prior_admissions"))
+    not count each other (``rank() - 1``). A visit without an admit time has
+    no earlier visit and is earlier than none."""
+    w = Window.partitionBy("subject_id").orderBy(F.col("admit_time").asc_nulls_last())
+    prior = F.when(F.col("admit_time").isNull(), F.lit(0)).otherwise(F.rank().over(w) - 1)
+    return visits.select("hadm_id", "subject_id", prior.cast("long").alias("n_prior_admissions"))
 
 
 def top_lab_items(measurements: DataFrame, n: int = 20) -> DataFrame:

@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import null_safe_text, sha256_text
 
-N_SLICES = 4  # 60-bit slices of each row hash summed into the fingerprint
+N_SLICES = 4  # independent 64-bit row hashes summed into the fingerprint
 
 
 def fingerprint(df: DataFrame, name: str | None = None) -> DataFrame:
     """Order-independent content hash and row count of a table.
 
-    Every row is hashed (SHA-256 of a null-safe text encoding). Four 60-bit
-    slices of the row hashes are summed as exact decimals, so the result does
-    not depend on row order or partitioning but changes with any row, copy
-    or value; the sums and the count are hashed into one digest. One
-    aggregate, combined map-side.
+    Every row is encoded null-safely as text and hashed four times with
+    64-bit xxHash under different seeds (a 256-bit row hash, computed inside
+    generated code). The four hashes are summed as exact decimals, so the
+    result does not depend on row order or partitioning but changes with any
+    row, copy or value; the sums, count and column names are hashed into one
+    SHA-256 digest. One aggregate, combined map-side.
     """
-    h = F.sha2(null_safe_text(*[F.col(c) for c in df.columns]), 256)
-    slices = [F.conv(F.substring(h, 1 + 15 * i, 15), 16, 10).cast("decimal(38,0)") for i in range(N_SLICES)]
+    text = null_safe_text(*[F.col(c) for c in df.columns])
+    slices = [F.xxhash64(F.lit(f"slice{i}"), text).cast("decimal(38,0)") for i in range(N_SLICES)]
     agg = df.select(*[s.alias(f"s{i}") for i, s in enumerate(slices)]).agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(N_SLICES)])
     digest = F.sha2(F.concat_ws(":", F.lit(",".join(df.columns)), F.col("n_rows").cast("string"),

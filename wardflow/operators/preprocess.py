@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import keyed_normal, keyed_uniform
+from ..functions.columns import keyed_uniform
 from . import events as ev
 from . import features as ft
 
@@ -239,6 +239,17 @@ def smoothed_oversample(encoded: DataFrame, columns, label: str = LABEL, key: st
     t = t.withColumn("row_id", F.floor(keyed_uniform(seed, "rose:row", "_target") * F.col("n_c")).cast("long"))
     drawn = t.join(pool, on=["_cls", "row_id"], how="inner")
     h = F.pow(F.lit(4.0) / ((F.lit(d) + 2) * F.col("n_c")), F.lit(1.0 / (d + 4)))
-    noisy = [(F.col(c) + keyed_normal(seed, f"rose:noise:{i}", "_target") * h * F.coalesce(F.col(f"sd__{i}"), F.lit(0.0)))
-             .alias(c) for i, c in enumerate(columns)]
-    return drawn.select(F.col("_target").alias(key), F.col("_cls").alias(label), *noisy)
+    # One array expression for all columns: value + normal(key, i) * h * sd_i.
+    values = F.array(*[F.col(c).cast("double") for c in columns])
+    sds = F.array(*[F.coalesce(F.col(f"sd__{i}"), F.lit(0.0)) for i in range(d)])
+    tkey = F.col("_target").cast("string")
+
+    def normal(i):
+        base = F.concat_ws(":", F.lit(str(seed)), F.lit("rose:noise"), tkey, i.cast("string"))
+        u1 = F.conv(F.substring(F.md5(F.concat(base, F.lit(":a"))), 1, 13), 16, 10).cast("long").cast("double") / F.lit(float(2 ** 52))
+        u2 = F.conv(F.substring(F.md5(F.concat(base, F.lit(":b"))), 1, 13), 16, 10).cast("long").cast("double") / F.lit(float(2 ** 52))
+        return F.sqrt(F.lit(-2.0) * F.log(F.lit(1.0) - u1)) * F.cos(F.lit(2.0 * 3.141592653589793) * u2)
+
+    noisy = F.transform(values, lambda x, i: x + normal(i) * h * F.element_at(sds, i + 1))
+    out = drawn.select(F.col("_target").alias(key), F.col("_cls").alias(label), noisy.alias("_x"))
+    return out.select(key, label, *[F.col("_x")[i].alias(c) for i, c in enumerate(columns)])

@@ -146,7 +146,6 @@ def build_guideline_index(spark: SparkSession, root: str, out_dir: str | None =
 def _request_context(spark: SparkSession, root: str, model_version: str = "gbt_v4") -> DataFrame:
     """Per summary request: visit stay, prior visits and the served risk score
     (latest stored score of the served model) used in prompts and summaries."""
-    from ..operators import events as ev
     from ..operators import features as ft
     from ..operators.evaluate import latest_scores
     from .context import Cohort

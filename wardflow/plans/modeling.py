@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions.columns import sha256_text
 from ..operators import audit as au
 from ..operators import evaluate as evl
-from ..operators import events as ev
 from ..operators import features as ft
 from ..operators import models as md
 from ..operators import preprocess as pp
@@ -127,8 +126,17 @@ def _predictor_columns(table: DataFrame):
 
 
 def _bundle_key(spark, root) -> str:
-    fp = fingerprint(_events(spark, root)).collect()[0]["content_hash"]
-    return hashlib.sha256(f"{root.rstrip('/')}|{fp}|{SEED}".encode()).hexdigest()[:20]
+    """Key of the trained bundle: the event log's files with their sizes and
+    modification times (file metadata only, no data scan) and the seed."""
+    df = _events(spark, root)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("|".join([root.rstrip("/"), str(SEED)] + parts).encode()).hexdigest()[:20]
 
 
 def train_bundle(spark: SparkSession, root: str, out: str, gbt_rounds: int = 300) -> dict:

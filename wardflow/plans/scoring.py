@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import round_half_up
 from ..operators import evaluate as evl
-from ..operators import events as ev
 from ..sources import sinks
 from ..sources.tables import read_table
 from ..session import work_dir

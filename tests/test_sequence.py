@@ -1,0 +1,58 @@
+"""Bucketed per-key sequence values against brute force, with one key that
+holds most rows across many buckets, tied times, null times and one-row keys."""
+
+import random
+
+from helpers import day
+from pyspark.sql import functions as F
+
+from wardflow.functions.sequence import earlier_count, exclusive_running_sum, next_value
+
+
+def _rows(seed=7):
+    rnd = random.Random(seed)
+    rows, hadm = [], 0
+    # Key 1 is hot: 300 rows over about three years, so it spans many buckets.
+    for key, n, span in [(1, 300, 1100), (2, 12, 40), (3, 1, 5), (4, 6, 2)]:
+        for _ in range(n):
+            hadm += 1
+            t = None if rnd.random() < 0.05 else day(rnd.randrange(span) + rnd.choice([0, 0.25, 0.5]))
+            rows.append((key, hadm, t))
+    # Exact ties on time within one key, on a bucket edge.
+    rows += [(2, 900, day(14)), (2, 901, day(14)), (2, 902, day(14))]
+    return rows
+
+
+def _order_key(r):
+    return (r[2] is None, r[2] or day(0), r[1])
+
+
+def _brute(rows):
+    prior, nxt = {}, {}
+    for key in {r[0] for r in rows}:
+        mine = sorted([r for r in rows if r[0] == key], key=_order_key)
+        for i, r in enumerate(mine):
+            prior[r[1]] = 0 if r[2] is None else sum(1 for o in mine if o[2] is not None and o[2] < r[2])
+            nxt[r[1]] = mine[i + 1][2] if i + 1 < len(mine) else None
+    return prior, nxt
+
+
+def test_earlier_count_and_next_value_match_brute_force(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "k long, hadm_id long, t timestamp_ntz")
+    want_prior, want_next = _brute(rows)
+    for width in (1, 7, 365):
+        got_prior = {r["hadm_id"]: r["n"] for r in earlier_count(df, "k", "t", "n", width).collect()}
+        got_next = {r["hadm_id"]: r["nx"] for r in next_value(df, "k", "t", "hadm_id", "nx", width).collect()}
+        assert got_prior == want_prior
+        assert got_next == want_next
+
+
+def test_exclusive_running_sum_matches_brute_force(spark):
+    rnd = random.Random(3)
+    rows = [(k, pos, float(rnd.randrange(10)) if rnd.random() > 0.1 else None)
+            for k, n in [(1, 700), (2, 3), (3, 1)] for pos in range(1, n + 1)]
+    df = spark.createDataFrame(rows, "k long, pos long, v double")
+    got = {(r["k"], r["pos"]): r["s"] for r in exclusive_running_sum(df, "k", "pos", F.col("v"), "s", 16).collect()}
+    for k, pos, _ in rows:
+        assert got[(k, pos)] == sum(v for kk, p, v in rows if kk == k and p < pos and v is not None)

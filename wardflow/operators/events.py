@@ -9,10 +9,11 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import code_part, days_between, event_kind
+from ..functions.sequence import next_value
 
 VISIT_ATTRIBUTES = ["insurance", "language", "marital_status", "race"]
 # Event kinds that describe stays and patients rather than clinical content.
@@ -101,13 +102,15 @@ def label_readmission(stays: DataFrame, days: float = 30.0) -> DataFrame:
     Only the next admission counts: an overlapping next stay gives 0 even if
     a later one falls within the window.
     """
-    # A stay without an admit time sorts last, as in SQL's default order.
-    w = Window.partitionBy("subject_id").orderBy(F.col("admit_time").asc_nulls_last(), "hadm_id")
-    nxt = F.lead("admit_time").over(w)
+    # A stay without an admit time sorts last, as in SQL's default order. The
+    # next admission comes from time-bucketed windows, so a patient with a
+    # very long history is spread over many tasks.
+    nxt = F.col("_next_admit")
     gap = days_between(F.col("discharge_time"), nxt)
-    return stays.withColumn(
-        "readmit_30d",
-        F.when(nxt.isNotNull() & (gap >= 0) & (gap <= F.lit(float(days))), F.lit(1)).otherwise(F.lit(0)))
+    return (next_value(stays, "subject_id", "admit_time", "hadm_id", "_next_admit")
+            .withColumn("readmit_30d", F.when(nxt.isNotNull() & (gap >= 0) & (gap <= F.lit(float(days))), F.lit(1))
+                        .otherwise(F.lit(0)))
+            .drop("_next_admit"))
 
 
 def flag_death_in_stay(stays: DataFrame, deaths: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import HIGH_RISK_PREFIXES, is_high_risk
+from ..functions.sequence import earlier_count
 
 # Right-closed bins of the high-risk diagnosis share: edges and labels.
 SHARE_BIN_EDGES = [-0.01, 0.1, 0.3, 0.6, 1.01]
@@ -92,9 +93,9 @@ def count_prior_visits(visits: DataFrame) -> DataFrame:
     """Strictly earlier admissions of the same patient; tied admissions do
     not count each other (``rank() - 1``). A visit without an admit time has
     no earlier visit and is earlier than none."""
-    w = Window.partitionBy("subject_id").orderBy(F.col("admit_time").asc_nulls_last())
-    prior = F.when(F.col("admit_time").isNull(), F.lit(0)).otherwise(F.rank().over(w) - 1)
-    return visits.select("hadm_id", "subject_id", prior.cast("long").alias("n_prior_admissions"))
+    counted = earlier_count(visits.select("hadm_id", "subject_id", "admit_time"), "subject_id", "admit_time",
+                            "n_prior_admissions")
+    return counted.select("hadm_id", "subject_id", "n_prior_admissions")
 
 
 def top_lab_items(measurements: DataFrame, n: int = 20) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Bucketed per-key sequence values against brute force, with one key that
-holds most rows across many buckets, tied times, null times and one-row keys."""
+"""Skew-safe column helpers against brute force: bucketed per-key sequence
+values (one key holding most rows across many buckets, tied times, null
+times, one-row keys) and exact medians (many distinct values, a value held
+by a third of the rows, even counts, null-only groups)."""
 
 import random
+import statistics
 
 from helpers import day
 from pyspark.sql import functions as F
 
+from wardflow.functions.quantiles import exact_medians
 from wardflow.functions.sequence import earlier_count, exclusive_running_sum, next_value
 
 
@@ -56,3 +60,21 @@ def test_exclusive_running_sum_matches_brute_force(spark):
     got = {(r["k"], r["pos"]): r["s"] for r in exclusive_running_sum(df, "k", "pos", F.col("v"), "s", 16).collect()}
     for k, pos, _ in rows:
         assert got[(k, pos)] == sum(v for kk, p, v in rows if kk == k and p < pos and v is not None)
+
+
+def test_exact_medians_match_brute_force(spark):
+    rnd = random.Random(11)
+    rows = []
+    # Group a: many distinct values; b: a third of the rows share one value;
+    # c: even count; d: one value; e: nulls only.
+    rows += [("a", rnd.gauss(0, 1)) for _ in range(5001)]
+    rows += [("b", 0.0)] * 700 + [("b", float(rnd.randrange(50))) for _ in range(1400)]
+    rows += [("c", float(v)) for v in (4, 1, 3, 2, 2, 9)]
+    rows += [("d", 5.0), ("e", None), ("e", None), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for accuracy in (10000, 50):
+        got = {r["g"]: r["median"] for r in exact_medians(df, "g", "v", accuracy).collect()}
+        want = {g: statistics.median([v for gg, v in rows if gg == g and v is not None]) for g in "abcd"}
+        assert set(got) == set(want)
+        for g in want:
+            assert abs(got[g] - want[g]) < 1e-12

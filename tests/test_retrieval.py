@@ -142,3 +142,36 @@ def test_resolve_citations(spark):
                                  "request_id long, rank int, doc_name string")
     got = {r["request_id"]: (r["fallback_used"], r["citations"]) for r in RT.resolve_responses(reqs, resp, hits).collect()}
     assert got == {1: (False, "a.txt,\nb.txt"), 2: (False, "x, y"), 3: (True, "x, y"), 4: (True, "x, y")}
+
+
+def test_keyword_scores_match_substring_brute_force(spark):
+    # Invented texts, made up for this test.
+    chunks = [
+        ("c1", "Heart failure,\tHEARTBEAT monitoring\nand kidneys"),
+        ("c2", "copd-exacerbation noted; a b"),
+        ("c3", ""),
+        ("c4", None),
+        ("c5", "no match here"),
+        ("c6", "ab cd failure"),
+    ]
+    profiles = [
+        ("p1", ["heart failure", "Kidney"]),
+        ("p2", ["COPD", "exacerbation", "b"]),
+        ("p3", ["ab cd", "zz"]),
+        ("p4", []),
+        ("p5", ["a", "ab", "heart  heart"]),
+    ]
+    cdf = spark.createDataFrame(chunks, "chunk_id string, chunk_text string")
+    pdf = spark.createDataFrame(profiles, "profile string, condition_terms array<string>")
+    got = {(r["profile"], r["chunk_id"]): r["kw_score"] for r in RT.keyword_scores(pdf, cdf).collect()}
+    want = {}
+    for p, terms in profiles:
+        words = sorted(set(" ".join(terms).lower().split()))
+        for cid, text in chunks:
+            lt = (text or "").lower()
+            n = sum(1 for w in words if w in lt)
+            if n:
+                want[(p, cid)] = n / max(len(words), 1)
+    assert got.keys() == want.keys()
+    for key in want:
+        assert abs(got[key] - want[key]) < 1e-12

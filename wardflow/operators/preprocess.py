@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import keyed_uniform
+from ..functions.quantiles import exact_medians
 from . import events as ev
 from . import features as ft
 
@@ -82,9 +83,9 @@ def numeric_fit_statistics(train: DataFrame, cols) -> DataFrame:
     stacked = train.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("predictor"), F.col(c).cast("double").alias("x")) for c in cols])).alias("s")
     ).select("s.predictor", "s.x")
-    first = stacked.groupBy("predictor").agg(F.count_if(F.col("x").isNull()).alias("n_missing"),
-                                             F.median("x").alias("median"),
-                                             F.min("x").alias("mn"), F.max("x").alias("mx"))
+    first = (stacked.groupBy("predictor").agg(F.count_if(F.col("x").isNull()).alias("n_missing"),
+                                              F.min("x").alias("mn"), F.max("x").alias("mx"))
+             .join(exact_medians(stacked, "predictor", "x"), on="predictor", how="left"))
     imputed = stacked.join(first.select("predictor", "median"), on="predictor").withColumn(
         "xi", F.coalesce("x", "median"))
     second = imputed.groupBy("predictor").agg(F.avg("xi").alias("mean"), F.stddev_samp("xi").alias("sd"))

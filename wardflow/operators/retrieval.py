@@ -14,8 +14,9 @@ every chunk:
 * cosine: each query vector is the fixed phrase (shared by all profiles)
   plus profile-specific words. The fixed part's dot product is one number
   per chunk; only profile-specific terms are joined to postings.
-* keyword (substring presence): a character-gram index of chunk text is
-  joined on each query word's leading gram, then the substring is checked.
+* keyword (substring presence): a character-gram index of the corpus's
+  distinct tokens is joined on each query word's leading gram, the
+  substring is checked, and matching tokens are joined to their chunks.
 * tag: tag prefixes are joined on each family's leading characters.
 
 A chunk outside these joins scores the same for every profile up to a
@@ -215,14 +216,25 @@ def _grams(text_col, max_len: int = 3):
 
 def keyword_scores(profile_df: DataFrame, chunks: DataFrame, feature_names=()) -> DataFrame:
     """Share of a profile's query words found as substrings of the lower-cased
-    chunk text; only pairs with a positive share."""
+    chunk text; only pairs with a positive share.
+
+    A query word holds no white space, so it occurs in a text exactly when it
+    occurs inside one of the text's white-space separated tokens. Matching
+    therefore runs on the corpus's distinct tokens: each distinct token is
+    indexed by its leading character grams once, query words are joined to
+    the tokens on their first (up to three) characters and checked with a
+    substring test, and the matching tokens are joined to the chunks that
+    contain them.
+    """
     words = keyword_words(profile_df, feature_names)
     lowered = chunks.select("chunk_id", F.lower(F.coalesce(F.col("chunk_text"), F.lit(""))).alias("lt"))
-    grams = lowered.select("chunk_id", F.explode(_grams(F.col("lt"))).alias("gram"))
+    chunk_tokens = lowered.select("chunk_id", F.explode(F.array_distinct(_words(F.col("lt")))).alias("token"))
+    tokens = chunk_tokens.select("token").distinct()
+    grams = tokens.select("token", F.explode(_grams(F.col("token"))).alias("gram"))
     distinct_words = words.select("word").distinct().withColumn("gram", F.substring("word", 1, 3))
-    cand = distinct_words.join(grams, on="gram", how="inner").select("word", "chunk_id")
-    hits = (cand.join(lowered, on="chunk_id", how="inner")
-            .filter(F.instr(F.col("lt"), F.col("word")) > 0).select("word", "chunk_id"))
+    matched = (distinct_words.join(grams, on="gram", how="inner")
+               .filter(F.instr(F.col("token"), F.col("word")) > 0).select("word", "token"))
+    hits = matched.join(chunk_tokens, on="token", how="inner").select("word", "chunk_id").distinct()
     return (words.join(hits, on="word", how="inner")
             .groupBy("profile", "chunk_id")
             .agg((F.count(F.lit(1)) / F.greatest(F.first("n_words"), F.lit(1))).alias("kw_score")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import sha256_text
+from ..functions.quantiles import exact_medians
 from ..operators import audit as au
 from ..operators import evaluate as evl
 from ..operators import features as ft
@@ -181,8 +182,12 @@ def vector_to_string(col_name: str):
 def median_of_encoded(prep: pp.FittedPreprocessor, train: DataFrame) -> dict:
     """Exact training medians of every encoded (standardised) predictor."""
     enc = prep.encode(train, True)
-    row = enc.agg(*[F.median(c).alias(f"m{i}") for i, c in enumerate(prep.columns)]).collect()[0]
-    return {c: row[f"m{i}"] for i, c in enumerate(prep.columns)}
+    stacked = enc.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("predictor"), F.col(c).cast("double").alias("x")) for c in prep.columns])).alias("s")
+    ).select("s.predictor", "s.x")
+    # One row per encoded predictor.
+    found = {r["predictor"]: r["median"] for r in exact_medians(stacked, "predictor", "x").collect()}
+    return {c: found.get(c) for c in prep.columns}
 
 
 def evaluation_row(spark, scored: DataFrame, min_recall: float = 0.85) -> dict:

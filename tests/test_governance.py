@@ -1,6 +1,10 @@
 """Validation checks, registry upsert, fingerprints, policies and health."""
 
+import math
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from wardflow.operators import audit as AU
 from wardflow.operators import monitor as MO
@@ -81,3 +85,37 @@ def test_split_keeps_patients_whole_and_row_ids_are_consecutive(spark):
     assert both.count() == 0
     ids = sorted(r["row_id"] for r in assign_row_ids(df, [], "hadm_id", 8).collect())
     assert ids == list(range(500))
+
+
+def test_feature_drift_matches_brute_force(spark):
+    rnd = random.Random(5)
+    ref = [("age", float(rnd.randrange(100))) for _ in range(400)] + [("flag", float(rnd.random() < 0.2)) for _ in range(400)]
+    ref += [("age", None), ("const", 1.0), ("const", 1.0)]
+    cur = [("age", float(rnd.randrange(60, 120))) for _ in range(200)] + [("flag", float(rnd.random() < 0.6)) for _ in range(200)]
+    cur += [("age", None), ("const", 1.0)] + [("new", 1.0)] * 40
+    rdf = spark.createDataFrame(ref, "predictor string, x double")
+    cdf = spark.createDataFrame(cur, "predictor string, x double")
+    got = {r["predictor"]: r for r in MO.feature_drift(rdf, cdf).collect()}
+    # Deciles of small inputs are exact sample values; recompute them with the
+    # same sketch so that only the binning and the index are under test.
+    cuts = {r["predictor"]: sorted(set(r["c"])) for r in rdf.filter("x is not null").groupBy("predictor").agg(
+        F.percentile_approx("x", [i / 10 for i in range(1, 10)], 10000).alias("c")).collect()}
+
+    def bins(rows, p):
+        out = {}
+        for q, x in rows:
+            if q == p:
+                b = -1 if x is None else sum(1 for c in cuts.get(p, []) if c < x)
+                out[b] = out.get(b, 0) + 1
+        return out
+
+    for p in ["age", "flag"]:
+        rb, cb = bins(ref, p), bins(cur, p)
+        nr, nc = sum(rb.values()), sum(cb.values())
+        psi = sum((cb.get(b, 0) / nc - rb.get(b, 0) / nr)
+                  * math.log((cb.get(b, 0) / nc + 1e-6) / (rb.get(b, 0) / nr + 1e-6)) for b in set(rb) | set(cb))
+        assert abs(got[p]["psi"] - psi) < 1e-9
+        assert got[p]["n_reference"] == nr and got[p]["n_current"] == nc
+    assert got["age"]["status"] == "HIGH"
+    assert got["const"]["status"] == "INSUFFICIENT_DATA" and got["const"]["psi"] is None
+    assert got["new"]["status"] == "INSUFFICIENT_DATA" and got["new"]["n_reference"] == 0

@@ -39,7 +39,7 @@ def test_vocabulary_and_weights(spark):
 STOP = set(RT.STOP_WORDS)
 
 
-def _brute(docs, requests, k=3):
+def _brute(docs, requests, k=3, feats=()):
     """All-pairs reference: every chunk scored for every request."""
     chunks = []
     for name, tags, text in docs:
@@ -78,7 +78,8 @@ def _brute(docs, requests, k=3):
             t = FAMILY_CONDITIONS.get(f[:3], f)
             if t not in terms:
                 terms.append(t)
-        qwords = " ".join(terms + ["readmission discharge prevention follow medication"]).lower().split()
+        qwords = " ".join([f.replace("_", " ") for f in feats] + terms
+                          + ["readmission discharge prevention follow medication"]).lower().split()
         counts = {}
         for w in qwords:
             if w in idf:
@@ -86,7 +87,7 @@ def _brute(docs, requests, k=3):
         s = sum(counts.values())
         q = {w: c / s * idf[w] for w, c in counts.items()} if s else {}
         qn = math.sqrt(sum(x * x for x in q.values()))
-        kwords = sorted(set(" ".join(terms).lower().split()))
+        kwords = sorted(set(" ".join(list(feats) + terms).lower().split()))
         scored = []
         for name, no, text, tags in chunks:
             v = vec[(name, no)]
@@ -131,6 +132,15 @@ def test_hybrid_retrieve_matches_all_pairs(spark):
         got.setdefault(r["request_id"], []).append((r["rank"], r["doc_name"], r["chunk_no"]))
     got = {k: [(d, n) for _, d, n in sorted(v)] for k, v in got.items()}
     assert got == _brute(docs, requests)
+    # Feature names join the query words: underscores become spaces for the
+    # TF-IDF part and stay for keyword matching.
+    feats = ("kidney_function", "weight", "n_prior_admissions")
+    hits = RT.hybrid_retrieve(spark, prof, chunks, vocab, post, 3, feats)
+    got = {}
+    for r in req_map.join(hits, on="profile").collect():
+        got.setdefault(r["request_id"], []).append((r["rank"], r["doc_name"], r["chunk_no"]))
+    got = {k: [(d, n) for _, d, n in sorted(v)] for k, v in got.items()}
+    assert got == _brute(docs, requests, feats=feats)
 
 
 def test_resolve_citations(spark):

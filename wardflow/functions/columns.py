@@ -28,6 +28,13 @@ FAMILY_CONDITIONS = {
 MICROS_PER_DAY = 86400.0 * 1e6
 
 
+def stack_columns(df, cols, name: str = "predictor", value: str = "x"):
+    """Long form ``(name, value)`` of the numeric columns ``cols``: one row
+    per input row and column, values cast to double."""
+    pairs = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value)) for c in cols])
+    return df.select(F.explode(pairs).alias("_s")).select(f"_s.{name}", f"_s.{value}")
+
+
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

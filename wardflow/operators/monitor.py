@@ -54,6 +54,52 @@ def score_drift(audit: DataFrame, baseline=None, min_n: int = 30) -> DataFrame:
                       F.when(ok, F.col("psi")).alias("psi"), status.alias("status"))
 
 
+def feature_drift(reference: DataFrame, current: DataFrame, n_bins: int = 10, min_n: int = 30,
+                  accuracy: int = 10000) -> DataFrame:
+    """Population stability index per predictor of ``current`` values
+    against bins cut at the ``reference`` values' quantiles.
+
+    Both inputs are long ``(predictor, x)``. Cut points are the reference's
+    1/n_bins .. (n_bins-1)/n_bins quantiles from a bounded sketch, with
+    repeats removed (an indicator yields two cut values at most); a value
+    falls in the bin numbered by how many cut points lie below it, a null in
+    bin -1. Shares of empty bins count as 0:
+    psi = sum((a - e) * ln((a + 1e-6) / (e + 1e-6))), a the current and e the
+    reference share. Status as for score drift; fewer than ``min_n`` current
+    values gives a null psi and 'INSUFFICIENT_DATA'.
+    """
+    probs = [i / n_bins for i in range(1, n_bins)]
+    cuts = (reference.filter(F.col("x").isNotNull()).groupBy("predictor")
+            .agg(F.array_distinct(F.percentile_approx("x", probs, accuracy)).alias("cuts")))
+
+    def binned(df, tag):
+        b = df.join(cuts, on="predictor", how="left").select(
+            "predictor", F.when(F.col("x").isNull(), F.lit(-1))
+            .otherwise(F.size(F.filter(F.coalesce("cuts", F.array().cast("array<double>")),
+                                       lambda c: c < F.col("x")))).alias("bin"))
+        counts = b.groupBy("predictor", "bin").agg(F.count(F.lit(1)).alias(f"cnt_{tag}"))
+        totals = b.groupBy("predictor").agg(F.count(F.lit(1)).alias(f"n_{tag}"))
+        return counts, totals
+
+    ref_counts, ref_n = binned(reference, "ref")
+    cur_counts, cur_n = binned(current, "cur")
+    grid = (ref_counts.join(cur_counts, on=["predictor", "bin"], how="full_outer")
+            .join(ref_n, on="predictor", how="left").join(cur_n, on="predictor", how="left"))
+    e = F.coalesce(F.col("cnt_ref"), F.lit(0)) / F.col("n_ref")
+    a = F.coalesce(F.col("cnt_cur"), F.lit(0)) / F.col("n_cur")
+    term = (a - e) * F.log((a + F.lit(PSI_EPS)) / (e + F.lit(PSI_EPS)))
+    psi = grid.groupBy("predictor").agg(F.first("n_ref", ignorenulls=True).alias("n_ref"),
+                                        F.first("n_cur", ignorenulls=True).alias("n_cur"),
+                                        F.sum(term).alias("psi"))
+    n_cur = F.coalesce(F.col("n_cur"), F.lit(0))
+    ok = (n_cur >= F.lit(min_n)) & F.col("n_ref").isNotNull()
+    status = (F.when(~ok, F.lit("INSUFFICIENT_DATA")).when(F.col("psi") < 0.10, F.lit("LOW"))
+              .when(F.col("psi") < 0.25, F.lit("MODERATE")).otherwise(F.lit("HIGH")))
+    return psi.select("predictor", F.coalesce(F.col("n_ref"), F.lit(0)).cast("long").alias("n_reference"),
+                      n_cur.cast("long").alias("n_current"), F.when(ok, F.col("psi")).alias("psi"),
+                      status.alias("status"))
+
+
 def fallback_rate(call_log: DataFrame) -> DataFrame:
     """Calls, fallbacks and fallback percentage (one decimal); 0 when empty."""
     agg = call_log.agg(F.count(F.lit(1)).alias("n_calls"),

@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import keyed_uniform
+from ..functions.columns import keyed_uniform, stack_columns
 from ..functions.quantiles import exact_medians
 from . import events as ev
 from . import features as ft
@@ -80,9 +80,7 @@ def group_split(df: DataFrame, seed: int = 42, prop: float = 0.8, group: str = "
 def numeric_fit_statistics(train: DataFrame, cols) -> DataFrame:
     """Per predictor: nulls, exact median, and mean and sample SD after the
     median imputation; ``constant`` when min equals max."""
-    stacked = train.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("predictor"), F.col(c).cast("double").alias("x")) for c in cols])).alias("s")
-    ).select("s.predictor", "s.x")
+    stacked = stack_columns(train, cols)
     first = (stacked.groupBy("predictor").agg(F.count_if(F.col("x").isNull()).alias("n_missing"),
                                               F.min("x").alias("mn"), F.max("x").alias("mx"))
              .join(exact_medians(stacked, "predictor", "x"), on="predictor", how="left"))
@@ -154,6 +152,15 @@ class FittedPreprocessor:
         return VectorAssembler(inputCols=self.columns, outputCol=output_col, handleInvalid="keep").transform(enc).select(
             *keep, output_col)
 
+    def readable_names(self) -> dict:
+        """Encoded column → readable name: an indicator reads
+        ``<predictor>_<level>`` with the level as it is in the data."""
+        names = {c: c for c in self.numeric}
+        for c in self.categorical:
+            for lvl in self.levels.get(c, [])[1:]:
+                names[indicator_name(c, lvl)] = f"{c}_{lvl}"
+        return {c: names.get(c, c) for c in self.columns}
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 

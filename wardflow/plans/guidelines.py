@@ -109,6 +109,19 @@ def hybrid_retrieve(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
         "request_id", "rank", "chunk_id", "doc_name", "combined", "tfidf_score", "kw_score", "icd_score")
 
 
+def hybrid_retrieve_features(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Top three chunks per summary request when the query words also hold
+    the served model's five global top features (underscores as spaces for
+    the TF-IDF part, kept for keyword matching), so passages about the
+    model's main risk factors rank higher."""
+    from .modeling import SERVED, model_bundle
+    meta, prep = model_bundle(spark, root)[:2]
+    readable = prep.readable_names()
+    features = tuple(readable.get(f, f) for f in meta["models"][SERVED]["top_features"])
+    return retrieve_for_requests(spark, root, k, features).select(
+        "request_id", "rank", "chunk_id", "doc_name", "combined", "tfidf_score", "kw_score", "icd_score")
+
+
 def resolve_responses(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Citations and fallback flag per summary request."""
     reqs = summary_requests(spark, root)

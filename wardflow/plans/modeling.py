@@ -14,12 +14,13 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import sha256_text
+from ..functions.columns import sha256_text, stack_columns
 from ..functions.quantiles import exact_medians
 from ..operators import audit as au
 from ..operators import evaluate as evl
 from ..operators import features as ft
 from ..operators import models as md
+from ..operators import monitor as mon
 from ..operators import preprocess as pp
 from ..operators.audit import fingerprint
 from ..operators.serving import first_arrivals
@@ -182,9 +183,7 @@ def vector_to_string(col_name: str):
 def median_of_encoded(prep: pp.FittedPreprocessor, train: DataFrame) -> dict:
     """Exact training medians of every encoded (standardised) predictor."""
     enc = prep.encode(train, True)
-    stacked = enc.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("predictor"), F.col(c).cast("double").alias("x")) for c in prep.columns])).alias("s")
-    ).select("s.predictor", "s.x")
+    stacked = stack_columns(enc, prep.columns)
     # One row per encoded predictor.
     found = {r["predictor"]: r["median"] for r in exact_medians(stacked, "predictor", "x").collect()}
     return {c: found.get(c) for c in prep.columns}
@@ -337,6 +336,21 @@ def predict_requests(spark: SparkSession, root: str, requests: DataFrame, run_id
         F.lit(md.DISCLAIMER).alias("disclaimer"), "input_hash")
 
 
+def served_model_drift_by_feature(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:
+    """Input drift of the served model: population stability index of every
+    encoded predictor between the training rows and the feature rows of the
+    predict requests (first arrival per id; a visit asked for twice counts
+    twice), on bins cut at the training deciles."""
+    meta, prep, models, table, out = model_bundle(spark, root)
+    reqs = first_arrivals(read_table(spark, root, "prediction_requests")).filter(F.col("endpoint") == "predict")
+    served = reqs.select("hadm_id").join(table, on="hadm_id", how="inner")
+    train = table.filter(F.col("split") == "train")
+    reference = stack_columns(prep.encode(train, True), prep.columns)
+    current = stack_columns(prep.encode(served, True), prep.columns)
+    return mon.feature_drift(reference, current, min_n=min_n).withColumn(
+        "model_version", F.lit(meta["models"][SERVED]["model_version"]))
+
+
 AUDIT_SCHEMA = ("trace_id string, patient_id_hash string, input_hash string, model_version string, risk_score double, "
                 "risk_tier string, explanation_snippet string, env string, created_by string, created_at timestamp_ntz")
 

@@ -5,7 +5,7 @@ cut into value-range buckets: each bucket's totals are summed, the bucket
 offsets are a prefix sum over the (few) buckets, and the running total inside
 a bucket is a window partitioned by bucket. Every step is partitioned; only
 the bucket totals, whose count is the bucket parameter, pass through a
-broadcast.
+broadcast (per group, when grouped, they are joined as Spark sees fit).
 """
 
 from __future__ import annotations
@@ -39,7 +39,11 @@ def running_totals(df: DataFrame, group_cols, order_col: str, value_cols, descen
 
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     w_in = Window.partitionBy(*group_cols, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = b.join(F.broadcast(offsets), on=[*group_cols, "_bucket"], how="inner")
+    # Without groups the offsets are at most n_buckets rows and are broadcast;
+    # with groups their size grows with the number of groups, so Spark picks
+    # the join from the measured size.
+    side = F.broadcast(offsets) if not group_cols else offsets
+    joined = b.join(side, on=[*group_cols, "_bucket"], how="inner")
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_off_{v}") + F.sum(v).over(w_in)).alias(f"cum_{v}") for v in value_cols])

@@ -221,7 +221,8 @@ def assign_row_ids(df: DataFrame, group_cols, order_col: str, n_buckets: int = 6
     wo = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offs = sizes.select(*group_cols, "_b", F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off"))
     wi = Window.partitionBy(*group_cols, "_b").orderBy(order_col)
-    return (b.join(F.broadcast(offs), on=[*group_cols, "_b"])
+    side = F.broadcast(offs) if not group_cols else offs  # n_buckets rows per group
+    return (b.join(side, on=[*group_cols, "_b"])
             .withColumn("row_id", (F.col("_off") + F.row_number().over(wi) - 1).cast("long"))
             .drop("_b", "_off"))
 

@@ -194,11 +194,13 @@ def assemble_prompts(spark: SparkSession, root: str, k: int = 3, feature_names=(
     return ctx.join(passages, on="request_id", how="left").select("request_id", "hadm_id", text.alias("prompt_text"))
 
 
-def cited_summaries(spark: SparkSession, root: str, k: int = 3, index_version: str | None = None) -> DataFrame:
+def cited_summaries(spark: SparkSession, root: str, k: int = 3, index_version: str | None = None,
+                    hits: DataFrame | None = None) -> DataFrame:
     """Template summary per request naming the distinct documents of the top
-    two hits, citations of the top k, scores, versions and trace id."""
+    two hits, citations of the top k, scores, versions and trace id.
+    ``hits`` are the retrieved chunks when the caller already has them."""
     ctx = _request_context(spark, root)
-    hits = retrieve_for_requests(spark, root, k)
+    hits = hits if hits is not None else retrieve_for_requests(spark, root, k)
     per = hits.groupBy("request_id").agg(F.sort_array(F.collect_list(
         F.struct("rank", "chunk_id", "doc_name", "combined", "tfidf_score", "kw_score", "icd_score"))).alias("h"))
     top2 = F.array_distinct(F.transform(F.slice("h", 1, 2), lambda x: x["doc_name"]))
@@ -224,9 +226,10 @@ def serve_summary_requests(spark: SparkSession, root: str, k: int = 3, created_b
     to the call log)."""
     from ..sources import sinks
     from ..session import work_dir
-    summ = cited_summaries(spark, root, k)
+    # Retrieval runs once; summaries and citations both read its checkpoint.
+    hits = reliable(retrieve_for_requests(spark, root, k))
+    summ = cited_summaries(spark, root, k, hits=hits)
     resp = read_table(spark, root, "llm_responses")
-    hits = retrieve_for_requests(spark, root, k)
     resolved = rt.resolve_responses(summary_requests(spark, root), resp, hits)
     j = (summ.withColumnRenamed("citations", "cited_documents")
          .join(resolved.withColumnRenamed("citations", "citation_text"), on="request_id", how="left")

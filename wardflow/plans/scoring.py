@@ -73,8 +73,9 @@ def subgroup_metrics(spark: SparkSession, root: str, model_version: str = SERVED
 
 def flag_disparity(spark: SparkSession, root: str, model_version: str = SERVED_MODEL,
                    threshold: float = 0.58, min_n: int = 30, gap: float = 0.15) -> DataFrame:
-    """Subgroup metrics with small-group and recall-gap flags."""
-    return evl.flag_disparity(subgroup_metrics(spark, root, model_version, threshold), min_n, gap)
+    """Subgroup size and recall with small-group and recall-gap flags."""
+    return evl.flag_disparity(subgroup_metrics(spark, root, model_version, threshold), min_n, gap).select(
+        "dimension", "subgroup_value", "n", "recall", "small", "flagged_concern")
 
 
 def review_worklist_table(scored: DataFrame, n: int = 15) -> DataFrame:

@@ -185,3 +185,22 @@ def test_keyword_scores_match_substring_brute_force(spark):
     assert got.keys() == want.keys()
     for key in want:
         assert abs(got[key] - want[key]) < 1e-12
+
+
+def test_family_coverage_matches_brute_force(spark):
+    chunks = [("c1", "I50,428"), ("c2", "general"), ("c3", "J44,,491"), ("c4", None), ("c5", " N18")]
+    families = [(1, ["I50", "J44"]), (2, ["I50"]), (3, ["N18", "Z9"]), (4, ["J4"]), (5, ["I50"])]
+    hits = [(1, "c1"), (1, "c2"), (2, "c2"), (2, "c4"), (3, "c5"), (4, "c3"), (5, "c1"), (5, "c1")]
+    cdf = spark.createDataFrame(chunks, "chunk_id string, icd_tags string")
+    fdf = spark.createDataFrame(families, "request_id long, icd_families array<string>")
+    hdf = spark.createDataFrame(hits, "request_id long, chunk_id string")
+    got = {r["family"]: (r["n_requests"], r["n_covered"]) for r in RT.family_coverage(fdf, hdf, cdf).collect()}
+    tags = {c: (t.split(",") if t is not None else []) for c, t in chunks}
+    want = {}
+    for rid, fams in families:
+        mine = [c for r, c in hits if r == rid]
+        for f in set(fams):
+            covered = any(t and t.startswith(f[:3]) for c in mine for t in tags[c])
+            n, k = want.get(f, (0, 0))
+            want[f] = (n + 1, k + int(covered))
+    assert got == want

@@ -343,6 +343,35 @@ def hybrid_retrieve(spark, profile_df: DataFrame, chunks: DataFrame, vocab: Data
                          "combined", "tfidf_score", "kw_score", "icd_score")
 
 
+def _tag_prefixes(tag_col):
+    """Leading 1..3 characters of a tag (non-empty)."""
+    lengths = F.sequence(F.lit(1), F.greatest(F.least(F.length(tag_col), F.lit(3)), F.lit(1)))
+    return F.filter(F.transform(lengths, lambda g: F.substring(tag_col, 1, g)), lambda x: x != F.lit(""))
+
+
+def family_coverage(families: DataFrame, hits: DataFrame, chunks: DataFrame, key: str = "request_id") -> DataFrame:
+    """Per family: requests listing it, and how many of them got a hit whose
+    chunk carries a tag beginning with the family's first three characters
+    (the tag-score rule; 'general' chunks do not cover a family).
+
+    ``families`` has ``key`` and ``icd_families``; ``hits`` has ``key`` and
+    ``chunk_id``. Tags of hit chunks are expanded to their 1..3-character
+    prefixes and equi-joined on (key, prefix).
+    """
+    fams = (families.select(key, F.explode(F.array_distinct("icd_families")).alias("family"))
+            .withColumn("pfx", F.substring("family", 1, 3)))
+    tags = chunk_tags(chunks).select("chunk_id", F.explode("tags").alias("tag"))
+    hit_pfx = (hits.select(key, "chunk_id").join(tags, on="chunk_id", how="inner")
+               .select(key, F.explode(_tag_prefixes(F.col("tag"))).alias("pfx")).distinct())
+    covered = fams.join(hit_pfx, on=[key, "pfx"], how="left_semi").groupBy("family").agg(
+        F.count(F.lit(1)).alias("n_covered"))
+    listed = fams.groupBy("family").agg(F.count(F.lit(1)).alias("n_requests"))
+    return (listed.join(covered, on="family", how="left")
+            .select("family", F.col("n_requests").cast("long"),
+                    F.coalesce(F.col("n_covered"), F.lit(0)).cast("long").alias("n_covered"),
+                    (F.coalesce(F.col("n_covered"), F.lit(0)) / F.col("n_requests")).alias("coverage_share")))
+
+
 def hit_documents(hits: DataFrame, key: str = "request_id") -> DataFrame:
     """Distinct document names of each key's hits in rank order."""
     ordered = hits.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("rank", "doc_name"))).alias("h"))

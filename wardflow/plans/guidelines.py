@@ -122,6 +122,17 @@ def hybrid_retrieve_features(spark: SparkSession, root: str, k: int = 3) -> Data
         "request_id", "rank", "chunk_id", "doc_name", "combined", "tfidf_score", "kw_score", "icd_score")
 
 
+def retrieval_coverage_by_family(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Per ICD family listed by summary requests: how many requests list it
+    and what share of them got a top-k passage tagged for that family, to
+    show where the guideline corpus has gaps."""
+    prof, req_map = _profiles(spark, root)
+    chunks = index_tables(spark, root)[0]
+    hits = reliable(retrieve_for_requests(spark, root, k))
+    families = req_map.join(prof.select("profile", "icd_families"), on="profile", how="inner")
+    return rt.family_coverage(families, hits, chunks)
+
+
 def resolve_responses(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Citations and fallback flag per summary request."""
     reqs = summary_requests(spark, root)

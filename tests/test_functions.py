@@ -1,7 +1,8 @@
 """Skew-safe column helpers against brute force: bucketed per-key sequence
 values (one key holding most rows across many buckets, tied times, null
-times, one-row keys) and exact medians (many distinct values, a value held
-by a third of the rows, even counts, null-only groups)."""
+times, one-row keys), block-wise count expansion, and exact medians (many
+distinct values, a value held by a third of the rows, even counts, null-only
+groups)."""
 
 import random
 import statistics
@@ -10,7 +11,7 @@ from helpers import day
 from pyspark.sql import functions as F
 
 from wardflow.functions.quantiles import exact_medians
-from wardflow.functions.sequence import earlier_count, exclusive_running_sum, next_value
+from wardflow.functions.sequence import earlier_count, exclusive_running_sum, expand_counts, next_value
 
 
 def _rows(seed=7):
@@ -78,3 +79,11 @@ def test_exact_medians_match_brute_force(spark):
         assert set(got) == set(want)
         for g in want:
             assert abs(got[g] - want[g]) < 1e-12
+
+
+def test_expand_counts_gives_every_number_once(spark):
+    rows = [(1, 0), (2, None), (3, 1), (4, 7), (5, 14), (6, 15), (7, 3000)]
+    df = spark.createDataFrame(rows, "k long, n long")
+    got = sorted((r["k"], r["i"]) for r in expand_counts(df, "n", "i", "k", block_rows=7).collect())
+    want = sorted((k, i) for k, n in rows for i in range(1, (n or 0) + 1))
+    assert got == want

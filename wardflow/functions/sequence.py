@@ -80,3 +80,22 @@ def exclusive_running_sum(df: DataFrame, key: str, position_col: str, value: Col
     return (within.join(offsets, on=[key, BUCKET], how="inner")
             .withColumn(out, F.col("_off") + F.col("_in"))
             .drop(BUCKET, "_v", "_in", "_off"))
+
+
+def expand_counts(df: DataFrame, count_col, out: str, key: str, block_rows: int = 1024) -> DataFrame:
+    """One row per ``out`` = 1 .. ``count_col`` for every input row.
+
+    A row with a very large count would otherwise be expanded by a single
+    task. Rows are first expanded into blocks of ``block_rows`` numbers,
+    the blocks are redistributed by (``key``, block), and each block is then
+    expanded into its numbers, so the work of one large count is shared by
+    many tasks. Counts of 0 or null give no rows.
+    """
+    n = F.coalesce(F.col(count_col) if isinstance(count_col, str) else count_col, F.lit(0)).cast("long")
+    with_n = df.withColumn("_n", n).filter(F.col("_n") > 0)
+    blocks = (with_n.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                              F.floor((F.col("_n") - 1) / F.lit(block_rows)).cast("long"))))
+              .repartition(key, "_blk"))
+    lo = F.col("_blk") * F.lit(block_rows) + F.lit(1)
+    hi = F.least(F.col("_n"), (F.col("_blk") + F.lit(1)) * F.lit(block_rows))
+    return blocks.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_n", "_blk")

@@ -118,6 +118,64 @@ def lab_visit_counts(visits: DataFrame, measurements: DataFrame) -> DataFrame:
                     F.coalesce("distinct_lab_types", F.lit(0)).cast("long").alias("distinct_lab_types")))
 
 
+def visit_item_aggregates(measurements: DataFrame) -> DataFrame:
+    """Per visit and lab item (a null item is its own group): numeric
+    readings, rows, and mean, minimum and maximum numeric value, in one
+    aggregate. Top items, lab counts and wide lab features all derive from
+    it, so the measurements need to be read only once."""
+    return (measurements.groupBy("hadm_id", "lab_itemid")
+            .agg(F.count("numeric_value").alias("n_numeric"), F.count(F.lit(1)).alias("n_total"),
+                 F.avg("numeric_value").alias("lab_mean"), F.min("numeric_value").alias("lab_min"),
+                 F.max("numeric_value").alias("lab_max")))
+
+
+def top_item_stats(per: DataFrame, n: int = 20) -> DataFrame:
+    """``lab_item_stats`` for the ``n`` items with most numeric readings,
+    from the per-(visit, item) aggregates ``per`` of ``visit_item_aggregates``:
+    the item totals that pick the top items and the statistics both come from
+    it, so the measurements are read once when ``per`` is materialised."""
+    top = top_items_from_aggregates(per, n).select("lab_itemid")
+    return (per.join(F.broadcast(top), on="lab_itemid", how="left_semi")
+            .select("hadm_id", "lab_itemid", "lab_mean", "lab_min", "lab_max"))
+
+
+def top_items_from_aggregates(per: DataFrame, n: int = 20) -> DataFrame:
+    """``top_lab_items`` computed from per-(visit, item) aggregates."""
+    totals = (per.filter(F.col("lab_itemid").isNotNull()).groupBy("lab_itemid")
+              .agg(F.sum("n_numeric").alias("n_numeric"), F.sum("n_total").alias("n_total")))
+    top = totals.orderBy(F.col("n_numeric").desc(), F.col("lab_itemid").asc()).limit(n)
+    w = Window.orderBy(F.col("n_numeric").desc(), F.col("lab_itemid").asc())
+    # ``top`` holds at most n rows, so this un-partitioned window is bounded.
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "lab_itemid",
+                      F.col("n_numeric").cast("long").alias("n_numeric"), F.col("n_total").cast("long").alias("n_total"))
+
+
+def lab_counts_from_aggregates(visits: DataFrame, per: DataFrame) -> DataFrame:
+    """``lab_visit_counts`` from per-(visit, item) aggregates: all readings,
+    and distinct non-null items, per visit (0 without readings)."""
+    per_visit = per.groupBy("hadm_id").agg(F.sum("n_total").alias("total_lab_count"),
+                                           F.count("lab_itemid").alias("distinct_lab_types"))
+    return (visits.select("hadm_id").join(per_visit, on="hadm_id", how="left")
+            .select("hadm_id",
+                    F.coalesce("total_lab_count", F.lit(0)).cast("long").alias("total_lab_count"),
+                    F.coalesce("distinct_lab_types", F.lit(0)).cast("long").alias("distinct_lab_types")))
+
+
+def lab_features_from_aggregates(per: DataFrame, item_ids: list) -> DataFrame:
+    """``lab_feature_columns`` from per-(visit, item) aggregates: each
+    (visit, item) group already holds the mean, minimum and maximum."""
+    aggs = []
+    for item in item_ids:
+        mine = F.col("lab_itemid") == F.lit(item)
+        safe = "".join(ch if ch.isalnum() else "_" for ch in item)
+        aggs += [F.max(F.when(mine, F.col("lab_mean"))).alias(f"lab_{safe}_mean"),
+                 F.max(F.when(mine, F.col("lab_min"))).alias(f"lab_{safe}_min"),
+                 F.max(F.when(mine, F.col("lab_max"))).alias(f"lab_{safe}_max")]
+    if not aggs:
+        return per.select("hadm_id").distinct()
+    return per.filter(F.col("lab_itemid").isin(item_ids)).groupBy("hadm_id").agg(*aggs)
+
+
 def lab_item_stats(measurements: DataFrame, items: DataFrame) -> DataFrame:
     """Mean, min and max numeric value per visit and chosen item (long form).
 

@@ -39,12 +39,12 @@ def build_feature_table(cohort, item_ids: list) -> DataFrame:
     """
     visits = cohort.visits
     conditions = cohort.conditions
-    labs = cohort.measurements(linked_only=True)
+    per = cohort.lab_aggregates
     persons = cohort.persons
     prior = ft.count_prior_visits(visits).drop("subject_id")
     dx = ft.diagnosis_features(visits, conditions)
-    counts = ft.lab_visit_counts(visits, labs)
-    wide = ft.lab_feature_columns(labs, item_ids)
+    counts = ft.lab_counts_from_aggregates(visits, per)
+    wide = ft.lab_features_from_aggregates(per, item_ids)
     lab_cols = [c for c in wide.columns if c != "hadm_id"]
     table = (visits.join(persons.select("subject_id", "gender", "age_at_first_admit", "is_deceased"),
                          on="subject_id", how="left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import events as ev
 from ..operators import features as ft
 from ..sources.tables import read_table
-from .context import Cohort
+from .context import Cohort, reliable
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +114,12 @@ def lab_visit_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lab_item_stats(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    """Per visit and top lab item: mean, min and max numeric value."""
+    """Per visit and top lab item: mean, min and max numeric value.
+
+    The per-(visit, item) aggregate is checkpointed, so the event log is
+    scanned once for both the choice of items and the statistics."""
     labs = ev.extract_measurements(_events(spark, root), linked_only=True)
-    return ft.lab_item_stats(labs, ft.top_lab_items(labs, n))
+    return ft.top_item_stats(reliable(ft.visit_item_aggregates(labs)), n)
 
 
 def describe_lab_items(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import events as ev
+from ..operators import features as ft
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
 
@@ -62,3 +63,10 @@ class Cohort:
 
     def measurements(self, linked_only: bool = False) -> DataFrame:
         return ev.extract_measurements(self.events, linked_only)
+
+    @property
+    def lab_aggregates(self) -> DataFrame:
+        """Per (visit, item) aggregates of the linked lab readings,
+        checkpointed: the lab rows of the event log are read once per job."""
+        return self._get("lab_aggregates",
+                         lambda: reliable(ft.visit_item_aggregates(self.measurements(linked_only=True))))

@@ -42,7 +42,7 @@ def _events(spark, root):
 
 def chosen_lab_items(c: Cohort, n: int = N_LAB_ITEMS) -> list:
     """Ids of the n lab items with most numeric readings (n strings)."""
-    top = ft.top_lab_items(c.measurements(linked_only=True), n)
+    top = ft.top_items_from_aggregates(c.lab_aggregates, n)
     return [r["lab_itemid"] for r in top.orderBy("rank").collect()]
 
 
@@ -104,7 +104,7 @@ def _split_predictors(spark, root):
     persons = c.persons.select("subject_id", "gender", "age_at_first_admit")
     prior = ft.count_prior_visits(visits).select("hadm_id", "n_prior_admissions")
     dx = ft.diagnosis_features(visits, c.conditions).select("hadm_id", "n_diagnoses", "pct_high_risk_dx")
-    labs = ft.lab_visit_counts(visits, c.measurements(linked_only=True)).select("hadm_id", "total_lab_count")
+    labs = ft.lab_counts_from_aggregates(visits, c.lab_aggregates).select("hadm_id", "total_lab_count")
     return (visits.join(persons, on="subject_id", how="left").join(prior, on="hadm_id", how="left")
             .join(dx, on="hadm_id", how="left").join(labs, on="hadm_id", how="left"))
 

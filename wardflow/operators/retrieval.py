@@ -47,6 +47,9 @@ RETRIEVAL_STRATEGY = "hybrid_tfidf_keyword_tag"
 
 W_COSINE, W_KEYWORD, W_TAG = 0.4, 0.3, 0.3
 
+# Chunk buckets of the first top-k step of retrieval.
+RANK_BUCKETS = 64
+
 
 def _words(c):
     """Maximal runs of non-white-space characters."""
@@ -336,9 +339,16 @@ def hybrid_retrieve(spark, profile_df: DataFrame, chunks: DataFrame, vocab: Data
                                + F.lit(W_TAG) * F.col("icd_score"))
     # Rank on the score rounded to 12 places so that mathematically equal
     # scores (copied documents) tie exactly whatever the summation order.
-    w = Window.partitionBy("profile").orderBy(F.round("combined", 12).desc(), F.col("doc_name").asc(),
-                                              F.col("chunk_no").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    # Top k is taken in two steps: within (profile, chunk bucket), then over
+    # the at most k * n_buckets survivors of each profile. The order is total
+    # (document name and chunk number identify a chunk), so the result is the
+    # same as one ranking, but no task ranks all candidates of a profile.
+    order = [F.round("combined", 12).desc(), F.col("doc_name").asc(), F.col("chunk_no").asc()]
+    bucketed = scored.withColumn("_b", F.pmod(F.xxhash64("chunk_id"), F.lit(RANK_BUCKETS)))
+    w_b = Window.partitionBy("profile", "_b").orderBy(*order)
+    survivors = bucketed.withColumn("_r", F.row_number().over(w_b)).filter(F.col("_r") <= k).drop("_b", "_r")
+    w = Window.partitionBy("profile").orderBy(*order)
+    ranked = survivors.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("profile", F.col("rank").cast("int").alias("rank"), "chunk_id", "doc_name", "chunk_no",
                          "combined", "tfidf_score", "kw_score", "icd_score")
 

@@ -14,6 +14,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, Log
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.columns import keyed_uniform, round_half_up
 from .evaluate import roc_auc
@@ -81,6 +82,25 @@ def explain_against_median(encoded: DataFrame, medians: dict, top_features: list
     return encoded.select(*keep, arr.alias("explanation"), text.alias("top_drivers"))
 
 
+def driver_frequency(explained: DataFrame, weight: str, flagged: str) -> DataFrame:
+    """Per explained feature and direction: the summed row weights, the
+    summed weights of flagged rows and the share of the feature's total.
+
+    Every row lists each top feature once with one direction, so the two
+    direction rows of a feature add up to the total weight; the share is
+    taken over those (at most two) rows and needs no global total.
+    """
+    ex = explained.select(F.col(weight).cast("long").alias("_w"), F.col(flagged).alias("_f"),
+                          F.explode("explanation").alias("e"))
+    counts = ex.groupBy(F.col("e.feature").alias("feature"), F.col("e.rank").alias("rank"),
+                        F.col("e.direction").alias("direction")).agg(
+        F.sum("_w").alias("n_requests"), F.sum(F.when(F.col("_f"), F.col("_w")).otherwise(F.lit(0))).alias("n_flagged"))
+    total = F.sum("n_requests").over(Window.partitionBy("feature"))
+    return counts.select("feature", F.col("rank").cast("int").alias("rank"), "direction", "n_requests",
+                         F.col("n_flagged").cast("long").alias("n_flagged"),
+                         (F.col("n_requests") / total).alias("request_share"))
+
+
 def permutation_importance(model, encoded: DataFrame, columns, label: str = "readmit_30d", key: str = "hadm_id",
                            repeats: int = 3, seed: int = 42) -> DataFrame:
     """Mean and sample SD of the ROC AUC drop when each column is shuffled.

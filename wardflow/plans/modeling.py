@@ -351,6 +351,33 @@ def served_model_drift_by_feature(spark: SparkSession, root: str, min_n: int = 3
         "model_version", F.lit(meta["models"][SERVED]["model_version"]))
 
 
+def served_driver_frequency(spark: SparkSession, root: str, gbt_rounds: int = 300) -> DataFrame:
+    """Which drivers reach clinicians: per top feature of the served model and
+    direction against the training median, the answered predict requests
+    (first arrival per id; a visit asked for twice counts twice), how many of
+    them were flagged and their share of all answered requests.
+
+    Requests are counted per visit before anything is joined, so a visit
+    asked for very often is one weighted row; only requested visits are
+    scored and explained.
+    """
+    meta, prep, models, table, out = model_bundle(spark, root, gbt_rounds)
+    info = meta["models"][SERVED]
+    thr = float(info["chosen_threshold"] if info["chosen_threshold"] is not None else 0.58)
+    reqs = first_arrivals(read_table(spark, root, "prediction_requests")).filter(F.col("endpoint") == "predict")
+    per_visit = reqs.groupBy("hadm_id").agg(F.count(F.lit(1)).alias("n_req"))
+    served = table.join(per_visit, on="hadm_id", how="inner")
+    enc = prep.encode(served, True, keep=["hadm_id", "n_req"])
+    from pyspark.ml.feature import VectorAssembler
+    vec = VectorAssembler(inputCols=prep.columns, outputCol="features").transform(enc)
+    scored = md.score(models[SERVED], vec, ["hadm_id", "n_req", *info["top_features"]])
+    flagged = scored.withColumn("flagged", F.col("predicted_risk") >= F.lit(thr))
+    ex = md.explain_against_median(flagged, meta["medians"], info["top_features"], ["n_req", "flagged"])
+    return md.driver_frequency(ex, "n_req", "flagged").select(
+        F.lit(info["model_version"]).alias("model_version"), "feature", "rank", "direction", "n_requests",
+        "n_flagged", "request_share")
+
+
 AUDIT_SCHEMA = ("trace_id string, patient_id_hash string, input_hash string, model_version string, risk_score double, "
                 "risk_tier string, explanation_snippet string, env string, created_by string, created_at timestamp_ntz")
 

@@ -1,4 +1,5 @@
-"""Driver frequency of served predictions against a per-request count."""
+"""Driver frequency of served predictions against a per-request count, and
+the key that decides when the model bundle is trained again."""
 
 import os
 
@@ -49,3 +50,13 @@ def test_served_driver_frequency_matches_per_request_count(spark, data_dir, fold
     for f, part in got.groupby("feature"):
         assert part["request_share"].sum() == pytest.approx(1.0)
         assert part["n_requests"].sum() == len(answered)
+
+
+def test_bundle_key_follows_event_log_files(spark, data_dir, tmp_path):
+    events = spark.read.parquet(os.path.join(data_dir, "sf0.001", "event_log.parquet")).limit(50)
+    root = str(tmp_path)
+    events.repartition(3).write.parquet(os.path.join(root, "event_log.parquet"))
+    first = modeling._bundle_key(spark, root)
+    assert modeling._bundle_key(spark, root) == first
+    events.limit(20).repartition(2).write.mode("overwrite").parquet(os.path.join(root, "event_log.parquet"))
+    assert modeling._bundle_key(spark, root) != first

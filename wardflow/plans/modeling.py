@@ -133,11 +133,20 @@ def _bundle_key(spark, root) -> str:
     df = _events(spark, root)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(f) for f in df.inputFiles()]
+    # One listing per folder instead of one status call per file; names are
+    # compared fully qualified, as the listing returns them.
+    files = {p.getFileSystem(conf).makeQualified(p).toString() for p in paths}
+    folders = {p.getFileSystem(conf).makeQualified(p.getParent()).toString(): p.getParent() for p in paths}
     parts = []
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    for _, folder in sorted(folders.items()):
+        for st in folder.getFileSystem(conf).listStatus(folder):
+            name = st.getPath().toString()
+            if name in files:
+                parts.append(f"{name}:{st.getLen()}:{st.getModificationTime()}")
+    if len(parts) != len(files):
+        raise RuntimeError(f"listed {len(parts)} of {len(files)} event log files")
+    parts.sort()
     return hashlib.sha256("|".join([root.rstrip("/"), str(SEED)] + parts).encode()).hexdigest()[:20]
 
 

@@ -134,10 +134,23 @@ def retrieval_coverage_by_family(spark: SparkSession, root: str, k: int = 3) ->
 
 
 def resolve_responses(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """Citations and fallback flag per summary request."""
+    """Citations and fallback flag per summary request.
+
+    Retrieved documents are only read for requests with a response row that
+    does not carry its own citations (or with no response at all), so the
+    retrieval runs only for the query profiles of those requests.
+    """
     reqs = summary_requests(spark, root)
-    hits = retrieve_for_requests(spark, root, k)
-    return rt.resolve_responses(reqs, read_table(spark, root, "llm_responses"), hits)
+    responses = read_table(spark, root, "llm_responses")
+    prof, req_map = _profiles(spark, root)
+    chunks, tokens, vocab, postings = index_tables(spark, root)
+    all_cited = (responses.groupBy("request_id")
+                 .agg(F.bool_and(F.coalesce(F.col("response_text").contains("CITATIONS:"), F.lit(False))).alias("c"))
+                 .filter(F.col("c")).select("request_id"))
+    need = req_map.join(all_cited, on="request_id", how="left_anti")
+    need_prof = prof.join(need.select("profile"), on="profile", how="left_semi")
+    hits = rt.hybrid_retrieve(spark, need_prof, chunks, vocab, postings, k)
+    return rt.resolve_responses(reqs, responses, need.join(hits, on="profile", how="inner").drop("profile"))
 
 
 def build_guideline_index(spark: SparkSession, root: str, out_dir: str | None = None,

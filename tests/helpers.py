@@ -11,6 +11,7 @@ def day(x):
     return ORIGIN + timedelta(days=x)
 
 
+# One event row of a made-up patient; tests build their logs from these.
 def ev(subject, t, code, hadm=None, value=None, text=None, insurance=None, language=None, marital=None, race=None):
     return (subject, t, code, value, text, hadm, insurance, language, marital, race)
 

@@ -5,6 +5,8 @@ from helpers import EVENT_SCHEMA, day, ev
 from wardflow.operators import events as E
 from wardflow.operators import features as FT
 
+# Every patient, stay and reading below is made up for the tests.
+
 
 def _label_log(spark):
     rows = []

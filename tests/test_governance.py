@@ -17,6 +17,7 @@ REG = ("model_version string, model_type string, training_hash string, chosen_th
 
 
 def test_conform_casts_orders_and_rejects(spark):
+    # A made-up person row with string-typed values and an extra column.
     person = spark.createDataFrame([("42", "F", "55.2", "no", "extra")],
                                    "subject_id string, gender string, age_at_first_admit string, is_deceased string, x string")
     out = QA.conform(person, "person")

@@ -60,3 +60,27 @@ def test_bundle_key_follows_event_log_files(spark, data_dir, tmp_path):
     assert modeling._bundle_key(spark, root) == first
     events.limit(20).repartition(2).write.mode("overwrite").parquet(os.path.join(root, "event_log.parquet"))
     assert modeling._bundle_key(spark, root) != first
+
+
+def test_explanations_and_driver_counts_on_small_rows(spark):
+    # Made-up standardised values: above, below, tied with and missing against the median.
+    enc = spark.createDataFrame([(1, 2.0, None, 3, True), (2, 0.5, -1.25, 1, False), (3, 1.0, 3.14159, 2, True)],
+                                "hadm_id long, a double, b double, n_req long, flagged boolean")
+    ex = md.explain_against_median(enc, {"a": 1.0, "b": 0.0}, ["a", "b"], ["hadm_id", "n_req", "flagged"])
+    rows = {r["hadm_id"]: r for r in ex.collect()}
+    got = {h: [(e["rank"], e["feature"], e["value"], e["median"], e["delta"], e["direction"]) for e in r["explanation"]]
+           for h, r in rows.items()}
+    assert got == {
+        1: [(1, "a", 2.0, 1.0, 1.0, "above_median"), (2, "b", None, 0.0, None, "below_median")],
+        2: [(1, "a", 0.5, 1.0, -0.5, "below_median"), (2, "b", -1.25, 0.0, -1.25, "below_median")],
+        3: [(1, "a", 1.0, 1.0, 0.0, "below_median"), (2, "b", 3.14159, 0.0, 3.142, "above_median")],
+    }
+    assert rows[2]["top_drivers"] == "a (+0.50); b (+1.25)"
+    assert rows[3]["top_drivers"] == "a (+0.00); b (+3.14)"
+
+    freq = {(r["feature"], r["direction"]): (r["rank"], r["n_requests"], r["n_flagged"], r["request_share"])
+            for r in md.driver_frequency(ex, "n_req", "flagged").collect()}
+    assert freq == {
+        ("a", "above_median"): (1, 3, 3, 0.5), ("a", "below_median"): (1, 3, 2, 0.5),
+        ("b", "above_median"): (2, 2, 2, pytest.approx(2 / 6)), ("b", "below_median"): (2, 4, 3, pytest.approx(4 / 6)),
+    }

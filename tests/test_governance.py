@@ -120,3 +120,25 @@ def test_feature_drift_matches_brute_force(spark):
     assert got["age"]["status"] == "HIGH"
     assert got["const"]["status"] == "INSUFFICIENT_DATA" and got["const"]["psi"] is None
     assert got["new"]["status"] == "INSUFFICIENT_DATA" and got["new"]["n_reference"] == 0
+
+
+def test_json_records_report_invalid_documents_and_missing_keys(spark):
+    # Made-up metadata documents: complete, missing keys, broken, an array and null.
+    docs = spark.createDataFrame([
+        ("full", '{"model_version": "m", "model_type": "t", "training_hash": "h", "chosen_threshold": 0.5, '
+                 '"metrics": {}, "approved": true}'),
+        ("partial", '{"model_version": "m", "metrics": {"auc": 0.6}}'),
+        ("broken", '{"model_version": '),
+        ("array", '[1, 2]'),
+        ("empty", None),
+    ], "source string, json string")
+    keys = ["model_version", "model_type", "training_hash", "chosen_threshold", "metrics", "approved"]
+    got = {r["source"]: (r["valid_json"], sorted(r["missing_keys"]), r["passed"])
+           for r in MO.validate_json_records(docs, keys).collect()}
+    assert got == {
+        "full": (True, [], True),
+        "partial": (True, sorted(["model_type", "training_hash", "chosen_threshold", "approved"]), False),
+        "broken": (False, sorted(keys), False),
+        "array": (False, sorted(keys), False),
+        "empty": (False, sorted(keys), False),
+    }

@@ -234,7 +234,9 @@ def smoothed_oversample(encoded: DataFrame, columns, label: str = LABEL, key: st
     Each input row, by its key, draws a class with probability ``p`` and a
     row of that class with replacement, then adds Gaussian noise of SD
     ``h * class SD`` to every column with ``h = (4 / ((d + 2) n_c))^(1/(d+4))``.
-    Draws are keyed hashes, so the output does not depend on partitioning.
+    Draws are keyed hashes, so the drawn classes and rows do not depend on
+    partitioning; the noise scale follows the class SD, whose floating-point
+    sum may differ in the last bits between partitionings.
     """
     d = len(columns)
     stats = encoded.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"),

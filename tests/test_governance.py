@@ -142,3 +142,19 @@ def test_json_records_report_invalid_documents_and_missing_keys(spark):
         "array": (False, sorted(keys), False),
         "empty": (False, sorted(keys), False),
     }
+
+
+def test_audit_rows_hash_ids_with_the_salt_and_cut_the_snippet(spark):
+    import hashlib
+    # Made-up served predictions; the driver text is longer than the snippet.
+    preds = spark.createDataFrame(
+        [("t1", 7, 70, "in1", "m", 0.123456789, "HIGH", "x" * 250), ("t2", None, 71, "in2", "m", 0.5, "LOW", None)],
+        "trace_id string, subject_id long, hadm_id long, input_hash string, model_version string, "
+        "predicted_risk double, risk_tier string, top_drivers string")
+    got = {r["trace_id"]: r for r in AU.audit_rows(preds, "pepper", env="dev").collect()}
+    assert got["t1"]["patient_id_hash"] == hashlib.sha256(b"pepper|1:7|2:70").hexdigest()
+    assert got["t2"]["patient_id_hash"] == hashlib.sha256(b"pepper|~|2:71").hexdigest()
+    assert AU.audit_rows(preds, "other").collect()[0]["patient_id_hash"] != got["t1"]["patient_id_hash"]
+    assert got["t1"]["explanation_snippet"] == "x" * 200 and got["t2"]["explanation_snippet"] == ""
+    assert got["t1"]["risk_score"] == 0.123456789 and got["t1"]["env"] == "dev"
+    assert "subject_id" not in AU.audit_rows(preds, "pepper").columns

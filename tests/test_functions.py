@@ -87,3 +87,18 @@ def test_expand_counts_gives_every_number_once(spark):
     got = sorted((r["k"], r["i"]) for r in expand_counts(df, "n", "i", "k", block_rows=7).collect())
     want = sorted((k, i) for k, n in rows for i in range(1, (n or 0) + 1))
     assert got == want
+
+
+def test_keyed_uniform_is_stable_per_key_and_spread_evenly(spark):
+    from wardflow.functions.columns import keyed_uniform
+    df = spark.range(20000).withColumnRenamed("id", "k")
+    a = {r["k"]: r["u"] for r in df.select("k", keyed_uniform(42, "p", "k").alias("u")).collect()}
+    b = {r["k"]: r["u"] for r in df.repartition(7).select("k", keyed_uniform(42, "p", "k").alias("u")).collect()}
+    assert a == b
+    assert all(0.0 <= u < 1.0 for u in a.values())
+    other = df.select("k", keyed_uniform(42, "q", "k").alias("u")).collect()
+    assert sum(a[r["k"]] == r["u"] for r in other) == 0
+    counts = [0] * 10
+    for u in a.values():
+        counts[int(u * 10)] += 1
+    assert all(abs(c - 2000) < 200 for c in counts)

@@ -61,3 +61,26 @@ def test_smoothed_oversample_balances_classes_and_keeps_constant_columns(spark):
         c = r["readmit_30d"]
         h = (4.0 / ((d + 2) * n[c])) ** (1.0 / (d + 4))
         assert min(abs(r["x"] - v) for v in values[c]) <= 6 * h * sd[c]
+
+
+def test_stays_are_laid_end_to_end_across_position_buckets(spark):
+    from datetime import datetime, timedelta
+    # Made-up patients: one with a few stays, one with enough to span several position buckets.
+    start = datetime(2130, 1, 1)
+    rows = []
+    for subject, n in ((1, 5), (2, 600)):
+        for v in range(n):
+            rows.append((subject, v, start + timedelta(days=subject), [0.0, 0.25, 1.5][v % 3], 2.0 + (v % 4) * 0.25,
+                         v % 5 == 0))
+    patients = spark.createDataFrame(rows, "subject_id long, visit_no long, start timestamp_ntz, stay_days double, "
+                                           "gap_days double, severe boolean")
+    got = {(r["subject_id"], r["visit_no"]): (r["admit_time"], r["discharge_time"])
+           for r in SM.sequence_stays(patients).collect()}
+    assert len(got) == len(rows)
+    offset = {}
+    for subject, v, s, stay, gap, severe in rows:
+        before = offset.get(subject, 0.0)
+        stay_used = max(stay, 0.05)
+        admit = s + timedelta(microseconds=round(before * 86400e6))
+        assert got[(subject, v)] == (admit, admit + timedelta(microseconds=round(stay_used * 86400e6)))
+        offset[subject] = before + stay_used + gap * (0.85 if severe else 1.0)

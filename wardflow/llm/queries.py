@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm.archives import read_archives, write_archives
+from wardflow.llm.credentials import BASE, find_credentials
 from wardflow.llm.mixing import training_positions, word_count
 from wardflow.llm.near_duplicates import near_duplicates
 from wardflow.llm.pii import replace_personal_data
 from wardflow.llm.quality import judge_quality
+from wardflow.llm.tokens import token_counts
 
 #: Key of the surrogates; a deployment passes its own.
 SURROGATE_KEY = "wardflow"
@@ -56,3 +61,28 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     judged = judge_quality(_table(spark, root, "documents"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *[c for c in judged.columns if c not in first])
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back."""
+    return read_archives(*write_archives(_table(spark, root, "pages")))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document and whether they exceed a context of 4,096."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return (token_counts(_table(spark, root, "documents"), model)
+            .withColumn("over_limit", F.col("n_tokens") > 4096))
+
+
+def document_credentials(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document. A source is an owner, and its documents in
+    one language are a repository."""
+    found = find_credentials(_table(spark, root, "documents"), F.concat_ws("/", "source", "lang"), F.col("source"))
+    of = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda spans: F.size(spans).cast("long")
+    return found.select(
+        "doc_id", *[count(of(k)).alias(f"n_{k}") for k in BASE], F.sha2(listed(of(*BASE)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"), count(F.filter("found", lambda s: s["live"])).alias("n_live"),
+        count(F.filter("found", lambda s: ~s["live"])).alias("n_copied"))

@@ -11,6 +11,7 @@ from wardflow.llm.archives import read_archives, write_archives
 from wardflow.llm.credentials import BASE, find_credentials
 from wardflow.llm.mixing import training_positions, word_count
 from wardflow.llm.near_duplicates import near_duplicates
+from wardflow.llm.neighbours import nearest_neighbours
 from wardflow.llm.pii import replace_personal_data
 from wardflow.llm.quality import judge_quality
 from wardflow.llm.tokens import token_counts
@@ -86,3 +87,8 @@ def document_credentials(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[count(of(k)).alias(f"n_{k}") for k in BASE], F.sha2(listed(of(*BASE)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"), count(F.filter("found", lambda s: s["live"])).alias("n_live"),
         count(F.filter("found", lambda s: ~s["live"])).alias("n_copied"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -48,7 +48,7 @@ class PieceCounter:
         self.rank = {p.piece: -p.score for p in model.pieces if p.type == normal}
         if any(c not in self.rank for piece in self.rank for c in piece):
             raise ValueError("every character of the vocabulary's entries must be an entry")
-        self.cut = re.compile(_uncrossed(self.rank))
+        self.cut = re.compile(uncrossed(self.rank))
         self.known: dict[str, int] = {}
 
     def count(self, text: str) -> int:
@@ -95,7 +95,7 @@ class PieceCounter:
         return count
 
 
-def _uncrossed(entries) -> str:
+def uncrossed(entries) -> str:
     """Pattern of the pieces that no entry joins.
 
     Spaces begin a piece. Letters and other characters part, except at the few

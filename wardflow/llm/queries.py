@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.archives import read_archives, write_archives
 from wardflow.llm.credentials import BASE, find_credentials
+from wardflow.llm.licenses import find_licenses, notice_templates
 from wardflow.llm.mixing import training_positions, word_count
 from wardflow.llm.near_duplicates import near_duplicates
 from wardflow.llm.neighbours import nearest_neighbours
 from wardflow.llm.pii import replace_personal_data
 from wardflow.llm.quality import judge_quality
+from wardflow.llm.segmentation import sample_segmentations
 from wardflow.llm.tokens import token_counts
 
 #: Key of the surrogates; a deployment passes its own.
@@ -24,6 +26,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def vocabulary() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def curriculum(documents: DataFrame) -> DataFrame:
     """One weight schedule per source of ``documents``.
 
@@ -71,8 +78,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document and whether they exceed a context of 4,096."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return (token_counts(_table(spark, root, "documents"), model)
+    return (token_counts(_table(spark, root, "documents"), vocabulary())
             .withColumn("over_limit", F.col("n_tokens") > 4096))
 
 
@@ -92,3 +98,13 @@ def document_credentials(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return find_licenses(_table(spark, root, "documents"), notice_templates(spark))
+
+
+def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Two different random segmentations of every document."""
+    return sample_segmentations(_table(spark, root, "documents"), vocabulary())

@@ -20,22 +20,21 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
     x, y = F.col(a), F.col(b)
-    edges = (links.filter(x != y).select(F.greatest(x, y).alias("u"), F.least(x, y).alias("v"))
-             .distinct().checkpoint())
-    before = None
+    edges = links.filter(x != y).select(F.greatest(x, y).alias("u"), F.least(x, y).alias("v"))
     while True:
-        both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))
+                            .alias("e")).select("e.*")
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = (both.join(low, "u").filter(F.col("v") > F.col("u"))
-                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        larger = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = larger.groupBy("u").agg(F.min("v").alias("m"))
-        joined = larger.join(low, "u")
-        edges = (joined.filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(low.select("u", F.col("m").alias("v"))).distinct().checkpoint())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        edges = (larger.join(low, "u")
+                 .select(F.when(F.col("v") != F.col("m"), F.col("v")).otherwise(F.col("u")).alias("u"), F.col("m").alias("v"))
+                 .distinct().checkpoint())
+        # done when every node is either the centre of a star or one of its points
+        ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("below")),
+                                              F.struct(F.col("v").alias("node"), F.lit(0).alias("below")))).alias("e"))
+        if ends.groupBy("e.node").agg(F.sum("e.below").alias("n"), F.count("*").alias("all")).filter(
+                "n > 1 or (n = 1 and all > 1)").isEmpty():
             break
-        before = now
-    low = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
-    roots = edges.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
-    return low.unionByName(roots)
+    return edges.toDF("node", "component").unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

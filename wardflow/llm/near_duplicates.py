@@ -19,6 +19,7 @@ the hub differ by no more than the allowed distance need comparing.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ from wardflow.session import checkpoint_dir
 
 BANDS, ROWS = 20, 5
 #: Rows of either side of a block of comparisons.
-BLOCK = 256
+BLOCK = 1024
 
 _bins = BANDS * ROWS
 _EDGES = (np.arange(_bins, dtype=object) * 2 ** 64 // _bins).astype(np.uint64)
@@ -170,8 +171,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     hubs = (entries.join(weight, "member").groupBy("bucket")
             .agg(F.max(F.struct("weight", -F.col("member"))).alias("top"))
             .select("bucket", (-F.col("top.col2")).alias("hub")))
-    star = entries.join(hubs, "bucket").filter("member != hub").select("member", "hub").distinct()
+    star = entries.join(hubs, "bucket").filter("member != hub").select("member", "hub").distinct().checkpoint()
 
+    # the texts of documents with a partner are stored once for all comparisons
+    paired = star.select(F.explode(F.array("member", "hub")).alias("id")).distinct()
+    folder = f"{checkpoint_dir(spark)}/paired-texts-{uuid.uuid4().hex}"
+    texts.join(paired, "id", "left_semi").write.parquet(folder)
+    texts = spark.read.parquet(folder)
     member_text = star.join(texts.withColumnRenamed("id", "member"), "member")
     hub_text = texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
     measured = (member_text.hint("merge").join(hub_text, "hub")
@@ -179,11 +185,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                 .mapInArrow(_similarities(width), "member long, hub long, shared long, either long").checkpoint())
     linked = F.expr(f"100 * shared >= {int(percent)} * either")
     links = measured.filter(linked).select("member", "hub")
-    parts = connected_components(links, "member", "hub").checkpoint()
+    parts = connected_components(links, "member", "hub")
 
-    more = _links_between_members(measured, parts, texts, width, percent)
+    more = _links_between_members(measured, parts, texts, width, percent).checkpoint()
     if not more.isEmpty():
-        parts = connected_components(links.unionByName(more.toDF("member", "hub")), "member", "hub")
+        parts = connected_components(parts.toDF("a", "b").unionByName(more), "a", "b")
 
     named = (sets.select("set_key", "member").join(parts.withColumnRenamed("node", "member"), "member", "left")
              .select("set_key", F.coalesce("component", "member").alias("component")))

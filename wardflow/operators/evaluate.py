@@ -58,7 +58,8 @@ def threshold_sweep(spark: SparkSession, scored: DataFrame, group_cols=()) -> Da
               .groupBy(*group_cols, "k")
               .agg(F.sum(F.col("readmit_30d").cast("long")).alias("pos"),
                    F.sum((1 - F.col("readmit_30d")).cast("long")).alias("neg")))
-    totals = binned.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    totals = binned.groupBy(*group_cols).agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("P"),
+                                              F.coalesce(F.sum("neg"), F.lit(0)).alias("N"))
     full = totals.select(*group_cols, "P", "N",
                          F.explode(F.sequence(F.lit(1), F.lit(N_THRESHOLDS))).alias("k"))
     full = full.join(binned, on=[*group_cols, "k"], how="left").fillna(0, subset=["pos", "neg"])

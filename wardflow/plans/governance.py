@@ -11,7 +11,7 @@ from ..operators import audit as au
 from ..operators import monitor as mo
 from ..sources import sinks
 from ..sources.tables import read_table, try_read_table
-from ..session import work_dir
+from ..session import run_dir
 
 MONITORED_TABLES = ["model_registry", "fairness_reports", "feature_registry", "llm_call_log", "predictions_audit"]
 
@@ -85,7 +85,7 @@ def upsert_feature_registry(spark: SparkSession, root: str, out_path: str | None
     written as a new registry snapshot."""
     rows = read_table(spark, root, "feature_registry")
     merged = au.upsert_registry(rows.limit(0), rows)
-    path = out_path or work_dir(spark, "governance", "feature_registry_snapshot")
+    path = out_path or run_dir(spark, "governance", "feature_registry_snapshot")
     sinks.publish_table(merged, path)
     return spark.read.parquet(path)
 

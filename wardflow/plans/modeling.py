@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import sha256_text, stack_columns
+from ..functions.columns import risk_tier, sha256_text, stack_columns
 from ..functions.quantiles import exact_medians
 from ..operators import audit as au
 from ..operators import evaluate as evl
@@ -26,7 +27,7 @@ from ..operators.audit import fingerprint
 from ..operators.serving import first_arrivals
 from ..sources import sinks
 from ..sources.tables import read_table
-from ..session import work_dir
+from ..session import run_dir, work_dir
 from .context import Cohort
 
 SEED = 42
@@ -63,7 +64,7 @@ def build_feature_table(spark: SparkSession, root: str, version: str = "v1", cre
     lineage for later jobs; each feature column is upserted into the
     feature registry snapshot with its version and leakage note.
     """
-    out = out_dir or work_dir(spark, "features")
+    out = out_dir or run_dir(spark, "features")
     table = feature_table(spark, root)
     sinks.publish_table(table, f"{out}/features_{version}")
     published = spark.read.parquet(f"{out}/features_{version}")
@@ -161,13 +162,14 @@ def train_bundle(spark: SparkSession, root: str, out: str, gbt_rounds: int = 300
     numeric, categorical = _predictor_columns(table)
     prep = pp.fit_preprocessor(train, numeric, categorical)
     enc_train = prep.encode(train, True, keep=["hadm_id", "readmit_30d"])
+    fitted, prep = prep, replace(prep, columns=varying_in_every_class(enc_train, prep.columns))
     balanced = pp.smoothed_oversample(enc_train, prep.columns, seed=SEED)
     from pyspark.ml.feature import VectorAssembler
     matrix = VectorAssembler(inputCols=prep.columns, outputCol="features").transform(balanced)
     sinks.publish_table(matrix.select("hadm_id", "readmit_30d", "features"), f"{out}/balanced_train")
     matrix = spark.read.parquet(f"{out}/balanced_train").persist()
     training_hash = fingerprint(matrix.select("hadm_id", "readmit_30d", vector_to_string("features"))).collect()[0]["content_hash"]
-    meta = {"preprocessor": json.loads(prep.to_json()), "models": {}, "training_hash": training_hash}
+    meta = {"preprocessor": json.loads(fitted.to_json()), "model_columns": prep.columns, "models": {}, "training_hash": training_hash}
     test_enc = prep.transform(test, keep=CARRY)
     for short, kind in MODEL_KINDS.items():
         model = md.fit_elastic_net(matrix) if short == "enet" else md.fit_boosted_trees(matrix, rounds=gbt_rounds)
@@ -184,6 +186,14 @@ def train_bundle(spark: SparkSession, root: str, out: str, gbt_rounds: int = 300
     return meta
 
 
+def varying_in_every_class(encoded: DataFrame, columns: list, label: str = "readmit_30d") -> list:
+    """The columns that vary within each class. Balancing blurs a class by its own
+    spread, so one that a class holds constant would mark that class by its
+    exact value and teach the models nothing else."""
+    spread = encoded.groupBy(label).agg(*[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(columns)]).collect()
+    return [c for i, c in enumerate(columns) if all((row[f"s{i}"] or 0.0) > 0.0 for row in spread)]
+
+
 def vector_to_string(col_name: str):
     from pyspark.ml.functions import vector_to_array
     return F.array_join(F.transform(vector_to_array(col_name), lambda x: x.cast("string")), ",").alias(col_name)
@@ -213,14 +223,27 @@ def evaluation_row(spark, scored: DataFrame, min_recall: float = 0.85) -> dict:
                         "f1": r4(c["f1"]) if c else None, "auc_roc": r4(auc), "pr_auc": r4(pra)}}
 
 
+def finished_run(spark: SparkSession, folder: str) -> str | None:
+    """The first training run under ``folder`` that was saved completely."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/run-*/meta/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    runs = sorted(f.getPath().getParent().getParent().toString() for f in found)
+    return runs[0] if runs else None
+
+
 def model_bundle(spark: SparkSession, root: str, gbt_rounds: int = 300):
-    """Load the trained bundle for this input, training it first if absent."""
-    out = work_dir(spark, "models", _bundle_key(spark, root) + f"_r{gbt_rounds}")
-    try:
-        meta = json.loads(spark.read.text(f"{out}/meta").collect()[0]["value"])
-    except Exception:  # no bundle yet for this input
-        meta = train_bundle(spark, root, out, gbt_rounds)
-    prep = pp.FittedPreprocessor(**meta["preprocessor"])
+    """Load the trained bundle for this input, training it first if absent.
+
+    Every training writes to a folder of its own and its metadata last. Callers
+    that start together may each train, but none overwrites what another reads.
+    """
+    folder = work_dir(spark, "models", _bundle_key(spark, root) + f"_r{gbt_rounds}")
+    out = finished_run(spark, folder)
+    if out is None:
+        out = run_dir(spark, "models", folder.rsplit("/", 1)[-1])
+        train_bundle(spark, root, out, gbt_rounds)
+    meta = json.loads(spark.read.text(f"{out}/meta").collect()[0]["value"])
+    prep = replace(pp.FittedPreprocessor(**meta["preprocessor"]), columns=meta["model_columns"])
     models = {s: md.load_model(MODEL_KINDS[s], f"{out}/{s}") for s in MODEL_KINDS}
     table = spark.read.parquet(f"{out}/split_features")
     return meta, prep, models, table, out
@@ -229,13 +252,15 @@ def model_bundle(spark: SparkSession, root: str, gbt_rounds: int = 300):
 def fit_preprocessor(spark: SparkSession, root: str) -> DataFrame:
     """The fitted preprocessing applied to every feature row: ids, split,
     label and the standardised encoded predictors."""
-    meta, prep, models, table, out = model_bundle(spark, root)
+    meta, _, models, table, out = model_bundle(spark, root)
+    prep = pp.FittedPreprocessor(**meta["preprocessor"])
     return prep.encode(table, True, keep=["hadm_id", "subject_id", "split", "readmit_30d"])
 
 
 def smoothed_oversample(spark: SparkSession, root: str) -> DataFrame:
     """The class-balanced smoothed bootstrap of the encoded training rows."""
-    meta, prep, models, table, out = model_bundle(spark, root)
+    meta, _, models, table, out = model_bundle(spark, root)
+    prep = pp.FittedPreprocessor(**meta["preprocessor"])
     enc = prep.encode(table.filter(F.col("split") == "train"), True, keep=["hadm_id", "readmit_30d"])
     return pp.smoothed_oversample(enc, prep.columns, seed=SEED)
 
@@ -321,28 +346,55 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 3) ->
     return res.orderBy(F.col("mean_auc_drop").desc(), F.col("feature"))
 
 
+def served_visits(spark: SparkSession, root: str, requests: DataFrame):
+    """Risk, explanation and input hash of the visits that ``requests`` name, and
+    the served model's description. No other visit is encoded or scored."""
+    meta, prep, models, table, out = model_bundle(spark, root)
+    info = meta["models"][SERVED]
+    asked = requests.select("hadm_id").distinct()
+    enc = prep.encode(table.join(asked, on="hadm_id", how="left_semi"), True, keep=["hadm_id", "subject_id"])
+    from pyspark.ml.feature import VectorAssembler
+    vec = VectorAssembler(inputCols=prep.columns, outputCol="features").transform(
+        enc.withColumn("input_hash", sha256_text(*prep.columns)))
+    scored = md.score(models[SERVED], vec, ["hadm_id", "subject_id", "input_hash", *info["top_features"]])
+    return md.explain_against_median(scored, meta["medians"], info["top_features"],
+                                     ["hadm_id", "subject_id", "input_hash", "predicted_risk"]), info
+
+
 def predict_requests(spark: SparkSession, root: str, requests: DataFrame, run_id: str = "batch",
                      salt: str = "wardflow") -> DataFrame:
     """Answer predict requests: score, tier, threshold, flag, drivers, model
-    version, trace id and disclaimer for every request with a feature row."""
-    meta, prep, models, table, out = model_bundle(spark, root)
-    info = meta["models"][SERVED]
+    version, trace id and disclaimer. A request for a visit without a feature
+    row is answered too, with the status ``unknown_visit`` and no score."""
+    served, info = served_visits(spark, root, requests)
     thr = float(info["chosen_threshold"] if info["chosen_threshold"] is not None else 0.58)
-    enc = prep.encode(table, True, keep=CARRY)
-    from pyspark.ml.feature import VectorAssembler
-    vec = VectorAssembler(inputCols=prep.columns, outputCol="features").transform(enc)
-    ex = md.explain_against_median(enc, meta["medians"], info["top_features"], ["hadm_id"])
-    scored = md.score(models[SERVED], vec, CARRY).join(ex, on="hadm_id", how="left")
-    found = requests.join(scored, on="hadm_id", how="inner")
-    enc_hash = enc.select("hadm_id", sha256_text(*prep.columns).alias("input_hash"))
-    found = found.join(enc_hash, on="hadm_id", how="left")
-    from ..functions.columns import risk_tier
+    found = requests.join(served, on="hadm_id", how="left")
+    known = F.col("predicted_risk").isNotNull()
     return found.select(
         sha256_text(F.lit(run_id), "request_id").alias("trace_id"), F.lit(info["model_version"]).alias("model_version"),
         "request_id", "hadm_id", "subject_id", "predicted_risk",
-        risk_tier("predicted_risk", 0.58, 0.30).alias("risk_tier"), F.lit(thr).alias("threshold"),
+        F.when(known, risk_tier("predicted_risk", 0.58, 0.30)).alias("risk_tier"), F.lit(thr).alias("threshold"),
         (F.col("predicted_risk") >= F.lit(thr)).alias("flagged"), "top_drivers",
-        F.lit(md.DISCLAIMER).alias("disclaimer"), "input_hash")
+        F.lit(md.DISCLAIMER).alias("disclaimer"), "input_hash",
+        F.when(known, "ok").otherwise("unknown_visit").alias("status"))
+
+
+def serve_explain_requests(spark: SparkSession, root: str, run_id: str = "explain") -> DataFrame:
+    """Answer every explain request (first arrival per id) with the visit's
+    risk, tier and the model's top features against their training medians. A
+    request for an unknown visit gets the status ``unknown_visit`` alone."""
+    reqs = first_arrivals(read_table(spark, root, "prediction_requests")).filter(F.col("endpoint") == "explain")
+    served, info = served_visits(spark, root, reqs)
+    known = F.col("predicted_risk").isNotNull()
+    listed = F.transform("explanation", lambda e: F.struct(
+        e["feature"].alias("feature"), F.round(e["value"], 3).alias("value"), F.round(e["median"], 3).alias("median"),
+        F.round(e["value"] - e["median"], 3).alias("delta"), e["direction"].alias("direction")))
+    return reqs.select("request_id", "hadm_id").join(served, on="hadm_id", how="left").select(
+        "request_id", "hadm_id", "subject_id", F.when(known, "ok").otherwise("unknown_visit").alias("status"),
+        sha256_text(F.lit(run_id), "request_id").alias("trace_id"), F.lit(info["model_version"]).alias("model_version"),
+        F.round("predicted_risk", 4).alias("predicted_risk"),
+        F.when(known, risk_tier("predicted_risk", 0.58, 0.30)).alias("risk_tier"),
+        F.when(known, listed).alias("explanation"))
 
 
 def served_model_drift_by_feature(spark: SparkSession, root: str, min_n: int = 30) -> DataFrame:
@@ -393,19 +445,23 @@ AUDIT_SCHEMA = ("trace_id string, patient_id_hash string, input_hash string, mod
 
 def serve_prediction_requests(spark: SparkSession, root: str, run_id: str = "batch", salt: str = "wardflow",
                               env: str = "prod", created_by: str = "wardflow") -> DataFrame:
-    """Answer every predict request (first arrival per id) and append one
-    audit row per answer to the prediction audit log."""
-    reqs = first_arrivals(read_table(spark, root, "prediction_requests")).filter(F.col("endpoint") == "predict")
-    answers = predict_requests(spark, root, reqs.select("request_id", "hadm_id"), run_id, salt)
-    path = work_dir(spark, "governance", "predictions_audit", f"run_id={run_id}")
-    audit = sinks.with_audit_columns(au.audit_rows(answers, salt, env), created_by)
-    sinks.publish_table(audit, path)
-    return answers
+    """Answer every predict request (first arrival per id) and write one audit
+    row per scored answer to the prediction audit log of this run."""
+    return _serve_and_audit(spark, root, run_id, salt, env, created_by)[0]
+
+
+def audit_predictions(spark: SparkSession, root: str, run_id: str = "batch", salt: str = "wardflow",
+                      env: str = "prod", created_by: str = "wardflow") -> DataFrame:
+    """Serve all predict requests and return the audit rows written for them
+    (trace id, salted id hash, input hash, score, tier, 200-character driver
+    snippet)."""
+    return spark.read.parquet(_serve_and_audit(spark, root, run_id, salt, env, created_by)[1])
 
 
-def audit_predictions(spark: SparkSession, root: str, run_id: str = "batch", salt: str = "wardflow") -> DataFrame:
-    """One audit row per served prediction (trace id, salted id hash, input
-    hash, score, tier, 200-character driver snippet)."""
+def _serve_and_audit(spark, root, run_id, salt, env, created_by):
     reqs = first_arrivals(read_table(spark, root, "prediction_requests")).filter(F.col("endpoint") == "predict")
     answers = predict_requests(spark, root, reqs.select("request_id", "hadm_id"), run_id, salt)
-    return au.audit_rows(answers, salt)
+    path = run_dir(spark, "governance", "predictions_audit", f"run_id={run_id}")
+    audit = au.audit_rows(answers.filter(F.col("status") == "ok"), salt, env)
+    sinks.publish_table(sinks.with_audit_columns(audit, created_by), path)
+    return answers, path

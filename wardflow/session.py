@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -76,6 +78,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return _join(root, *parts)
 
 
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new output folder below ``parts`` for one run. Later and concurrent
+    runs get folders of their own, so none replaces tables that others read."""
+    return work_dir(spark, *parts, f"run-{time.time_ns() // 10 ** 6}-{uuid.uuid4().hex[:12]}")
+
+
 def _join(root: str, *parts: str) -> str:
     out = root.rstrip("/")
     for part in parts:

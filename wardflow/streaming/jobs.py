@@ -43,34 +43,30 @@ def dedupe_request_stream(spark: SparkSession, root: str) -> DataFrame:
                          "first_received_at", "last_received_at", "n_arrivals")
 
 
-def _hourly_partial(batch: DataFrame) -> DataFrame:
-    w = F.window("created_at", "1 hour")
-    return (batch.groupBy(w.alias("w"), "model_version", "risk_tier")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("score_sum"))
-            .select(F.col("w.start").alias("window_start"), "model_version", "risk_tier", "n", "score_sum"))
+AUDIT_FIELDS = ["created_at", "model_version", "risk_tier", "risk_score"]
 
 
-def hourly_tier_counts(spark: SparkSession, root: str, dedupe_delay: str = "7 days") -> DataFrame:
+def _trace_partial(batch: DataFrame) -> DataFrame:
+    row = F.struct(*AUDIT_FIELDS)
+    return batch.groupBy("trace_id").agg(F.min(row).alias("row"))
+
+
+def hourly_tier_counts(spark: SparkSession, root: str) -> DataFrame:
     """Served predictions and mean score per model, tier and hour, from the
     audit log read as a stream.
 
-    Copies of a trace id are dropped by a stateful de-duplication whose
-    state is kept for ``dedupe_delay`` of event time; counts are per-batch
-    partials summed on read.
+    Each micro-batch keeps one row per trace id, and the batches are merged the
+    same way on read. So a copy counts once and a late row is counted, however
+    far apart they arrive.
     """
     ckpt, sink = stream_locations(spark, "hourly_tier_counts", root)
-    # Watermarks need a zoned timestamp; the session clock is UTC.
-    stream = (stream_table(spark, root, "predictions_audit")
-              .withColumn("event_time", F.col("created_at").cast("timestamp"))
-              .withWatermark("event_time", dedupe_delay)
-              .dropDuplicatesWithinWatermark(["trace_id"]))
-    run_incremental(stream, _hourly_partial, ckpt, sink)
-    parts = read_partials(spark, sink, "window_start timestamp, model_version string, risk_tier string, n long, "
-                                       "score_sum double")
-    merged = parts.groupBy("window_start", "model_version", "risk_tier").agg(
-        F.sum("n").cast("long").alias("n_predictions"), F.sum("score_sum").alias("s"))
-    return merged.select(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "model_version",
-                         "risk_tier", "n_predictions", (F.col("s") / F.col("n_predictions")).alias("mean_score"))
+    run_incremental(stream_table(spark, root, "predictions_audit"), _trace_partial, ckpt, sink)
+    parts = read_partials(spark, sink, "trace_id string, row struct<created_at:timestamp_ntz,model_version:string,"
+                                       "risk_tier:string,risk_score:double>")
+    rows = parts.groupBy("trace_id").agg(F.min("row").alias("row")).select("row.*")
+    score = F.when(~F.isnan("risk_score"), F.col("risk_score"))
+    return rows.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("window_start"), "model_version",
+                        "risk_tier").agg(F.count(F.lit(1)).alias("n_predictions"), F.avg(score).alias("mean_score"))
 
 
 def _daily_partial(batch: DataFrame) -> DataFrame:

@@ -68,8 +68,8 @@ def _moment(demand: Column, schedule: Column) -> Column:
 def training_positions(documents: DataFrame, schedules: DataFrame, size: Column, id_col: str = "doc_id",
                        source_col: str = "source", share: float = 1.5, max_repeats: float = 2.0,
                        seed: int = 17) -> DataFrame:
-    """``documents`` with ``size``, ``source_size``, ``target``, ``taken`` and
-    ``positions``, in the order of the first position.
+    """One row per document, in the order of its first position: ``document``
+    (the whole row), ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
 
     ``schedules`` has one row per source with ``source`` (null for documents
     without one) and ``schedule``, at least two weights of which one is
@@ -80,8 +80,9 @@ def training_positions(documents: DataFrame, schedules: DataFrame, size: Column,
     with equal ids are told apart by size only.
     """
     slot_count = F.lit(1) + F.floor(F.sqrt(F.col("n_rows").cast("double")))
-    sized = documents.withColumn("_source", F.col(source_col).cast("string")).withColumn("size", size)
-    key = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
+    sized = documents.select(F.struct("*").alias("document"), F.col(id_col).alias("_id"),
+                             F.col(source_col).cast("string").alias("_source"), size.alias("size"))
+    key = F.xxhash64(F.lit(seed), F.col("_id").cast("string"))
     # a hot source is summed and numbered in as many slots as the root of its rows
     per_source = sized.groupBy("_source").agg(F.count("*").alias("n_rows"), F.sum("size").alias("source_size"))
     weighted = per_source.join(schedules.withColumnRenamed("source", "source_"),
@@ -100,7 +101,7 @@ def training_positions(documents: DataFrame, schedules: DataFrame, size: Column,
     offsets = (sums.select(F.col("_source").alias("s_"), F.col("_slot").alias("slot_"), before.alias("_before"))
                .join(targets, F.col("s_").eqNullSafe(F.col("source")))
                .select("s_", "slot_", "_before", F.col("size").alias("source_size"), "target", "schedule"))
-    inside = Window.partitionBy("_source", "_slot").orderBy("_key", id_col, "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("_source", "_slot").orderBy("_key", "_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = (slotted.withColumn("_key", key).withColumn("_upto", F.sum("size").over(inside))
               .join(offsets, F.col("_source").eqNullSafe(F.col("s_")) & (F.col("_slot") == F.col("slot_")))
               .withColumn("_middle", F.col("_before") + F.col("_upto") - F.col("size") / 2))
@@ -109,5 +110,5 @@ def training_positions(documents: DataFrame, schedules: DataFrame, size: Column,
     rounds = F.when(times > 0, F.sequence(F.lit(0), times - 1)).otherwise(F.array().cast("array<int>"))
     moment = lambda r: _moment((r * F.col("source_size") + F.col("_middle")) / F.col("target"), F.col("schedule"))
     return (placed.withColumn("positions", F.transform(rounds, moment)).withColumn("taken", times * F.col("size"))
-            .select(*documents.columns, "size", "source_size", "target", "taken", "positions")
-            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), id_col))
+            .select("document", "_id", "size", "source_size", "target", "taken", "positions")
+            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "_id").drop("_id"))

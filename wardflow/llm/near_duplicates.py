@@ -32,7 +32,7 @@ from wardflow.llm.components import connected_components
 from wardflow.llm.words import LOWER, mix, shingles, word_hashes
 from wardflow.session import checkpoint_dir
 
-BANDS, ROWS = 20, 5
+BANDS, ROWS = 32, 4
 #: Rows of either side of a block of comparisons.
 BLOCK = 1024
 

@@ -50,7 +50,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("words"))
     mixed = training_positions(sizes, curriculum(documents), F.col("words"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", "document.source", "positions")
 
 
 def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -43,8 +43,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document as often as the mix reads it, in training order."""
     mixed = training_positions(docs, curriculum(docs), word_count(F.col("text")))
-    return (mixed.select(*docs.columns, F.explode("positions").alias("position"))
-            .repartitionByRange("position").sortWithinPartitions("position").drop("position"))
+    return (mixed.select("document", F.explode("positions").alias("position"))
+            .repartitionByRange("position").sortWithinPartitions("position").select("document.*"))
 
 
 def segment(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -86,20 +86,21 @@ def find_licenses(documents: DataFrame, templates: DataFrame, id_col: str = "doc
     index = F.filter(F.transform("pairs", lambda p, i: F.when(p.isin(known), F.floor(i / STEP).cast("int"))),
                      lambda i: i.isNotNull())
     windows = F.array_distinct(F.concat("near", F.transform("near", lambda i: F.greatest(i - 1, F.lit(0)))))
-    around = lambda i: F.slice(F.col("words"), F.greatest(i * STEP + 1 - longest, F.lit(1)), F.lit(WINDOW + 2 * longest))
+    around = lambda i: F.slice(F.col("pairs"), F.greatest(i * STEP + 1 - longest, F.lit(1)), F.lit(WINDOW + 2 * longest))
     scanned = (documents.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
                                 _words(F.coalesce(text_col, F.lit(""))).alias("words"))
                .withColumn("pairs", _pairs(F.col("words"))).withColumn("near", index).withColumn("near", windows)
                .select("_row", "_id", F.transform("near", lambda i: F.struct(
-                   F.slice("pairs", i * STEP + 1, F.lit(WINDOW - 1)).alias("pairs"), around(i).alias("words"))).alias("windows"))
+                   F.slice("pairs", i * STEP + 1, F.lit(WINDOW - 1)).alias("pairs"), around(i).alias("around"))).alias("windows"))
                .checkpoint())
     keyed = (scanned.select("_row", F.posexplode("windows").alias("window", "w"))
              .withColumn("key", F.explode(_signature(F.col("w.pairs")))))
-    retrieved = (keyed.select("_row", "window", "key.band", "key.low").join(pieces, ["band", "low"])
+    # the check of the number of word pairs bounds what is broadcast
+    retrieved = (keyed.select("_row", "window", "key.band", "key.low").join(F.broadcast(pieces), ["band", "low"])
                  .select("_row", "window", "license").distinct())
-    contained = F.size(F.array_intersect("all_pairs", _pairs(F.col("words")))) / F.size("all_pairs")
+    contained = F.size(F.array_intersect("all_pairs", "around")) / F.size("all_pairs")
     checked = (retrieved.join(scanned.select("_row", F.posexplode("windows").alias("window", "w"))
-                              .select("_row", "window", "w.words"), ["_row", "window"])
+                              .select("_row", "window", "w.around"), ["_row", "window"])
                .join(templates.drop("words"), "license").withColumn("contained", contained)
                .filter(F.col("contained") >= CONTAINED))
     best = F.max("contained").over(Window.partitionBy("_row", "window"))

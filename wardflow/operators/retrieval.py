@@ -307,7 +307,7 @@ def hybrid_retrieve(spark, profile_df: DataFrame, chunks: DataFrame, vocab: Data
                  .withColumn("fixed_rank_key", F.when(F.col("chunk_norm") > 0, F.coalesce("a_c", F.lit(0.0)) / F.col("chunk_norm"))
                              .otherwise(F.lit(0.0))))
     margin = 4 * k
-    by_fixed = [F.col("fixed_rank_key").desc(), F.col("doc_name").asc(), F.col("chunk_no").asc()]
+    by_fixed = [F.round("fixed_rank_key", 12).desc(), F.col("doc_name").asc(), F.col("chunk_no").asc()]
     by_name = [F.col("doc_name").asc(), F.col("chunk_no").asc()]
     general = chunk_key.filter(F.col("is_general"))
     shared = (_first_k(chunk_key, by_fixed, margin).select("chunk_id")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from wardflow.llm.tokens import SPACE, uncrossed
 from wardflow.llm.words import mix
 
 #: Characters whose lattices are built together.
-BATCH_CHARS = 4 << 20
+BATCH_CHARS = 8 << 20
 #: Minus the log of a probability that rounding hides.
 NEGLIGIBLE = 50.0
 _BASE = 0x9E3779B97F4A7C15
@@ -95,8 +96,8 @@ class Lattices:
 
     A node is a character. ``first[n]`` to ``first[n + 1]`` are its arcs, each
     with the vocabulary entry, the node it leads to (-1: the end), the log
-    probability of taking it and, for drawing, the sum of probabilities so far
-    in the low half of ``upto`` below the node's number.
+    probability of taking it and, for drawing, the sum ``upto`` of the node's
+    probabilities so far in units of 2^-32.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: list[str]):
@@ -132,8 +133,9 @@ class Lattices:
 
         # total probability of what follows each node, from the last characters backwards
         total = np.zeros(len(points) + 1)  # the last is the end
-        back = np.argsort(left[source], kind="stable")
-        bounds = np.searchsorted(left[source][back], np.arange(1, lengths.max(initial=0) + 2))
+        remaining = left[source].astype(np.min_scalar_type(lengths.max(initial=0) + 1))  # small types sort faster
+        back = np.argsort(remaining, kind="stable")
+        bounds = np.append(0, np.cumsum(np.bincount(remaining, minlength=lengths.max(initial=0) + 1)[1:]))
         for a, b in zip(bounds, bounds[1:]):
             arcs = back[a:b]
             value, nodes = score[arcs] + total[self.to[arcs]], source[arcs]
@@ -144,9 +146,18 @@ class Lattices:
         self.log_p = np.minimum(score + total[self.to] - total[source], 0.0)
         sums = np.cumsum(np.exp(self.log_p))
         within = sums - np.append(0.0, sums)[self.first[source]]
-        upto = np.minimum(within * 2.0 ** 32, 2.0 ** 32 - 1).astype(np.uint64)
-        upto[self.first[1:] - 1] = 2 ** 32 - 1
-        self.upto = (source.astype(np.uint64) << np.uint64(32)) | upto
+        self.upto = np.minimum(within * 2.0 ** 32, 2.0 ** 32 - 1).astype(np.uint32)
+        self.upto[self.first[1:] - 1] = 2 ** 32 - 1
+        self.halvings = int(np.diff(self.first).max(initial=1) - 1).bit_length()
+
+    def _choose(self, nodes: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """The first arc of each node whose ``upto`` reaches ``chance``."""
+        low, high = self.first[nodes], self.first[nodes + 1] - 1
+        for _ in range(self.halvings):
+            middle = (low + high) >> 1
+            beyond = self.upto[middle] < chance
+            low, high = np.where(beyond, middle + 1, low), np.where(beyond, high, middle)
+        return low
 
     def draw(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random path from each node to its end: the arcs of all paths in
@@ -155,7 +166,7 @@ class Lattices:
         count = np.zeros(len(nodes), np.int64)
         while len(active):
             chance = mix(keys[active] + _times(len(steps) + 1, _BASE)) >> np.uint64(32)
-            arcs = np.searchsorted(self.upto, (nodes.astype(np.uint64) << np.uint64(32)) | chance)
+            arcs = self._choose(nodes, chance.astype(np.uint32))
             steps.append((active, arcs))
             count[active] += 1
             nodes = self.to[arcs]
@@ -216,7 +227,7 @@ def sample_cuts(lattices: Lattices, free: list[tuple[np.ndarray, np.ndarray]], k
         while node >= 0:
             choices = np.arange(lattices.first[node], lattices.first[node + 1])
             if step == 0:
-                choices = choices[~np.isin(choices, excluded)]
+                choices = np.array([c for c in choices if c not in excluded])
             weight = np.cumsum(np.exp(lattices.log_p[choices] - lattices.log_p[choices].max()))
             chance = float(mix(np.array([seed(1000 + 100_000 * len(taken) + step)]))[0]) / 2.0 ** 64
             own.append(int(choices[min(np.searchsorted(weight, chance * weight[-1], "right"), len(choices) - 1)]))
@@ -235,9 +246,10 @@ def sample_cuts(lattices: Lattices, free: list[tuple[np.ndarray, np.ndarray]], k
 
 def _segment(vocabulary: Vocabulary, keys: np.ndarray, texts: list[str], k: int) -> Iterator[tuple]:
     """``(row, sample, ids, log probability, log inclusion probability)``."""
-    known: dict[str, int] = {}
-    pieces = [[known.setdefault(p, len(known)) for p in vocabulary.cut.findall(
-        vocabulary.prefix + t.replace(" ", SPACE))] if t else [] for t in texts]
+    known: defaultdict[str, int] = defaultdict()
+    known.default_factory = known.__len__  # a new piece gets the next number
+    pieces = [list(map(known.__getitem__, vocabulary.cut.findall(
+        vocabulary.prefix + t.replace(" ", SPACE)))) if t else [] for t in texts]
     if not known:
         yield from ((row, 0, np.zeros(0, np.int32), 0.0, 0.0) for row in range(len(texts)))
         return

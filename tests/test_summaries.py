@@ -1,11 +1,14 @@
 """Prompts, cited summaries and served summaries agree with the retrieval
 they are built from and with the supplied responses."""
 
+import hashlib
 import os
 
 import pytest
 
-from wardflow.plans import guidelines
+from wardflow.operators.audit import fingerprint
+from wardflow.plans import guidelines, scoring
+from wardflow.sources.tables import read_table
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -61,15 +64,31 @@ def test_served_summaries_follow_the_fallback_flag(spark, data_dir, folder):
     resolved = {r["request_id"]: (r["fallback_used"], r["citations"])
                 for r in guidelines.resolve_responses(spark, root).collect()}
     summaries = {r["request_id"]: r["summary_text"] for r in guidelines.cited_summaries(spark, root).collect()}
+    prompts = {r["request_id"]: r["prompt_text"] for r in guidelines.assemble_prompts(spark, root).collect()}
     served = guidelines.serve_summary_requests(spark, root).collect()
+    version = fingerprint(read_table(spark, root, "guideline_docs")).first()["content_hash"][:12]
     assert {r["request_id"] for r in served} == set(resolved)
     for r in served:
         fallback, citation_text = resolved[r["request_id"]]
         assert r["fallback_used"] == fallback
         assert r["citation_text"] == citation_text
+        assert r["request_hash"] == hashlib.sha256(prompts[r["request_id"]].encode()).hexdigest()
+        assert r["index_version"] == version
         assert r["n_chunks_retrieved"] == len(hits.get(r["request_id"], []))
         if fallback:
             assert r["answer_text"] == summaries[r["request_id"]]
             assert r["llm_model"] == "template_fallback"
         else:
             assert r["answer_text"] is not None
+
+
+def test_recorded_evaluations_carry_the_registered_training_hash(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    evaluated = scoring.evaluate_scored_models(spark, root, out_dir=str(tmp_path)).collect()
+    registered = {r["model_version"]: r["training_hash"]
+                  for r in scoring.latest_registry(read_table(spark, root, "model_registry")).collect()}
+    recorded = spark.read.parquet(str(tmp_path / "model_registry")).collect()
+    assert sorted(r["model_version"] for r in recorded) == sorted(r["model_version"] for r in evaluated)
+    for r in recorded:
+        assert r["training_hash"] == registered.get(r["model_version"])
+        assert r["fairness_report_path"] is None

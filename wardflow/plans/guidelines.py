@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import retrieval as rt
+from ..operators.audit import fingerprint
 from ..operators.serving import first_arrivals
 from ..sources.tables import read_table
 from .context import reliable
@@ -153,12 +154,16 @@ def resolve_responses(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return rt.resolve_responses(reqs, responses, need.join(hits, on="profile", how="inner").drop("profile"))
 
 
+def index_version(source_hash: str) -> str:
+    """Version of an index: the beginning of its documents' content hash."""
+    return source_hash[:12]
+
+
 def build_guideline_index(spark: SparkSession, root: str, out_dir: str | None = None,
                           created_by: str = "wardflow") -> DataFrame:
     """Build and publish the index tables (chunks, vocabulary with IDF,
     postings with norms) and append one index manifest row with the corpus
     content hash."""
-    from ..operators.audit import fingerprint
     from ..sources import sinks
     from ..session import work_dir
     out = out_dir or work_dir(spark, "index")
@@ -173,7 +178,7 @@ def build_guideline_index(spark: SparkSession, root: str, out_dir: str | None =
            rt.CHUNKING_STRATEGY, rt.RETRIEVAL_STRATEGY)
     manifest = spark.createDataFrame([row], "n_documents long, n_chunks long, n_terms long, n_postings long, "
                                             "source_hash string, chunking_strategy string, retrieval_strategy string")
-    log = manifest.select(F.substring("source_hash", 1, 12).alias("index_version"), "source_hash",
+    log = manifest.select(F.lit(index_version(row[4])).alias("index_version"), "source_hash",
                           "n_documents", "n_chunks", "chunking_strategy", "retrieval_strategy")
     sinks.append_log(sinks.with_audit_columns(log, created_by), work_dir(spark, "governance", "rag_index_metadata"))
     return manifest.select("n_documents", "n_chunks", "n_terms", "n_postings", "chunking_strategy",
@@ -195,11 +200,13 @@ def _request_context(spark: SparkSession, root: str, model_version: str = "gbt_v
     return reqs.join(ctx, on="hadm_id", how="left")
 
 
-def assemble_prompts(spark: SparkSession, root: str, k: int = 3, feature_names=()) -> DataFrame:
+def assemble_prompts(spark: SparkSession, root: str, k: int = 3, feature_names=(),
+                     hits: DataFrame | None = None) -> DataFrame:
     """Prompt text per summary request: risk, factors, conditions, stay,
-    prior visits and the numbered retrieved passages in rank order."""
+    prior visits and the numbered retrieved passages in rank order.
+    ``hits`` are the retrieved chunks when the caller already has them."""
     ctx = _request_context(spark, root)
-    hits = retrieve_for_requests(spark, root, k, feature_names)
+    hits = hits if hits is not None else retrieve_for_requests(spark, root, k, feature_names)
     chunks = rt.chunk_documents(_docs(spark, root)).select("chunk_id", "chunk_text")
     passages = (hits.join(chunks, on="chunk_id", how="inner")
                 .groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("rank", "doc_name", "chunk_text"))).alias("p")))
@@ -218,10 +225,10 @@ def assemble_prompts(spark: SparkSession, root: str, k: int = 3, feature_names=(
     return ctx.join(passages, on="request_id", how="left").select("request_id", "hadm_id", text.alias("prompt_text"))
 
 
-def cited_summaries(spark: SparkSession, root: str, k: int = 3, index_version: str | None = None,
-                    hits: DataFrame | None = None) -> DataFrame:
+def cited_summaries(spark: SparkSession, root: str, k: int = 3, hits: DataFrame | None = None) -> DataFrame:
     """Template summary per request naming the distinct documents of the top
-    two hits, citations of the top k, scores, versions and trace id.
+    two hits, citations of the top k, scores, versions and trace id. The index
+    version is that of an index built from the same documents.
     ``hits`` are the retrieved chunks when the caller already has them."""
     ctx = _request_context(spark, root)
     hits = hits if hits is not None else retrieve_for_requests(spark, root, k)
@@ -236,7 +243,7 @@ def cited_summaries(spark: SparkSession, root: str, k: int = 3, index_version: s
         F.lit(". Conditions: "), F.array_join("condition_terms", ", "),
         F.lit(". Relevant guidance: "), F.coalesce(F.array_join(top2, ", "), F.lit("none retrieved")),
         F.lit(". Review medications, arrange follow-up, educate on warning signs and confirm the care plan."))
-    version = F.lit(index_version) if index_version else F.lit("index_current")
+    version = F.lit(index_version(fingerprint(_docs(spark, root)).first()["content_hash"]))
     return ctx.join(per, on="request_id", how="left").select(
         "request_id", "hadm_id", text.alias("summary_text"),
         F.coalesce(cites, F.array().cast("array<string>")).alias("citations"), F.col("h").alias("retrieval_debug"),
@@ -253,16 +260,18 @@ def serve_summary_requests(spark: SparkSession, root: str, k: int = 3, created_b
     # Retrieval runs once; summaries and citations both read its checkpoint.
     hits = reliable(retrieve_for_requests(spark, root, k))
     summ = cited_summaries(spark, root, k, hits=hits)
+    prompts = assemble_prompts(spark, root, k, hits=hits).select("request_id", "prompt_text")
     resp = read_table(spark, root, "llm_responses")
     resolved = rt.resolve_responses(summary_requests(spark, root), resp, hits)
     j = (summ.withColumnRenamed("citations", "cited_documents")
          .join(resolved.withColumnRenamed("citations", "citation_text"), on="request_id", how="left")
-         .join(resp.select("request_id", "llm_model", "response_text"), on="request_id", how="left"))
+         .join(resp.select("request_id", "llm_model", "response_text"), on="request_id", how="left")
+         .join(prompts, on="request_id", how="left"))
     answer = F.when(F.col("fallback_used"), F.col("summary_text")).otherwise(F.col("response_text"))
     out = j.select("trace_id", "request_id", "hadm_id", answer.alias("answer_text"), "cited_documents",
                    "citation_text", "fallback_used",
                    F.when(F.col("fallback_used"), F.lit("template_fallback")).otherwise(F.col("llm_model")).alias("llm_model"),
-                   F.sha2(F.col("summary_text"), 256).alias("request_hash"),
+                   F.sha2(F.col("prompt_text"), 256).alias("request_hash"),
                    F.sha2(answer, 256).alias("response_hash"),
                    F.size(F.coalesce("retrieval_debug", F.array())).cast("int").alias("n_chunks_retrieved"),
                    "model_version", "index_version")

@@ -123,7 +123,9 @@ def evaluate_scored_models(spark: SparkSession, root: str, min_recall: float = 0
     """Evaluate every model's latest scores and record the result.
 
     Appends one model-registry row per model (metrics rounded to 4 places)
-    and writes model metadata JSON with a nested ``metrics`` object.
+    and writes model metadata JSON with a nested ``metrics`` object. The
+    training hash is the one the model is registered with, null for a model
+    not registered before; no fairness report belongs to the new row yet.
     """
     _, _, scored = _scored(spark, root, None)
     table = evaluation_table(spark, scored, min_recall).persist()
@@ -131,13 +133,13 @@ def evaluate_scored_models(spark: SparkSession, root: str, min_recall: float = 0
     r4 = {c: round_half_up(c, 4) for c in ["threshold", "recall", "precision", "f1", "auc_roc", "pr_auc"]}
     model_type = F.when(F.col("model_version").startswith("enet"), F.lit("elastic_net")).when(
         F.col("model_version").startswith("gbt"), F.lit("boosted_trees")).otherwise(F.lit("unknown"))
-    training_hash = F.sha2(F.concat_ws("|", F.lit("scores"), F.col("model_version"), F.col("n_scored").cast("string")), 256)
-    registry_rows = table.select(
-        "model_version", model_type.alias("model_type"), training_hash.alias("training_hash"),
+    registered = latest_registry(read_table(spark, root, "model_registry")).select("model_version", "training_hash")
+    registry_rows = table.join(registered, on="model_version", how="left").select(
+        "model_version", model_type.alias("model_type"), "training_hash",
         r4["threshold"].alias("chosen_threshold"), r4["recall"].alias("recall"),
         r4["precision"].alias("precision"), r4["f1"].alias("f1"), r4["auc_roc"].alias("auc_roc"),
         r4["pr_auc"].alias("pr_auc"), "approved", F.lit("pending").alias("clinical_signoff"),
-        F.concat(F.lit("reports/fairness_"), F.col("model_version"), F.lit(".md")).alias("fairness_report_path"))
+        F.lit(None).cast("string").alias("fairness_report_path"))
     registry_rows = sinks.with_audit_columns(registry_rows, created_by)
     sinks.append_log(registry_rows, f"{out}/model_registry")
     metadata = registry_rows.select(

@@ -248,3 +248,14 @@ def test_credentials_of_one_owner_are_told_from_examples(spark, odd):
     assert out[2] == [("random", 2, 2 + len(lone), True)]
     assert all(out[10 + i] == [("hex", 4, 36, False)] for i in range(5))
     assert find_credentials(odd, F.col("source"), F.col("source")).count() == odd.count()
+
+
+def test_every_place_of_an_assigned_secret_is_reported(spark):
+    # A made-up credential.
+    secret = "Zx81-kQpL0_vB7nM2rT5w"
+    text = f'token: "{secret}" and later {secret} again'
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = find_credentials(table, F.lit("r"), F.lit("o")).first()["found"]
+    later = text.rindex(secret)
+    assert [(s["kind"], s["start"], s["end"]) for s in found] == [
+        ("assign", 0, text.index(secret) + len(secret)), ("random", later, later + len(secret))]

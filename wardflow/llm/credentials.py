@@ -75,8 +75,10 @@ def find_credentials(documents: DataFrame, repository: Column, owner: Column, id
              .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before))
              .withColumn("start", F.col("end") - F.col("length"))
              .filter(passed).withColumn("hash", F.sha2("v", 256)).drop("v", "gap", "length", "i"))
-    known = F.max(F.col("kind") < len(BASE)).over(Window.partitionBy("_row", "hash"))
-    spans = spans.withColumn("known", known).filter((F.col("kind") < len(BASE)) | ~F.col("known")).checkpoint()
+    # a random-looking string is left out only where a span of known form covers that very place
+    covered_to = F.max(F.when(F.col("kind") < len(BASE), F.col("end"))).over(Window.partitionBy("_row").orderBy("start"))
+    spans = (spans.withColumn("covered_to", F.coalesce(covered_to, F.lit(0)))
+             .filter((F.col("kind") < len(BASE)) | (F.col("covered_to") < F.col("end"))).drop("covered_to").checkpoint())
     reported = (spans.join(ownership(spans), "hash").withColumn("live", F.col("n_owners") <= max_owners)
                 .filter((F.col("kind") < len(BASE)) | F.col("live")))
     listed = reported.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct(

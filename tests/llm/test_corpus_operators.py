@@ -180,6 +180,16 @@ def test_quality_limits_follow_the_group(spark):
     assert [r["doc_id"] for r in out.filter("not kept").collect()] == [1000]
 
 
+def test_quality_limits_of_small_groups_lean_on_their_own_texts(spark):
+    # Made-up sources.
+    prose, table = " ".join(f"word{i}" for i in range(80)), " | ".join(f"cell{i}" for i in range(80))
+    rows = [(i, prose.replace("word", f"p{i}x"), "en", "news") for i in range(3000)]
+    rows += [(5000 + i, table.replace("cell", f"c{i}x"), "en", "tables") for i in range(150)]
+    rows += [(6000, table, "en", "lone")]
+    out = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r["doc_id"] for r in out.filter("not kept").collect()] == [6000]
+
+
 def test_neighbours_find_most_true_ones(spark):
     import numpy as np
 

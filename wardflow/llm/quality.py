@@ -4,8 +4,9 @@ Each text gets measures of repetition, symbols and word shape. Their
 distributions are kept in quantile sketches: a sketch counts values in buckets
 whose bounds grow by a fixed factor, so a quantile is right to within that
 factor, and two sketches merge by adding counts, in any order and with the
-same result. One sketch is kept per language, source and measure; groups with
-too few texts use the sketch of their language, and that of all texts next.
+same result. One sketch is kept per language, source and measure. It is blended
+with that of its language, and that with the one of all texts: the wider sketch
+counts as a fixed number of texts, so it matters less the more texts a group has.
 A text is rejected where a measure lies far outside its group's quartiles.
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.words import pieces, span_hashes, windows, word_spans
@@ -31,8 +32,8 @@ MEASURES = {
 GROWTH = 1.02
 #: Values up to this size share the lowest bucket.
 SMALLEST = 1e-3
-#: Groups with fewer texts use the next wider group's sketch.
-ENOUGH = 200
+#: The next wider group's sketch counts as this many texts of a group.
+WIDER_TEXTS = 50
 #: A text is far outside if it lies beyond the upper quartile by this many
 #: times the distance between the quartiles, or SLACK if that is larger.
 FENCE = 3.0
@@ -124,6 +125,20 @@ def bucket_value(bucket: Column) -> Column:
     return F.when(bucket <= 0, 0.0).otherwise(F.lit(SMALLEST) * F.pow(F.lit(GROWTH), bucket))
 
 
+def _weighed(sketch: Column, weight: Column) -> Column:
+    return F.transform(sketch, lambda s: F.struct(s["bucket"].alias("bucket"), (s["n"] * weight).alias("n")))
+
+
+def _quantile(sketch: Column, q: float) -> Column:
+    """The value below which the share ``q`` of a sorted sketch lies, whose counts sum to 1."""
+    start = F.struct(F.lit(0.0).alias("upto"), F.lit(None).cast("int").alias("bucket"))
+    # the sum may miss 1 by rounding
+    found = F.aggregate(sketch, start, lambda a, s: F.struct(
+        (a["upto"] + s["n"]).alias("upto"),
+        F.when(a["upto"] < q - 1e-9, s["bucket"]).otherwise(a["bucket"]).alias("bucket")))
+    return bucket_value(found["bucket"])
+
+
 def thresholds(measured: DataFrame, groups: list[str]) -> DataFrame:
     """The highest allowed value of each measure for every group.
 
@@ -133,30 +148,24 @@ def thresholds(measured: DataFrame, groups: list[str]) -> DataFrame:
     values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), sketch_bucket(F.col(m)).alias("bucket"))
                                  for m in MEASURES])).alias("v")
     sketches = measured.select(*groups, values).groupBy(*groups, "v.measure", "v.bucket").agg(F.count("*").alias("n"))
-    found = None
-    for depth in range(len(groups), -1, -1):
+    wider = None
+    for depth in range(len(groups) + 1):
         by = groups[:depth]
-        part = Window.partitionBy("measure", *by)
-        merged = sketches.groupBy("measure", "bucket", *by).agg(F.sum("n").alias("n"))
-        ranked = (merged.withColumn("upto", F.sum("n").over(part.orderBy("bucket")))
-                  .withColumn("total", F.sum("n").over(part)))
-        quartile = lambda q: bucket_value(F.min(F.when(F.col("upto") >= F.col("total") * q, F.col("bucket"))))
-        slack = F.create_map(*[F.lit(x) for pair in SLACK.items() for x in pair])
-        limits = (ranked.groupBy("measure", *by)
-                  .agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"), F.first("total").alias("total"))
-                  .withColumn("limit", F.col("q3") + F.greatest(FENCE * (F.col("q3") - F.col("q1")), slack[F.col("measure")])))
-        wide = limits.groupBy(*by).agg(F.first("total").alias(f"total_{depth}"), *[
-            F.max(F.when(F.col("measure") == m, F.col("limit"))).alias(f"{m}_{depth}") for m in MEASURES])
-        if found is None:
-            found = wide
-        elif by:
-            found = found.alias("a").join(wide.alias("b"), [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in by])
-            found = found.select("a.*", *[f"b.{c}" for c in wide.columns if c not in by])
-        else:
-            found = found.crossJoin(F.broadcast(wide))  # one row: the sketch of all texts
-    depths = range(len(groups), 0, -1)
-    pick = lambda m: F.coalesce(*[F.when(F.col(f"total_{d}") >= ENOUGH, F.col(f"{m}_{d}")) for d in depths], f"{m}_0")
-    return found.select(*groups, *[pick(m).alias(f"max_{m}") for m in MEASURES])
+        own = (sketches.groupBy("measure", "bucket", *by).agg(F.sum("n").alias("n"))
+               .groupBy("measure", *by).agg(F.sum("n").alias("total"), F.collect_list(F.struct("bucket", "n")).alias("own")))
+        if wider is None:
+            wider = own.select("measure", _weighed(F.col("own"), 1 / F.col("total")).alias("sketch"))
+            continue
+        same = [F.col("a.measure") == F.col("b.measure"), *[F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in by[:-1]]]
+        weight = 1 / (F.col("total") + WIDER_TEXTS)
+        wider = own.alias("a").join(wider.alias("b"), same).select("a.measure", *[f"a.{c}" for c in by], F.concat(
+            _weighed(F.col("own"), weight), _weighed(F.col("sketch"), WIDER_TEXTS * weight)).alias("sketch"))
+    slack = F.create_map(*[F.lit(x) for pair in SLACK.items() for x in pair])
+    limits = (wider.withColumn("sketch", F.sort_array("sketch"))
+              .withColumns({"q1": _quantile(F.col("sketch"), 0.25), "q3": _quantile(F.col("sketch"), 0.75)})
+              .withColumn("limit", F.col("q3") + F.greatest(FENCE * (F.col("q3") - F.col("q1")), slack[F.col("measure")])))
+    return limits.groupBy(*groups).agg(*[
+        F.max(F.when(F.col("measure") == m, F.col("limit"))).alias(f"max_{m}") for m in MEASURES])
 
 
 def judge_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",

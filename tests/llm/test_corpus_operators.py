@@ -108,6 +108,27 @@ def test_surrogates_keep_form_and_identity(spark):
     assert sum(d - 9 if d > 9 else d for d in digits) % 10 == 0
 
 
+def test_surrogates_of_international_forms_and_later_mentions(spark):
+    # Made-up people and numbers.
+    phones = ["+14155552671", "+49 30 1234567", "+44 20 7946 0958", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "0044 20 7946 0958",
+              "01 23 45 67 89", "030/1234567", "4155552671", "612 345 678"]
+    rest = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "GB29NWBK60161331926819",
+            "Mr. John Smith came. Then Smith left, and Mr. Smith wrote to Smithson.", "Dr. Jane Doe", "Frau Prof. Dr. Weber",
+            "on 01.02.2023 10:15"]
+    rows = spark.createDataFrame(list(enumerate(phones + rest)), "doc_id long, text string")
+    out = [r["text"] for r in replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    form = lambda t: re.sub("[A-Z]", "A", re.sub(r"\d", "0", t))
+    for old, new in zip(phones + rest[:4], out):
+        assert form(new) == form(old) and new != old and new[-4:] != old[-4:]
+    assert out[0][:2] == "+1" and out[1][:3] == "+49" and out[2][4:] == out[4][7:] == out[5][5:]
+    accounts = out[len(phones):]
+    assert accounts[0].replace(" ", "") == accounts[1] and accounts[2].replace(" ", "") == accounts[3]
+    surname = re.fullmatch(r"Mr\. \w+ (\w+) came\. Then \1 left, and Mr\. \1 wrote to Smithson\.", accounts[4])
+    assert surname and surname[1] != "Smith"
+    assert re.fullmatch(r"Dr\. \w+ \w+", accounts[5]) and not re.search("Jane|Doe", accounts[5])
+    assert re.fullmatch(r"Frau Prof\. Dr\. \w+", accounts[6]) and "Weber" not in accounts[6] and accounts[7] == rest[7]
+
+
 def test_surrogates_that_meet_are_drawn_again(spark):
     names = spark.range(60_000).select(F.concat(F.lit("Mr Q"), F.lower(F.conv("id", 10, 36))).alias("value"))
     names = names.filter(~F.col("value").rlike("[0-9]"))

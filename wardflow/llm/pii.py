@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same kind and form.
 
 Mail addresses, telephone and card numbers, network addresses, account
-numbers and names after a form of address are found by pattern. Each gets a
+numbers and names after a form of address are found by pattern, and so are
+other mentions of such a name in the same text. Each gets a
 replacement drawn by a keyed hash of its normal form: letters stay letters of
 the same script and case, digits stay digits, punctuation and length stay,
 names keep gender and script, card numbers stay valid or invalid. The same
@@ -23,12 +24,16 @@ TITLES = {
     ("m", "latin"): ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr"],
     ("f", "cyrillic"): ["г-жа", "госпожа"],
     ("m", "cyrillic"): ["г-н", "господин"],
+    ("any", "latin"): ["Dr", "Prof", "Professor", "Professeur", "Profesor", "Profesora", "Doctor", "Doctora", "Doktor", "Docteur", "Mx"],
+    ("any", "cyrillic"): ["д-р", "доктор", "профессор"],
 }
 GIVEN_NAMES = {
     ("f", "latin"): ["Anna", "Clara", "Elena", "Julia", "Laura", "Marie", "Nora", "Sofia"],
     ("m", "latin"): ["Adam", "Daniel", "Felix", "Hugo", "Lukas", "Martin", "Paul", "Victor"],
     ("f", "cyrillic"): ["Анна", "Вера", "Елена", "Мария", "Нина", "Ольга"],
     ("m", "cyrillic"): ["Антон", "Борис", "Иван", "Михаил", "Олег", "Павел"],
+    ("any", "latin"): ["Alex", "Charlie", "Dominique", "Jo", "Kim", "Robin", "Sascha", "Toni"],
+    ("any", "cyrillic"): ["Женя", "Саша", "Валя", "Слава"],
 }
 #: Surnames are strings of these.
 SYLLABLES = {
@@ -43,11 +48,20 @@ ALPHABETS = {"[a-z]": "abcdefghijklmnopqrstuvwxyz", "[A-Z]": "ABCDEFGHIJKLMNOPQR
 _TITLE = {key: "(?:" + "|".join(words) + ")" for key, words in TITLES.items()}
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
+#: Country codes, also with the zero that is dialled only inside the country.
+COUNTRY = (r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})(?:[ .-]?\(0\))?")
+#: In groups of 3, 3 and 4; after a country code; after a trunk zero, unless it is a date; without separators.
+PHONE = (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
+         "|" + COUNTRY + r"(?:[ .()/-]{0,2}\d){6,12}"
+         r"|(?!\d\d[./-]\d\d[./-]\d{4})\(?0[1-9](?:[ .()/-]{0,2}\d){7,9}"
+         r"|[2-9]\d{2}[2-9]\d{6}|[6-9]\d{2} (?:\d{3} \d{3}|\d{2} \d{2} \d{2}))(?!\d)")
 CARD = r"(?<!\d)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])"
-NAME = (r"(?<!\p{L})(?:" + "|".join(_TITLE.values()) + r")\.? \p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++)?")
+#: Whole or in groups of four, the last of which has a digit, as a word that follows has not.
+ACCOUNT = (r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}"
+           r"|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?<= [A-Z0-9]{0,3}\d[A-Z0-9]{0,3}))(?![A-Za-z0-9])")
+ADDRESS = "(?:(?:" + "|".join(_TITLE.values()) + r")\.? )+"
+NAME = r"(?<!\p{L})" + ADDRESS + r"\p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++)?"
 #: Tests of one character that most places fail come first.
 _INITIAL = "(?=[" + "".join(sorted({w[0] for words in TITLES.values() for w in words})) + "])"
 ENTITY = (r"(?<![\p{L}\p{N}+])(?:" + EMAIL + "|(?=[0-9(+])(?:" + "|".join([IP, CARD, PHONE, SOCIAL]) + ")|"
@@ -70,8 +84,14 @@ def kind(value: Column) -> Column:
 
 def normal_form(value: Column, of: Column) -> Column:
     """What all notations of one entity of the kind ``of`` share."""
-    return (F.when(of == "name", F.lower(F.regexp_replace(value, r"^[^ ]+ ", "")))
-            .when(of.isin("card", "phone"), F.regexp_replace(value, "[^0-9]", "")).otherwise(F.lower(value)))
+    return (F.when(of == "name", F.lower(_bare_name(value)))
+            .when(of == "phone", F.regexp_replace(value, r"^00(?=[1-9])|\(0\)|[^0-9]", ""))
+            .when(of == "card", F.regexp_replace(value, "[^0-9]", ""))
+            .when(of == "account", F.lower(F.replace(value, F.lit(" "), F.lit("")))).otherwise(F.lower(value)))
+
+
+def _bare_name(value: Column) -> Column:
+    return F.regexp_replace(value, "^" + ADDRESS, "")
 
 
 def _pick(choices, seed: Column, *at) -> Column:
@@ -89,11 +109,13 @@ def _letter(c: Column, seed: Column, at: Column) -> Column:
 
 def _redraw(value: Column, seed: Column, fixed: int = 0) -> Column:
     """Each letter and digit drawn anew. Digits are drawn by their place among
-    the digits, so all notations of a number agree; the first ``fixed`` stay."""
+    the digits and letters by theirs without spaces, so all notations of a
+    number agree; the first ``fixed`` digits stay."""
     def draw(c: Column, i: Column) -> Column:
         place = F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), "[^0-9]", ""))
         digit = F.pmod(F.xxhash64(seed, place), F.lit(10)).cast("string")
-        return F.when(c.rlike("[0-9]"), F.when(place <= fixed, c).otherwise(digit)).otherwise(_letter(c, seed, i))
+        return F.when(c.rlike("[0-9]"), F.when(place <= fixed, c).otherwise(digit)).otherwise(
+            _letter(c, seed, F.length(F.replace(F.substring(value, F.lit(1), i + 1), F.lit(" "), F.lit(""))) - 1))
     return F.array_join(F.transform(F.split(value, ""), draw), "")
 
 
@@ -113,7 +135,7 @@ def _card(value: Column, seed: Column) -> Column:
 
 
 def _name(value: Column, seed: Column) -> Column:
-    title, words = F.regexp_extract(value, r"^[^ ]+ ", 0), F.split(F.regexp_replace(value, r"^[^ ]+ ", ""), " ")
+    title, words = F.regexp_extract(value, "^" + ADDRESS, 0), F.split(_bare_name(value), " ")
     out = None
     for (gender, script), pattern in _TITLE.items():
         surname = F.initcap(F.concat(*[_pick(SYLLABLES[script], seed, F.lit(i)) for i in range(4)]))
@@ -134,9 +156,8 @@ def surrogate(value: Column, of: Column, seed: Column, secret: str) -> Column:
     host_seed = F.sha2(F.concat_ws(":", F.lit(secret), F.lower(host)), 256)
     email = F.concat(_redraw(F.substring_index(value, "@", 1), seed), F.lit("@"), _redraw(host, host_seed), ending)
     octets = [F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1 for i in range(4)]
-    country = F.length(F.regexp_replace(F.regexp_extract(value, r"^\+\d+", 0), "[^0-9]", ""))
-    phone = F.concat(F.regexp_extract(value, r"^\+\d+", 0),
-                     _redraw(F.substring(value, F.when(country > 0, country + 2).otherwise(1), F.length(value)), seed))
+    country = F.regexp_extract(value, "^" + COUNTRY, 0)
+    phone = F.concat(country, _redraw(F.substring(value, F.length(country) + 1, F.length(value)), seed))
     account = F.concat(F.substring(value, 1, 2), _redraw(F.substring(value, F.lit(3), F.length(value)), seed))
     kinds = {"email": email, "ip": F.concat_ws(".", *octets), "card": _card(value, seed), "account": account,
              "name": _name(value, seed)}
@@ -170,13 +191,29 @@ def redrawn_entities(found: DataFrame, secret: str) -> DataFrame | None:
         attempt += 1
 
 
+def _alias(e: Column, found: Column) -> Column:
+    """The normal form of the first full name in ``found`` that ends with the single name ``e``."""
+    full = F.filter(found, lambda o: (o["kind"] == "name") & o["norm"].endswith(F.concat(F.lit(" "), e["norm"])))
+    return F.when((e["kind"] == "name") & ~e["norm"].contains(" "), F.get(full, F.lit(0))["norm"])
+
+
+def _other_mentions(piece: Column, names: Column) -> Column:
+    """``piece`` with every word of ``names`` (``word``, ``drawn``) replaced."""
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.transform(names, lambda n: n["word"]), "|"),
+                       F.lit(r")(?![\p{L}\p{N}])"))
+    drawn = F.transform(F.regexp_extract_all(piece, pattern, F.lit(0)),
+                        lambda w: F.get(F.filter(names, lambda n: n["word"] == w), F.lit(0))["drawn"])
+    return F.array_join(F.zip_with(F.split(piece, pattern, -1), drawn, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def replace_personal_data(documents: DataFrame, secret: str, id_col: str = "doc_id", text_col: str = "text",
                           count_col: str | None = None) -> DataFrame:
     """``documents`` with every found entity of ``text_col`` replaced.
 
     All other columns, and texts without personal data, stay as they are; null
     texts stay null. ``count_col``, if given, names a new column with the
-    number of entities replaced (0 for a null text). The same ``secret`` gives
+    number of entities replaced (0 for a null text); mentions of a name without
+    a form of address are replaced but not counted. The same ``secret`` gives
     the same surrogates for the same corpus; keep it from readers of the result.
     """
     checkpoint_dir(documents.sparkSession)
@@ -198,10 +235,20 @@ def replace_personal_data(documents: DataFrame, secret: str, id_col: str = "doc_
     # one step at a time, so that no expression is repeated inside the next
     known = F.transform("_found", lambda x: F.struct(x.alias("value"), kind(x).alias("kind")))
     known = F.transform(known, lambda e: F.struct(e["value"], e["kind"], normal_form(e["value"], e["kind"]).alias("norm")))
+    spans = spans.withColumn("_known", known)
+    known = F.transform("_known", lambda e: F.struct(
+        e["value"], e["kind"], F.coalesce(_alias(e, F.col("_known")), e["norm"]).alias("norm")))
     known = F.transform(known, lambda e: F.struct(
         e["value"], e["kind"], entity_seed(e["kind"], e["norm"], secret, attempt(e)).alias("seed")))
-    drawn = F.transform(known, lambda e: surrogate(e["value"], e["kind"], e["seed"], secret))
-    joined = F.array_join(F.zip_with(between, drawn, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    drawn = F.transform(known, lambda e: F.struct(
+        e["value"], e["kind"], surrogate(e["value"], e["kind"], e["seed"], secret).alias("drawn")))
+    spans = spans.withColumn("_drawn", drawn)
+    words = lambda name: F.split(_bare_name(name), " ")
+    names = F.flatten(F.transform(F.filter("_drawn", lambda e: e["kind"] == "name"), lambda e: F.zip_with(
+        words(e["value"]), words(e["drawn"]), lambda w, d: F.struct(w.alias("word"), d.alias("drawn")))))
+    spans = spans.withColumn("_names", F.array_distinct(names))
+    between = F.when(F.size("_names") > 0, F.transform(between, lambda p: _other_mentions(p, F.col("_names")))).otherwise(between)
+    joined = F.array_join(F.zip_with(between, "_drawn", lambda a, e: F.concat(a, F.coalesce(e["drawn"], F.lit("")))), "")
     text = F.when(F.size("_found") > 0, joined).otherwise(F.col(text_col)).alias(text_col)
     extra = [F.size("_found").cast("long").alias(count_col)] if count_col else []
     return spans.select(*[text if c == text_col else F.col(c) for c in documents.columns], *extra)

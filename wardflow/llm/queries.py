@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.archives import read_archives, write_archives
+from wardflow.llm.codes import encode_vectors, fit_codebooks
+from wardflow.llm.contamination import find_contamination
 from wardflow.llm.credentials import BASE, find_credentials
 from wardflow.llm.licenses import find_licenses, notice_templates
 from wardflow.llm.mixing import training_positions, word_count
@@ -108,3 +111,23 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """Two different random segmentations of every document."""
     return sample_segmentations(_table(spark, root, "documents"), vocabulary())
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    found = find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"]).cast("long")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every vector, its error and that of all vectors with its label."""
+    vectors = _table(spark, root, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    codes = encode_vectors(vectors, codebooks, keep=("vec_id", "label")).checkpoint()
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -87,6 +87,19 @@ def pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         first = last
 
 
+def located_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the words of one of the ``pieces``."""
+    if len(offsets) > 2 or len(data) <= PIECE_BYTES:
+        start, end = word_spans(data, offsets[:-1])
+        return start, end, span_hashes(data, start, end)
+    at, found = 0, []
+    for part in _parts(data):
+        start, end = word_spans(part, np.zeros(1, np.int64))
+        found.append((start + at, end + at, span_hashes(part, start, end)))
+        at += len(part)
+    return tuple(np.concatenate(columns) for columns in zip(*found))
+
+
 def word_hashes(column: pa.Array, fold: np.ndarray = SAME) -> Iterator[np.ndarray]:
     """The word hashes of each text, in order."""
     for first, last, data, offsets in pieces(column):

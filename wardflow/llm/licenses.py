@@ -8,8 +8,10 @@ with a chance of (9/11)^64, less than 3 in a million; longer ones still less. A
 retrieved template counts as found if the words around the window contain at
 least four fifths of its pairs.
 
-A signature can agree only in a pair that some template has, so windows without
-one are left out before any signature is computed.
+A signature can agree only in a pair that some template has, and a notice always
+leaves two such pairs in a row. Windows without them are left out before any
+signature is computed, and those whose signature no template shares right after, so
+that only places that look like a notice are stored and shuffled.
 """
 
 from __future__ import annotations
@@ -24,25 +26,42 @@ CONTAINED = 0.8
 #: Distinct word pairs of all templates together, at most.
 MOST_PAIRS = 200_000
 
-#: Short notices by SPDX identifier; texts of whole licences can be given instead.
+#: Notices by SPDX identifier: the usual wordings and headers, and the passage by
+#: which a full text is known. Texts of whole licences can be given as well.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related rights",
-    "proprietary": "All rights reserved",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
+                   "Apache License Version 2.0, January 2004"],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "SPDX-License-Identifier: MIT",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted", "SPDX-License-Identifier: ISC"],
+    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
+                     "SPDX-License-Identifier: BSD-3-Clause"],
+    "GPL-3.0": ["licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3",
+                "GNU General Public License Version 3, 29 June 2007"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2",
+                "GNU General Public License Version 2, June 1991"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0",
+                 "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "SPDX-License-Identifier: MPL-2.0"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights",
+                "SPDX-License-Identifier: CC0-1.0"],
+    "proprietary": ["All rights reserved"],
 }
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(NOTICES.items()), "license string, template string")
+    return spark.createDataFrame([(name, text) for name, texts in NOTICES.items() for text in texts],
+                                 "license string, template string")
 
 
 def _words(text: Column) -> Column:
@@ -70,8 +89,10 @@ def find_licenses(documents: DataFrame, templates: DataFrame, id_col: str = "doc
     notices that share most words, only the best contained are listed.
     """
     checkpoint_dir(documents.sparkSession)
-    templates = (templates.withColumn("words", _words(F.col("template"))).filter(F.size("words") > 1)
-                 .withColumn("all_pairs", F.array_distinct(_pairs(F.col("words")))).select("license", "words", "all_pairs"))
+    templates = (templates.select("license", "template").distinct().withColumn("template_id", F.xxhash64("license", "template"))
+                 .withColumn("words", _words(F.col("template"))).filter(F.size("words") > 1)
+                 .withColumn("all_pairs", F.array_distinct(_pairs(F.col("words"))))
+                 .select("template_id", "license", "words", "all_pairs"))
     known = [r[0] for r in templates.select(F.explode("all_pairs")).distinct().limit(MOST_PAIRS + 1).collect()]
     if len(known) > MOST_PAIRS:
         raise ValueError(f"the templates have more than {MOST_PAIRS} word pairs")
@@ -80,28 +101,35 @@ def find_licenses(documents: DataFrame, templates: DataFrame, id_col: str = "doc
     # a run of 7 words always lies whole in one window of a text
     pieces = (templates.withColumn("at", starts).filter("at = 1 or at < size(words)")
               .withColumn("piece", _pairs(F.slice("words", F.col("at"), STEP + 1))).filter(F.size("piece") > 0)
-              .select("license", F.explode(_signature(F.col("piece"))).alias("key"))
-              .select("license", "key.band", "key.low").distinct())
+              .select("template_id", F.explode(_signature(F.col("piece"))).alias("key"))
+              .select("template_id", "key.band", "key.low").distinct())
+    lows = [r[0] for r in pieces.select("low").distinct().collect()]  # bounded by the number of word pairs
 
-    index = F.filter(F.transform("pairs", lambda p, i: F.when(p.isin(known), F.floor(i / STEP).cast("int"))),
-                     lambda i: i.isNotNull())
+    index = F.filter(F.transform("known", lambda k, i: F.when(
+        k & (F.coalesce(F.get("known", i + 1), F.lit(False)) | (F.size("known") == 1)), F.floor(i / STEP).cast("int"))),
+        lambda i: i.isNotNull())
     windows = F.array_distinct(F.concat("near", F.transform("near", lambda i: F.greatest(i - 1, F.lit(0)))))
     around = lambda i: F.slice(F.col("pairs"), F.greatest(i * STEP + 1 - longest, F.lit(1)), F.lit(WINDOW + 2 * longest))
+    window = lambda i: F.slice("pairs", i * STEP + 1, F.lit(WINDOW - 1))
+    shared = lambda i: F.exists(_signature(window(i)), lambda key: key["low"].isin(lows))
     scanned = (documents.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
                                 _words(F.coalesce(text_col, F.lit(""))).alias("words"))
-               .withColumn("pairs", _pairs(F.col("words"))).withColumn("near", index).withColumn("near", windows)
+               .withColumn("pairs", _pairs(F.col("words")))
+               .withColumn("known", F.transform("pairs", lambda p: p.isin(known)))
+               .withColumn("near", index).withColumn("near", windows)
+               .withColumn("near", F.filter("near", shared))
                .select("_row", "_id", F.transform("near", lambda i: F.struct(
-                   F.slice("pairs", i * STEP + 1, F.lit(WINDOW - 1)).alias("pairs"), around(i).alias("around"))).alias("windows"))
+                   window(i).alias("pairs"), around(i).alias("around"))).alias("windows"))
                .checkpoint())
     keyed = (scanned.select("_row", F.posexplode("windows").alias("window", "w"))
              .withColumn("key", F.explode(_signature(F.col("w.pairs")))))
     # the check of the number of word pairs bounds what is broadcast
     retrieved = (keyed.select("_row", "window", "key.band", "key.low").join(F.broadcast(pieces), ["band", "low"])
-                 .select("_row", "window", "license").distinct())
+                 .select("_row", "window", "template_id").distinct())
     contained = F.size(F.array_intersect("all_pairs", "around")) / F.size("all_pairs")
     checked = (retrieved.join(scanned.select("_row", F.posexplode("windows").alias("window", "w"))
                               .select("_row", "window", "w.around"), ["_row", "window"])
-               .join(templates.drop("words"), "license").withColumn("contained", contained)
+               .join(templates.drop("words"), "template_id").withColumn("contained", contained)
                .filter(F.col("contained") >= CONTAINED))
     best = F.max("contained").over(Window.partitionBy("_row", "window"))
     listed = (checked.withColumn("best", best).filter("contained = best")

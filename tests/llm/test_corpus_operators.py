@@ -139,6 +139,30 @@ def test_surrogates_that_meet_are_drawn_again(spark):
     assert len(set(texts)) == len(texts)
 
 
+def test_surrogates_never_run_out(spark):
+    # Made-up people: more surnames than four syllables give, and more short addresses than letters.
+    number = F.transform(F.split(F.lpad(F.conv(F.col("id").cast("string"), 10, 26), 4, "0"), ""),
+                         lambda d: F.chr((97 + F.conv(d, 36, 10).cast("int")).cast("long")))
+    names = spark.range(100_000).select(F.concat(F.lit("Mr. X"), F.array_join(number, "")).alias("value"))
+    mails = spark.createDataFrame([(c + "@x.org",) for c in "abcdefghijklmnopqrstuvwxyz0"], "value string")
+    redrawn = redrawn_entities(names.unionByName(mails), "key")
+    assert redrawn.agg(F.max("attempt")).first()[0] <= 5
+    texts = [r["text"] for r in replace_personal_data(mails.select(F.hash("value").alias("doc_id"), F.col("value").alias("text")), "key").collect()]
+    assert len(set(texts)) == 27 and not set(texts) & {r[0] for r in mails.collect()}
+
+
+def test_clean_text_keeps_its_words_and_numbers(spark, odd):
+    # Made-up people.
+    texts = ["Mrs. May called. In May 2020 she left.", "Dr. House saw the White House.", "version 10.4.2.1 at 1712345678901", "v10.4.2.1"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r["text"] for r in replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    assert out[0].endswith(" called. In May 2020 she left.") and not out[0].startswith("Mrs. May")
+    assert out[1].endswith(" saw the White House.") and out[2:] == texts[2:]
+    kept = replace_personal_data(odd, "key")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, odd.collect()))
+    assert replace_personal_data(odd.limit(0), "key").count() == 0
+
+
 def test_archives_round_trip(spark):
     long = "é" * 600
     pages = [(1, "http://a", long), (2, "http://b", long), (3, "http://c", "short"), (4, None, "short"), (5, "http://e", None),
@@ -161,6 +185,35 @@ def test_licences_are_found_in_running_text(spark, odd):
     out = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in find_licenses(rows, notice_templates(spark)).collect()}
     assert out == {1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: [], 4: ["proprietary"], 5: []}
     assert find_licenses(odd, notice_templates(spark)).count() == odd.count()
+    assert find_licenses(rows.limit(0), notice_templates(spark)).count() == 0
+
+
+def test_licence_notices_equal_a_plain_search(spark):
+    random.seed(4)
+    read = lambda text: re.findall(r"[^\W_]+", text.lower())
+    pairs = lambda words: {*zip(words, words[1:])}
+    templates = [(r["license"], r["template"]) for r in notice_templates(spark).collect()]
+    texts = ["Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+             "files (the \"Software\"), to deal", "// SPDX-License-Identifier: MIT", "Licensed under the MIT License",
+             "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by\n * the Free "
+             "Software Foundation, either version 3 of the License"]
+    for _, template in templates:
+        for edits in (0, 1, 2):
+            words = template.split()
+            for _ in range(edits):
+                words[random.randrange(len(words))] = "zebra"
+            texts.append(" ".join([*["of the old"] * random.randrange(9), *words, *["in the new"] * random.randrange(9)]))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in find_licenses(rows, notice_templates(spark)).collect():
+        own = pairs(read(texts[r["doc_id"]]))
+        share = {}
+        for name, template in templates:
+            whole = pairs(read(template))
+            share[name] = max(share.get(name, 0), len(whole & own) / len(whole))
+        best = max(share.values())
+        found = {x["license"] for x in r["licenses"]}
+        assert found <= {name for name, s in share.items() if s >= 0.8}
+        assert (best < 0.8 and not found) or {name for name, s in share.items() if s == best} <= found
 
 
 def test_token_counts_equal_the_library(spark, odd, vocabulary):

@@ -40,6 +40,10 @@ SYLLABLES = {
     "latin": ["ba", "den", "fer", "gal", "hol", "kin", "lar", "mon", "ner", "ros", "sten", "ti", "val", "wen", "zel", "mar"],
     "cyrillic": ["ба", "вер", "гор", "дан", "зин", "кал", "лев", "мор", "нов", "пет", "ров", "сим", "тар", "чер", "шан", "яр"],
 }
+#: Surnames that are also common words or parts of other names.
+ORDINARY = ["April", "August", "Bach", "Bell", "Berg", "Bush", "Church", "Day", "Field", "Fox", "Hall", "Hill", "House", "Jung", "Juni",
+            "King", "Klein", "Lake", "Lang", "March", "Mark", "Markt", "May", "Mai", "Park", "Rose", "Stein", "Stone", "Street", "Sommer",
+            "Summer", "Sunday", "Winter", "Wood", "Black", "Brown", "Green", "White", "Young", "Long", "Short", "Price", "Page", "Will"]
 ALPHABETS = {"[a-z]": "abcdefghijklmnopqrstuvwxyz", "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              r"[\p{IsCyrillic}&&\p{Ll}]": "абвгдежзиклмнопрстуфхцчшэюя",
              r"[\p{IsCyrillic}&&\p{Lu}]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
@@ -47,7 +51,8 @@ ALPHABETS = {"[a-z]": "abcdefghijklmnopqrstuvwxyz", "[A-Z]": "ABCDEFGHIJKLMNOPQR
 
 _TITLE = {key: "(?:" + "|".join(words) + ")" for key, words in TITLES.items()}
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-IP = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
+#: Not the number of a version.
+IP = r"(?<![\d.])(?<!\b[Vv]ersion )(?<!\bv)\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 #: Country codes, also with the zero that is dialled only inside the country.
 COUNTRY = (r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})(?:[ .-]?\(0\))?")
 #: In groups of 3, 3 and 4; after a country code; after a trunk zero, unless it is a date; without separators.
@@ -55,7 +60,8 @@ PHONE = (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
          "|" + COUNTRY + r"(?:[ .()/-]{0,2}\d){6,12}"
          r"|(?!\d\d[./-]\d\d[./-]\d{4})\(?0[1-9](?:[ .()/-]{0,2}\d){7,9}"
          r"|[2-9]\d{2}[2-9]\d{6}|[6-9]\d{2} (?:\d{3} \d{3}|\d{2} \d{2} \d{2}))(?!\d)")
-CARD = r"(?<!\d)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\d)"
+#: Without separators only what begins like a card, unlike a time in milliseconds.
+CARD = r"(?<!\d)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|[2-6]\d{12,18})(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 #: Whole or in groups of four, the last of which has a digit, as a word that follows has not.
 ACCOUNT = (r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}"
@@ -134,11 +140,12 @@ def _card(value: Column, seed: Column) -> Column:
     return F.concat(body, F.pmod(wanted - _check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
 
-def _name(value: Column, seed: Column) -> Column:
+def _name(value: Column, seed: Column, attempt: Column) -> Column:
     title, words = F.regexp_extract(value, "^" + ADDRESS, 0), F.split(_bare_name(value), " ")
     out = None
     for (gender, script), pattern in _TITLE.items():
-        surname = F.initcap(F.concat(*[_pick(SYLLABLES[script], seed, F.lit(i)) for i in range(4)]))
+        surname = F.initcap(F.array_join(F.transform(
+            F.sequence(F.lit(0), 3 + attempt), lambda i: _pick(SYLLABLES[script], seed, i)), ""))
         given = _pick(GIVEN_NAMES[gender, script], seed, F.lit("given"))
         name = F.concat(title, F.when(F.size(words) > 1, F.concat(given, F.lit(" "), surname)).otherwise(surname))
         test = value.rlike("^" + pattern + r"\.? ")
@@ -150,17 +157,19 @@ def entity_seed(of: Column, norm: Column, secret: str, attempt: Column) -> Colum
     return F.sha2(F.concat_ws(":", F.lit(secret), of, norm, attempt.cast("string")), 256)
 
 
-def surrogate(value: Column, of: Column, seed: Column, secret: str) -> Column:
-    """The replacement of one found entity of the kind ``of``."""
+def surrogate(value: Column, of: Column, seed: Column, secret: str, attempt: Column) -> Column:
+    """The replacement of one found entity of the kind ``of``. Names and mail
+    addresses grow with each ``attempt``, so that free ones never run out."""
     host, ending = F.regexp_extract(value, r"@(.*)\.", 1), F.regexp_extract(value, r"\.[^.]*$", 0)
     host_seed = F.sha2(F.concat_ws(":", F.lit(secret), F.lower(host)), 256)
-    email = F.concat(_redraw(F.substring_index(value, "@", 1), seed), F.lit("@"), _redraw(host, host_seed), ending)
+    more = F.substring(F.translate(seed, "0123456789", "ghijklmnop"), F.lit(1), attempt)
+    email = F.concat(_redraw(F.substring_index(value, "@", 1), seed), more, F.lit("@"), _redraw(host, host_seed), ending)
     octets = [F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1 for i in range(4)]
     country = F.regexp_extract(value, "^" + COUNTRY, 0)
     phone = F.concat(country, _redraw(F.substring(value, F.length(country) + 1, F.length(value)), seed))
     account = F.concat(F.substring(value, 1, 2), _redraw(F.substring(value, F.lit(3), F.length(value)), seed))
     kinds = {"email": email, "ip": F.concat_ws(".", *octets), "card": _card(value, seed), "account": account,
-             "name": _name(value, seed)}
+             "name": _name(value, seed, attempt)}
     out = phone
     for name, drawn in kinds.items():
         out = F.when(of == name, drawn).otherwise(out)
@@ -176,7 +185,7 @@ def redrawn_entities(found: DataFrame, secret: str) -> DataFrame | None:
     taken, pending, settled, attempt = originals.select("kind", "norm"), originals, None, 0
     while True:
         seeded = pending.withColumn("seed", entity_seed(F.col("kind"), F.col("norm"), secret, F.lit(attempt)))
-        drawn = (seeded.withColumn("drawn", surrogate(F.col("value"), F.col("kind"), F.col("seed"), secret))
+        drawn = (seeded.withColumn("drawn", surrogate(F.col("value"), F.col("kind"), F.col("seed"), secret, F.lit(attempt)))
                  .withColumn("drawn", normal_form(F.col("drawn"), F.col("kind"))))
         first = drawn.groupBy("kind", "drawn").agg(F.min("norm").alias("owner"))
         free = first.join(taken.withColumnRenamed("norm", "drawn"), ["kind", "drawn"], "left_anti")
@@ -238,15 +247,16 @@ def replace_personal_data(documents: DataFrame, secret: str, id_col: str = "doc_
     spans = spans.withColumn("_known", known)
     known = F.transform("_known", lambda e: F.struct(
         e["value"], e["kind"], F.coalesce(_alias(e, F.col("_known")), e["norm"]).alias("norm")))
+    known = F.transform(known, lambda e: F.struct(e["value"], e["kind"], e["norm"], attempt(e).alias("attempt")))
     known = F.transform(known, lambda e: F.struct(
-        e["value"], e["kind"], entity_seed(e["kind"], e["norm"], secret, attempt(e)).alias("seed")))
+        e["value"], e["kind"], entity_seed(e["kind"], e["norm"], secret, e["attempt"]).alias("seed"), e["attempt"]))
     drawn = F.transform(known, lambda e: F.struct(
-        e["value"], e["kind"], surrogate(e["value"], e["kind"], e["seed"], secret).alias("drawn")))
+        e["value"], e["kind"], surrogate(e["value"], e["kind"], e["seed"], secret, e["attempt"]).alias("drawn")))
     spans = spans.withColumn("_drawn", drawn)
     words = lambda name: F.split(_bare_name(name), " ")
     names = F.flatten(F.transform(F.filter("_drawn", lambda e: e["kind"] == "name"), lambda e: F.zip_with(
         words(e["value"]), words(e["drawn"]), lambda w, d: F.struct(w.alias("word"), d.alias("drawn")))))
-    spans = spans.withColumn("_names", F.array_distinct(names))
+    spans = spans.withColumn("_names", F.filter(F.array_distinct(names), lambda n: ~n["word"].isin(ORDINARY)))
     between = F.when(F.size("_names") > 0, F.transform(between, lambda p: _other_mentions(p, F.col("_names")))).otherwise(between)
     joined = F.array_join(F.zip_with(between, "_drawn", lambda a, e: F.concat(a, F.coalesce(e["drawn"], F.lit("")))), "")
     text = F.when(F.size("_found") > 0, joined).otherwise(F.col(text_col)).alias(text_col)

@@ -18,19 +18,19 @@ from __future__ import annotations
 import heapq
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.tokens import SPACE, uncrossed
 from wardflow.llm.words import mix
 
 #: Characters whose lattices are built together.
-BATCH_CHARS = 8 << 20
+BATCH_CHARS = 1 << 20
 #: Minus the log of a probability that rounding hides.
 NEGLIGIBLE = 50.0
 _BASE = 0x9E3779B97F4A7C15
@@ -144,9 +144,10 @@ class Lattices:
             sizes = np.diff(np.append(begin, len(value)))
             total[nodes[begin]] = high + np.log(np.add.reduceat(np.exp(value - np.repeat(high, sizes)), begin))
         self.log_p = np.minimum(score + total[self.to] - total[source], 0.0)
-        sums = np.cumsum(np.exp(self.log_p))
-        within = sums - np.append(0.0, sums)[self.first[source]]
-        self.upto = np.minimum(within * 2.0 ** 32, 2.0 ** 32 - 1).astype(np.uint32)
+        # whole numbers add up alike wherever a node stands in the batch
+        sums = np.cumsum((np.exp(self.log_p) * 2.0 ** 40).astype(np.int64))
+        within = sums - np.append(0, sums)[self.first[source]]
+        self.upto = np.minimum(within >> 8, 2 ** 32 - 1).astype(np.uint32)
         self.upto[self.first[1:] - 1] = 2 ** 32 - 1
         self.halvings = int(np.diff(self.first).max(initial=1) - 1).bit_length()
 
@@ -244,8 +245,8 @@ def sample_cuts(lattices: Lattices, free: list[tuple[np.ndarray, np.ndarray]], k
     return [(a, p, float(c)) for (a, p, _), c in zip(taken, chances)]
 
 
-def _segment(vocabulary: Vocabulary, keys: np.ndarray, texts: list[str], k: int) -> Iterator[tuple]:
-    """``(row, sample, ids, log probability, log inclusion probability)``."""
+def _segment(vocabulary: Vocabulary, keys: np.ndarray, texts: list[str], k: np.ndarray) -> Iterator[tuple]:
+    """Up to ``k[row]`` cuts of each text: ``(row, sample, ids, log probability, log inclusion probability)``."""
     known: defaultdict[str, int] = defaultdict()
     known.default_factory = known.__len__  # a new piece gets the next number
     pieces = [list(map(known.__getitem__, vocabulary.cut.findall(
@@ -260,15 +261,17 @@ def _segment(vocabulary: Vocabulary, keys: np.ndarray, texts: list[str], k: int)
     place = np.arange(len(nodes)) - np.repeat(bounds[:-1], sizes)
     own_key = mix(np.repeat(keys, sizes) ^ mix(place.astype(np.uint64)))
     drawn = []
-    for i in range(k):
-        arcs, count = lattices.draw(nodes, mix(own_key + np.uint64(i)))
+    for i in range(k.max(initial=0)):
+        own = np.flatnonzero(np.repeat(k > i, sizes))
+        count = np.zeros(len(nodes), np.int64)
+        arcs, count[own] = lattices.draw(nodes[own], mix(own_key[own] + np.uint64(i)))
         drawn.append((arcs, np.repeat(place, count), np.append(0, np.cumsum(count))[bounds]))
     for row in range(len(texts)):
         if not sizes[row]:
             yield row, 0, np.zeros(0, np.int32), 0.0, 0.0
             continue
-        free = [(arcs[at[row]:at[row + 1]], piece[at[row]:at[row + 1]]) for arcs, piece, at in drawn]
-        for i, (arcs, log_p, chance) in enumerate(sample_cuts(lattices, free, keys[row], k)):
+        free = [(arcs[at[row]:at[row + 1]], piece[at[row]:at[row + 1]]) for arcs, piece, at in drawn[:k[row]]]
+        for i, (arcs, log_p, chance) in enumerate(sample_cuts(lattices, free, keys[row], int(k[row]))):
             yield row, i, _spell(vocabulary, lattices.entry[arcs]), log_p, chance
 
 
@@ -291,7 +294,7 @@ def _vocabulary(model_name: str) -> Vocabulary:
     return _vocabularies[model_name]
 
 
-def _samples(model_name: str, k: int):
+def _samples(model_name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model_name)
         for batch in batches:
@@ -303,22 +306,26 @@ def _samples(model_name: str, k: int):
                 part = batch.slice(first, last - first)
                 keys = part.column(3).to_numpy(zero_copy_only=False).view(np.uint64)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                rows = list(_segment(vocabulary, keys, texts, k))
+                rows = list(_segment(vocabulary, keys, texts, part.column(4).to_numpy()))
                 row, sample, ids, log_p, chance = zip(*rows)
                 offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
+                n_samples = np.bincount(row)[list(row)]
+                row = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), pa.array(sample, pa.int32()),
+                    [part.column(0).take(row), *[c.take(row) for c in part.columns[5:]], pa.array(sample, pa.int32()),
+                     pa.array(n_samples, pa.int32()),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32))),
-                     pa.array(log_p), pa.array(chance)], ["id", "sample", "ids", "log_p", "log_inclusion"])
+                     pa.array(log_p), pa.array(chance)], ["id", *part.schema.names[5:], "sample", "n_samples", "ids", "log_p", "log_inclusion"])
                 first = last
     return run
 
 
-def sample_segmentations(documents: DataFrame, model_path: str, k: int = 2, id_col: str = "doc_id",
-                         text_col: str = "text", seed: int = 11) -> DataFrame:
-    """``k`` different random segmentations of every text.
+def sample_segmentations(documents: DataFrame, model_path: str, k: int | Column = 2, id_col: str = "doc_id",
+                         text_col: str = "text", seed: int = 11, keep: Sequence[str] = ()) -> DataFrame:
+    """``k`` different random segmentations of every text; a column gives each row
+    its own number, 1 at least.
 
-    Returns ``id_col``, ``sample`` (from 0, highest perturbed value first), the
+    Returns ``id_col``, the columns ``keep``, ``sample`` (from 0, highest perturbed value first), ``n_samples`` (how many the row has), the
     vocabulary ``ids``, their log probability ``log_p`` and ``log_inclusion``, the
     log of the chance to be among the ``k``, by which a result is weighted down.
     A text with fewer segmentations gives fewer rows; a null or empty one gives
@@ -327,10 +334,12 @@ def sample_segmentations(documents: DataFrame, model_path: str, k: int = 2, id_c
     documents.sparkSession.sparkContext.addFile(model_path)
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                             F.coalesce(F.length(text_col), F.lit(0)).cast("long").alias("size"),
-                            F.xxhash64(F.lit(seed), F.col(id_col).cast("string")).alias("key"))
+                            F.xxhash64(F.lit(seed), F.col(id_col).cast("string")).alias("key"),
+                            (k if isinstance(k, Column) else F.lit(k)).cast("int").alias("k"), *keep)
+    kept = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in keep)
     id_type = documents.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(_samples(model_path.rsplit("/", 1)[-1], k), (
-        f"id {id_type}, sample int, ids array<int>, log_p double, log_inclusion double")).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(_samples(model_path.rsplit("/", 1)[-1]), (
+        f"id {id_type}, {kept}sample int, n_samples int, ids array<int>, log_p double, log_inclusion double")).withColumnRenamed("id", id_col)
 
 
 def decode_segmentations(segmented: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:

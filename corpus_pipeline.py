@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.mixing import training_positions, word_count
@@ -42,13 +42,28 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document as often as the mix reads it, in training order."""
-    mixed = training_positions(docs, curriculum(docs), word_count(F.col("text")))
+    mixed = training_positions(docs, curriculum(docs), word_count(F.col("text")), ordered=False)
     return (mixed.select("document", F.explode("positions").alias("position"))
             .repartitionByRange("position").sortWithinPartitions("position").select("document.*"))
 
 
 def segment(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return sample_segmentations(docs, vocabulary(), k=1)
+    """Every document cut into vocabulary pieces, each copy in its own way.
+
+    ``docs`` is read from Parquet files in training order; ``position`` numbers its
+    rows in that order, from 0.
+    """
+    docs = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    # one row per file
+    before = F.sum("n").over(Window.orderBy("file")) - F.col("n")
+    files = docs.groupBy("file").agg(F.count("*").alias("n")).select("file", before.alias("before"))
+    copies = Window.partitionBy("doc_id", F.xxhash64("text"))
+    docs = (docs.join(files, "file").withColumn("position", F.col("before") + F.col("row"))
+            .withColumn("copy", F.row_number().over(copies.orderBy("position")) - 1)
+            .withColumn("k", F.count("*").over(copies)))
+    # a text with fewer ways to be cut than copies repeats them
+    cuts = sample_segmentations(docs, vocabulary(), F.col("k"), keep=("position", "copy"))
+    return cuts.filter("sample = copy % n_samples").drop("copy", "sample", "n_samples")
 
 
 STAGES = [

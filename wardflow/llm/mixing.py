@@ -67,8 +67,8 @@ def _moment(demand: Column, schedule: Column) -> Column:
 
 def training_positions(documents: DataFrame, schedules: DataFrame, size: Column, id_col: str = "doc_id",
                        source_col: str = "source", share: float = 1.5, max_repeats: float = 2.0,
-                       seed: int = 17) -> DataFrame:
-    """One row per document, in the order of its first position: ``document``
+                       seed: int = 17, ordered: bool = True) -> DataFrame:
+    """One row per document, if ``ordered`` by its first position: ``document``
     (the whole row), ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
 
     ``schedules`` has one row per source with ``source`` (null for documents
@@ -109,6 +109,8 @@ def training_positions(documents: DataFrame, schedules: DataFrame, size: Column,
     times = F.greatest(F.least(times, F.lit(int(max_repeats))), F.lit(0)).cast("int")
     rounds = F.when(times > 0, F.sequence(F.lit(0), times - 1)).otherwise(F.array().cast("array<int>"))
     moment = lambda r: _moment((r * F.col("source_size") + F.col("_middle")) / F.col("target"), F.col("schedule"))
-    return (placed.withColumn("positions", F.transform(rounds, moment)).withColumn("taken", times * F.col("size"))
-            .select("document", "_id", "size", "source_size", "target", "taken", "positions")
-            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "_id").drop("_id"))
+    placed = (placed.withColumn("positions", F.transform(rounds, moment)).withColumn("taken", times * F.col("size"))
+              .select("document", "_id", "size", "source_size", "target", "taken", "positions"))
+    if ordered:
+        placed = placed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "_id")
+    return placed.drop("_id")

@@ -7,11 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import HIGH_RISK_PREFIXES
+from ..operators import evaluate as evl
 from ..operators import retrieval as rt
 from ..operators.audit import fingerprint
 from ..operators.serving import first_arrivals
+from ..session import work_dir
+from ..sources import sinks, store
 from ..sources.tables import read_table
 from .context import reliable
+from .ingest import published_canonical
 
 
 def _docs(spark, root):
@@ -29,24 +34,25 @@ def tokenize_chunks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_tables(spark: SparkSession, root: str):
-    """Chunks, tokens, vocabulary and postings, each checkpointed once so the
-    many branches of a retrieval plan read them instead of re-deriving them
-    from the documents."""
-    chunks = reliable(rt.chunk_documents(_docs(spark, root)))
-    tokens = reliable(rt.tokenize(chunks))
-    vocab = reliable(rt.build_vocabulary(tokens, n_chunks=chunks.count()))
-    postings = reliable(rt.tfidf_postings(tokens, vocab))
-    return chunks, tokens, vocab, postings
+    """Chunks, vocabulary and postings of the published index. It is built first
+    if the documents have changed since, else none of them is read."""
+    folder = _index_folder(spark, root)
+    return tuple(spark.read.parquet(f"{folder}/{t}") for t in ("chunks", "vocabulary", "postings"))
+
+
+def _index_folder(spark: SparkSession, root: str) -> str:
+    key = store.input_key(spark, root, "guideline_docs")
+    return store.snapshot(spark, "guideline_index", key, lambda: publish_index(spark, root))
 
 
 def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Terms occurring at least twice, with document frequency and IDF."""
-    return index_tables(spark, root)[2]
+    return index_tables(spark, root)[1]
 
 
 def tfidf_postings(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF weight per chunk and term, with chunk norms."""
-    return index_tables(spark, root)[3]
+    return index_tables(spark, root)[2]
 
 
 def summary_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +76,7 @@ def _profiles(spark, root):
 def query_vectors(spark: SparkSession, root: str, feature_names=()) -> DataFrame:
     """TF-IDF query vector of every summary request."""
     prof, req_map = _profiles(spark, root)
-    vocab = index_tables(spark, root)[2]
+    vocab = index_tables(spark, root)[1]
     qv = rt.query_vectors(spark, prof, vocab, feature_names)
     return req_map.join(qv, on="profile", how="inner").select("request_id", "term", "weight")
 
@@ -86,7 +92,7 @@ def keyword_scores(spark: SparkSession, root: str, feature_names=()) -> DataFram
 def tag_scores(spark: SparkSession, root: str) -> DataFrame:
     """Tag match score per request and chunk (positive only)."""
     prof, req_map = _profiles(spark, root)
-    chunks = reliable(rt.chunk_documents(_docs(spark, root)))
+    chunks = index_tables(spark, root)[0]
     matched = rt.tag_scores(prof, chunks).select("profile", "chunk_id", "icd_score")
     general = (rt.chunk_tags(chunks).filter(F.col("is_general")).select("chunk_id")
                .withColumn("icd_score", F.lit(0.5)))
@@ -99,7 +105,7 @@ def tag_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def retrieve_for_requests(spark: SparkSession, root: str, k: int = 3, feature_names=()):
     prof, req_map = _profiles(spark, root)
-    chunks, tokens, vocab, postings = index_tables(spark, root)
+    chunks, vocab, postings = index_tables(spark, root)
     hits = rt.hybrid_retrieve(spark, prof, chunks, vocab, postings, k, feature_names)
     return req_map.join(hits, on="profile", how="inner").drop("profile")
 
@@ -144,7 +150,7 @@ def resolve_responses(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     reqs = summary_requests(spark, root)
     responses = read_table(spark, root, "llm_responses")
     prof, req_map = _profiles(spark, root)
-    chunks, tokens, vocab, postings = index_tables(spark, root)
+    chunks, vocab, postings = index_tables(spark, root)
     all_cited = (responses.groupBy("request_id")
                  .agg(F.bool_and(F.coalesce(F.col("response_text").contains("CITATIONS:"), F.lit(False))).alias("c"))
                  .filter(F.col("c")).select("request_id"))
@@ -159,30 +165,64 @@ def index_version(source_hash: str) -> str:
     return source_hash[:12]
 
 
-def build_guideline_index(spark: SparkSession, root: str, out_dir: str | None = None,
-                          created_by: str = "wardflow") -> DataFrame:
-    """Build and publish the index tables (chunks, vocabulary with IDF,
-    postings with norms) and append one index manifest row with the corpus
-    content hash."""
-    from ..sources import sinks
-    from ..session import work_dir
-    out = out_dir or work_dir(spark, "index")
+def publish_index(spark: SparkSession, root: str, created_by: str = "wardflow") -> str:
+    """Build the index tables (chunks, vocabulary with IDF, postings with norms) as
+    the current snapshot of these documents, and append its manifest row with the
+    corpus content hash to the log of indexes. Returns the snapshot's folder."""
+    out = store.new_snapshot(spark, "guideline_index", store.input_key(spark, root, "guideline_docs"))
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
     docs = _docs(spark, root)
-    chunks, tokens, vocab, postings = index_tables(spark, root)
-    for name, df in (("chunks", chunks), ("vocabulary", vocab), ("postings", postings)):
-        sinks.publish_table(df, f"{out}/{name}")
-    c = spark.read.parquet(f"{out}/chunks")
-    v = spark.read.parquet(f"{out}/vocabulary")
-    p = spark.read.parquet(f"{out}/postings")
-    row = (docs.count(), c.count(), v.count(), p.count(), fingerprint(docs).collect()[0]["content_hash"],
+    chunks = publish("chunks", rt.chunk_documents(docs))
+    n_chunks, tokens = chunks.count(), reliable(rt.tokenize(chunks))
+    vocab = publish("vocabulary", rt.build_vocabulary(tokens, n_chunks=n_chunks))
+    postings = publish("postings", rt.tfidf_postings(tokens, vocab))
+    row = (docs.count(), n_chunks, vocab.count(), postings.count(), fingerprint(docs).first()["content_hash"],
            rt.CHUNKING_STRATEGY, rt.RETRIEVAL_STRATEGY)
-    manifest = spark.createDataFrame([row], "n_documents long, n_chunks long, n_terms long, n_postings long, "
-                                            "source_hash string, chunking_strategy string, retrieval_strategy string")
+    manifest = publish("manifest", spark.createDataFrame(
+        [row], "n_documents long, n_chunks long, n_terms long, n_postings long, source_hash string, "
+               "chunking_strategy string, retrieval_strategy string"))
     log = manifest.select(F.lit(index_version(row[4])).alias("index_version"), "source_hash",
                           "n_documents", "n_chunks", "chunking_strategy", "retrieval_strategy")
     sinks.append_log(sinks.with_audit_columns(log, created_by), work_dir(spark, "governance", "rag_index_metadata"))
-    return manifest.select("n_documents", "n_chunks", "n_terms", "n_postings", "chunking_strategy",
-                           "retrieval_strategy")
+    store.commit_snapshot(spark, out)
+    return out
+
+
+def build_guideline_index(spark: SparkSession, root: str, created_by: str = "wardflow") -> DataFrame:
+    """Build and publish the index anew; returns its manifest."""
+    return spark.read.parquet(f"{publish_index(spark, root, created_by)}/manifest").drop("source_hash")
+
+
+def plan_discharge_guidance(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` guideline passages that fit the diagnoses of each visit that the
+    served model flags.
+
+    Visits and diagnoses come from the published canonical tables and passages from
+    the published index; either is rebuilt only after its input has changed. Visits
+    with the same high-risk families share one search.
+    """
+    from .scoring import SERVED_MODEL
+    tables = published_canonical(spark, root)
+    # a stored score also counts for a visit that was set aside
+    visits = tables["visit"].unionByName(tables["rejected/visit"].drop("reject_reason"))
+    scores = read_table(spark, root, "risk_scores")
+    flagged = reliable(evl.assign_risk_tier(evl.scored_set(scores, visits, SERVED_MODEL)).filter("flagged"))
+    prefixes = F.array(*[F.lit(p) for p in sorted(HIGH_RISK_PREFIXES)])
+    families = (tables["condition"].join(flagged.select("hadm_id").distinct(), "hadm_id", "left_semi")
+                .select("hadm_id", F.explode(F.filter(prefixes, lambda p: F.col("icd_code").startswith(p))).alias("family"))
+                .groupBy("hadm_id").agg(F.sort_array(F.collect_set("family")).alias("families")))
+    asked = rt.expand_code_families(flagged.join(families, "hadm_id", "left").select(
+        F.col("hadm_id").alias("request_id"), F.array_join("families", ",").alias("icd_families")))
+    prof, visit_map = rt.profiles(reliable(asked))
+    prof = reliable(prof)
+    hits = rt.hybrid_retrieve(spark, prof, *index_tables(spark, root), k)
+    found = hits.join(prof.select("profile", F.col("icd_families").alias("families")), "profile")
+    return (flagged.join(visit_map.withColumnRenamed("request_id", "hadm_id"), "hadm_id").join(found, "profile")
+            .select("hadm_id", "subject_id", "predicted_risk", "families", "rank", "chunk_id", "doc_name", "combined"))
 
 
 def _request_context(spark: SparkSession, root: str, model_version: str = "gbt_v4") -> DataFrame:
@@ -207,7 +247,7 @@ def assemble_prompts(spark: SparkSession, root: str, k: int = 3, feature_names=(
     ``hits`` are the retrieved chunks when the caller already has them."""
     ctx = _request_context(spark, root)
     hits = hits if hits is not None else retrieve_for_requests(spark, root, k, feature_names)
-    chunks = rt.chunk_documents(_docs(spark, root)).select("chunk_id", "chunk_text")
+    chunks = index_tables(spark, root)[0].select("chunk_id", "chunk_text")
     passages = (hits.join(chunks, on="chunk_id", how="inner")
                 .groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("rank", "doc_name", "chunk_text"))).alias("p")))
     numbered = F.array_join(F.transform("p", lambda x: F.format_string("[%d] (%s) %s", x["rank"], x["doc_name"],
@@ -243,7 +283,7 @@ def cited_summaries(spark: SparkSession, root: str, k: int = 3, hits: DataFrame
         F.lit(". Conditions: "), F.array_join("condition_terms", ", "),
         F.lit(". Relevant guidance: "), F.coalesce(F.array_join(top2, ", "), F.lit("none retrieved")),
         F.lit(". Review medications, arrange follow-up, educate on warning signs and confirm the care plan."))
-    version = F.lit(index_version(fingerprint(_docs(spark, root)).first()["content_hash"]))
+    version = F.lit(index_version(spark.read.parquet(f"{_index_folder(spark, root)}/manifest").first()["source_hash"]))
     return ctx.join(per, on="request_id", how="left").select(
         "request_id", "hadm_id", text.alias("summary_text"),
         F.coalesce(cites, F.array().cast("array<string>")).alias("citations"), F.col("h").alias("retrieval_debug"),
@@ -251,12 +291,14 @@ def cited_summaries(spark: SparkSession, root: str, k: int = 3, hits: DataFrame
         F.lit("gbt_v4").alias("model_version"), version.alias("index_version"))
 
 
-def serve_summary_requests(spark: SparkSession, root: str, k: int = 3, created_by: str = "wardflow") -> DataFrame:
+def serve_summary_requests(spark: SparkSession, root: str, k: int = 3, created_by: str = "wardflow",
+                           run_id: str | None = None) -> DataFrame:
     """Answer every summary request: retrieved passages, supplied response or
-    template fallback, citations, and one call-log row per request (appended
-    to the call log)."""
-    from ..sources import sinks
-    from ..session import work_dir
+    template fallback, citations, and one call-log row per request.
+
+    The log keeps the rows of each ``run_id`` once: repeating a run replaces its
+    own. By default the run is named for the state of its requests."""
+    run_id = run_id or store.input_key(spark, root, "prediction_requests")
     # Retrieval runs once; summaries and citations both read its checkpoint.
     hits = reliable(retrieve_for_requests(spark, root, k))
     summ = cited_summaries(spark, root, k, hits=hits)
@@ -277,5 +319,5 @@ def serve_summary_requests(spark: SparkSession, root: str, k: int = 3, created_b
                    "model_version", "index_version")
     log = out.select("trace_id", "model_version", "index_version", "llm_model", "request_hash", "response_hash",
                      "n_chunks_retrieved", "fallback_used")
-    sinks.append_log(sinks.with_audit_columns(log, created_by), work_dir(spark, "governance", "llm_call_log"))
+    sinks.log_run(sinks.with_audit_columns(log, created_by), work_dir(spark, "governance", "llm_call_log"), run_id)
     return out

@@ -25,7 +25,7 @@ from ..operators import monitor as mon
 from ..operators import preprocess as pp
 from ..operators.audit import fingerprint
 from ..operators.serving import first_arrivals
-from ..sources import sinks
+from ..sources import sinks, store
 from ..sources.tables import read_table
 from ..session import run_dir, work_dir
 from .context import Cohort
@@ -61,8 +61,8 @@ def build_feature_table(spark: SparkSession, root: str, version: str = "v1", cre
     """Build, publish and register the per-visit feature table.
 
     The table is written (overwriting) and read back, which also cuts the
-    lineage for later jobs; each feature column is upserted into the
-    feature registry snapshot with its version and leakage note.
+    lineage for later jobs; each feature column is upserted with its version and
+    leakage note into the feature registry that all runs share.
     """
     out = out_dir or run_dir(spark, "features")
     table = feature_table(spark, root)
@@ -73,13 +73,9 @@ def build_feature_table(spark: SparkSession, root: str, version: str = "v1", cre
     updates = sinks.with_audit_columns(
         spark.createDataFrame(regs, "feature_name string, version string, window string, computation_source string, "
                                     "leakage_note string"), created_by)
-    reg_path = f"{out}/feature_registry"
-    current = sinks.read_log(spark, reg_path, FEATURE_REGISTRY_SCHEMA)
-    merged = au.upsert_registry(current, updates).persist()
-    merged.count()
-    sinks.publish_table(merged, reg_path + "_next")
-    sinks.publish_table(spark.read.parquet(reg_path + "_next"), reg_path)
-    merged.unpersist()
+    earlier = store.find_snapshot(spark, "feature_registry", "current")
+    current = spark.read.parquet(f"{earlier}/features") if earlier else spark.createDataFrame([], FEATURE_REGISTRY_SCHEMA)
+    store.publish_snapshot(spark, "feature_registry", "current", {"features": au.upsert_registry(current, updates)})
     return published
 
 

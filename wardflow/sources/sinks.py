@@ -24,6 +24,12 @@ def append_log(df: DataFrame, path: str, partition_by=None) -> str:
     return path
 
 
+def log_run(df: DataFrame, path: str, run_id: str) -> str:
+    """Append the rows of one run to a log; repeating the run replaces its own."""
+    df.write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
+    return path
+
+
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an append-only log, or an empty frame with its schema if absent."""
     try:

@@ -99,3 +99,23 @@ def expand_counts(df: DataFrame, count_col, out: str, key: str, block_rows: int
     lo = F.col("_blk") * F.lit(block_rows) + F.lit(1)
     hi = F.least(F.col("_n"), (F.col("_blk") + F.lit(1)) * F.lit(block_rows))
     return blocks.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_n", "_blk")
+
+
+def nearest_value(df: DataFrame, key: str, time_col: str, tie_cols: list, value: Column, out: str, later: bool = True,
+                  width_days: int = DEFAULT_WIDTH_DAYS) -> DataFrame:
+    """Add ``out``: ``value`` of the nearest later (else earlier) row of the key that
+    has one, in the order of ``time_col`` and ``tie_cols``. Times are never null."""
+    b = df.withColumn("_v", value).withColumn(BUCKET, time_bucket(time_col, width_days))
+    order = F.struct(time_col, *tie_cols)
+    edge = (F.min_by if later else F.max_by)("_v", F.when(F.col("_v").isNotNull(), order))
+    per_bucket = b.groupBy(key, BUCKET).agg(edge.alias("_edge"))
+    nearest = F.first if later else F.last
+
+    def beyond(window):
+        return window.rowsBetween(1, Window.unboundedFollowing) if later else window.rowsBetween(Window.unboundedPreceding, -1)
+
+    outside = per_bucket.select(key, BUCKET, nearest("_edge", ignorenulls=True).over(
+        beyond(Window.partitionBy(key).orderBy(BUCKET))).alias("_outside"))
+    inside = nearest("_v", ignorenulls=True).over(beyond(Window.partitionBy(key, BUCKET).orderBy(time_col, *tie_cols)))
+    return (b.withColumn("_inside", inside).join(outside, on=[key, BUCKET], how="inner")
+            .withColumn(out, F.coalesce("_inside", "_outside")).drop(BUCKET, "_v", "_inside", "_outside"))

@@ -53,6 +53,11 @@ def spine_events(events: DataFrame) -> DataFrame:
         "subject_id", "time", "code", "hadm_id", *VISIT_ATTRIBUTES)
 
 
+def admission_order():
+    """What decides between several admission events of one visit; the smallest counts."""
+    return F.struct(F.col("time").isNull().alias("undated"), "time", "code", *VISIT_ATTRIBUTES, "subject_id")
+
+
 def extract_admissions(events: DataFrame) -> DataFrame:
     """One admission per visit: the earliest admission event of the visit.
 
@@ -61,9 +66,7 @@ def extract_admissions(events: DataFrame) -> DataFrame:
     file order even when one visit id carries two patients.
     """
     adm = of_kind(events, "HOSPITAL_ADMISSION").filter(F.col("hadm_id").isNotNull())
-    order = F.struct(F.col("time").isNull(), "time", "code", *VISIT_ATTRIBUTES, "subject_id")
-    payload = F.struct("subject_id", "time", "code", *VISIT_ATTRIBUTES)
-    first = adm.groupBy("hadm_id").agg(F.min_by(payload, order).alias("a"))
+    first = adm.groupBy("hadm_id").agg(F.min(admission_order()).alias("a"))
     return first.select(
         "hadm_id",
         F.col("a.subject_id").alias("subject_id"),

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ..operators import events as ev
 from ..operators import features as ft
-from ..sources.tables import read_table
+from ..operators import outcomes as oc
+from ..operators.pseudonyms import deidentify_events
+from ..sources.tables import SCHEMAS, read_table, table_path
 from .context import Cohort, reliable
 
 
@@ -157,3 +159,21 @@ def approx_patients_per_code(spark: SparkSession, root: str, rsd: float = 0.01)
     (HyperLogLog++ sketch, relative standard deviation ``rsd``)."""
     return (_events(spark, root).groupBy("code")
             .agg(F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("subject_id", rsd).alias("n_subjects_approx")))
+
+
+def time_to_readmission(spark: SparkSession, root: str) -> DataFrame:
+    """Share of visits not yet followed by a readmission, per day since discharge, for
+    severe, other and all visits. Deaths and the end of the log end the observation."""
+    c = Cohort(spark, root)
+    followed = oc.follow_up(c.visits, ev.extract_admissions(c.spine), ev.earliest_deaths(c.spine))
+    severe = ft.diagnosis_features(c.visits, c.conditions).select("hadm_id", "high_risk_dx_flag")
+    own = F.when(F.col("high_risk_dx_flag") == 1, "severe").otherwise("not_severe")
+    grouped = followed.join(severe, "hadm_id").withColumn("group", F.explode(F.array(own, F.lit("all"))))
+    return oc.share_free(grouped)
+
+
+def deidentify_event_log(spark: SparkSession, root: str, secret: str = "wardflow") -> DataFrame:
+    """A copy of the event log without real ids, dates or free text. A deployment
+    passes a ``secret`` of its own and keeps it."""
+    raw = spark.read.schema(SCHEMAS["event_log"]).parquet(table_path(root, "event_log"))  # readings as they are
+    return deidentify_events(raw, secret)

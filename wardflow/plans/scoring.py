@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import round_half_up
+from ..functions.isotonic import monotone_means
 from ..operators import evaluate as evl
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -182,3 +183,15 @@ def fairness_audit(spark: SparkSession, root: str, min_n: int = 30, gap: float =
     sinks.append_log(sinks.with_audit_columns(rows, created_by),
                      (out_dir or work_dir(spark, "governance")) + "/fairness_reports")
     return table
+
+
+def calibrate_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The readmission probability that each score of each model stands for.
+
+    Models learn from balanced classes, so their scores are too high. The calibrated
+    risk follows the observed outcomes and never falls as the score rises.
+    """
+    _, _, scored = _scored(spark, root, None)
+    counts = scored.groupBy("model_version", "predicted_risk").agg(
+        F.count("*").alias("n_visits"), F.sum("readmit_30d").cast("long").alias("n_readmitted"))
+    return monotone_means(counts, "model_version", "predicted_risk", "n_visits", "n_readmitted", "calibrated_risk")

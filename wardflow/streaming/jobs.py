@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import event_kind
+from ..operators.events import admission_order
+from ..operators.outcomes import early_returns
 from .incremental import read_partials, run_incremental, stream_locations, stream_table
 
 REQUEST_PAYLOAD = ["hadm_id", "endpoint", "icd_families", "requested_by", "requested_at"]
@@ -28,7 +31,7 @@ def dedupe_request_stream(spark: SparkSession, root: str) -> DataFrame:
     are merged, so retries arriving in later batches, however late, are
     counted and never duplicate a request.
     """
-    ckpt, sink = stream_locations(spark, "dedupe_request_stream", root)
+    ckpt, sink = stream_locations(spark, "dedupe_request_stream", root, "prediction_requests")
     run_incremental(stream_table(spark, root, "prediction_requests"), _request_partial, ckpt, sink)
     schema = ("request_id long, first struct<hadm_id:long,endpoint:string,icd_families:string,requested_by:string,"
               "requested_at:timestamp_ntz>, first_received_at timestamp_ntz, last_received_at timestamp_ntz, "
@@ -59,7 +62,7 @@ def hourly_tier_counts(spark: SparkSession, root: str) -> DataFrame:
     same way on read. So a copy counts once and a late row is counted, however
     far apart they arrive.
     """
-    ckpt, sink = stream_locations(spark, "hourly_tier_counts", root)
+    ckpt, sink = stream_locations(spark, "hourly_tier_counts", root, "predictions_audit")
     run_incremental(stream_table(spark, root, "predictions_audit"), _trace_partial, ckpt, sink)
     parts = read_partials(spark, sink, "trace_id string, row struct<created_at:timestamp_ntz,model_version:string,"
                                        "risk_tier:string,risk_score:double>")
@@ -78,9 +81,31 @@ def _daily_partial(batch: DataFrame) -> DataFrame:
 def daily_fallback_stream(spark: SparkSession, root: str) -> DataFrame:
     """Daily summary calls, fallbacks and fallback share, from the call log
     read as a stream."""
-    ckpt, sink = stream_locations(spark, "daily_fallback_stream", root)
+    ckpt, sink = stream_locations(spark, "daily_fallback_stream", root, "llm_call_log")
     run_incremental(stream_table(spark, root, "llm_call_log"), _daily_partial, ckpt, sink)
     parts = read_partials(spark, sink, "day date, n long, f long")
     merged = parts.groupBy("day").agg(F.sum("n").cast("long").alias("n_calls"),
                                       F.sum("f").cast("long").alias("n_fallbacks"))
     return merged.select("day", "n_calls", "n_fallbacks", (F.col("n_fallbacks") / F.col("n_calls")).alias("fallback_share"))
+
+
+def _visit_partial(batch: DataFrame) -> DataFrame:
+    linked = batch.filter(F.col("hadm_id").isNotNull()).withColumn("kind", event_kind("code"))
+    of = lambda kind, value: F.min(F.when(F.col("kind") == kind, value))
+    return linked.filter(F.col("kind").isin("HOSPITAL_ADMISSION", "HOSPITAL_DISCHARGE")).groupBy("hadm_id").agg(
+        of("HOSPITAL_ADMISSION", admission_order()).alias("admission"), of("HOSPITAL_DISCHARGE", F.col("time")).alias("discharge_time"))
+
+
+def stream_readmission_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """An alert for every admission within 30 days of the patient's last discharge,
+    from the event log read as a stream.
+
+    Each micro-batch keeps its first admission and discharge event per visit. The
+    alerts come from the first over all batches, so an event that arrives late
+    corrects, adds or withdraws the alerts that it touches.
+    """
+    ckpt, sink = stream_locations(spark, "stream_readmission_alerts", root, "event_log")
+    run_incremental(stream_table(spark, root, "event_log"), _visit_partial, ckpt, sink)
+    parts = spark.read.parquet(sink)
+    visits = parts.groupBy("hadm_id").agg(F.min("admission").alias("a"), F.min("discharge_time").alias("discharge_time"))
+    return early_returns(visits.select("hadm_id", "a.subject_id", F.col("a.time").alias("admit_time"), "discharge_time"))

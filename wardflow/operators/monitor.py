@@ -54,6 +54,27 @@ def score_drift(audit: DataFrame, baseline=None, min_n: int = 30) -> DataFrame:
                       F.when(ok, F.col("psi")).alias("psi"), status.alias("status"))
 
 
+def monthly_performance(scored: DataFrame, thresholds: DataFrame, min_n: int = 30, min_recall: float = 0.85,
+                        max_psi: float = 0.25) -> DataFrame:
+    """Recall and score drift per model and month of discharge, and whether either
+    calls for new training.
+
+    ``scored`` has ``model_version, predicted_risk, readmit_30d, discharge_time``;
+    models without a threshold are left out. Months with fewer than ``min_n`` visits
+    call for nothing.
+    """
+    keys = ["model_version", "month"]
+    rows = scored.join(thresholds, "model_version").withColumn("month", F.trunc("discharge_time", "month"))
+    returned = F.col("readmit_30d") == 1
+    found = F.count_if(returned & (F.col("predicted_risk") >= F.col("threshold"))) / F.nullif(F.count_if(returned), F.lit(0))
+    recall = rows.groupBy(*keys).agg(F.count("*").alias("n_scored"), found.alias("recall"))
+    drift = score_drift(rows.select(F.struct(*keys).alias("model_version"), F.col("predicted_risk").alias("risk_score")), min_n=min_n)
+    due = (F.col("n_scored") >= min_n) & (F.coalesce(F.col("recall") < min_recall, F.lit(False))
+                                         | F.coalesce(F.col("psi") >= max_psi, F.lit(False)))
+    return (recall.join(drift.select("model_version.*", "psi"), keys)
+            .select(*keys, "n_scored", "recall", "psi", due.alias("retrain_due")))
+
+
 def feature_drift(reference: DataFrame, current: DataFrame, n_bins: int = 10, min_n: int = 30,
                   accuracy: int = 10000) -> DataFrame:
     """Population stability index per predictor of ``current`` values
@@ -174,13 +195,18 @@ def monitor_health(registry: DataFrame, completeness: DataFrame, min_recall: flo
         "has_approved boolean, recall_ok boolean, tables_ok boolean, status string")
 
 
+def latest_registrations(registry: DataFrame) -> DataFrame:
+    """The latest registry row of each model."""
+    cols = registry.columns
+    return (registry.groupBy("model_version")
+            .agg(F.max_by(F.struct(*cols), F.struct("created_at", "training_hash")).alias("r"))
+            .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
+
+
 def model_comparison(registry: DataFrame) -> DataFrame:
     """Latest registry row per model, metrics rounded to 3 places, best ROC AUC first."""
     from pyspark.sql import Window
-    cols = registry.columns
-    latest = (registry.groupBy("model_version")
-              .agg(F.max_by(F.struct(*cols), F.struct("created_at", "training_hash")).alias("r"))
-              .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
+    latest = latest_registrations(registry)
     metrics = ["chosen_threshold", "recall", "precision", "f1", "auc_roc", "pr_auc"]
     # One row per registered model version: a small listing, ranked in one window.
     w = Window.orderBy(F.col("auc_roc").desc_nulls_last(), F.col("model_version").asc())

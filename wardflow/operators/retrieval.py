@@ -403,3 +403,26 @@ def resolve_responses(requests: DataFrame, responses: DataFrame, hits: DataFrame
     after = F.regexp_extract("response_text", r"(?s)CITATIONS:\s*(.*)", 1)
     return j.select("request_id", (~has_text).alias("fallback_used"),
                     F.when(has_cit, after).otherwise(doc_text).alias("citations"))
+
+
+def check_citations(responses: DataFrame, documents: DataFrame, hits: DataFrame) -> DataFrame:
+    """How many documents each response cites, how many of them don't exist and how
+    many exist but weren't retrieved for its request.
+
+    Cited names stand after the first 'CITATIONS:', separated by commas; names
+    compare exactly and count once. Responses without text are left out.
+    """
+    listed = F.regexp_extract("response_text", r"(?s)CITATIONS:(.*)", 1)
+    names = F.array_distinct(F.filter(F.transform(F.split(listed, ","), _strip), lambda n: n != ""))
+    cited = responses.filter("response_text is not null").select("request_id", names.alias("names"))
+    each = (cited.select("request_id", F.explode("names").alias("doc_name"))
+            .join(documents.select("doc_name").distinct().withColumn("exists", F.lit(True)), "doc_name", "left")
+            .join(hits.select("request_id", "doc_name").distinct().withColumn("retrieved", F.lit(True)), ["request_id", "doc_name"], "left"))
+    faults = each.groupBy("request_id").agg(F.count_if(F.col("exists").isNull()).alias("n_unknown"),
+                                            F.count_if(F.col("exists") & F.col("retrieved").isNull()).alias("n_not_retrieved"))
+    n = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    status = (F.when(F.size("names") == 0, "uncited").when(n("n_unknown") + n("n_not_retrieved") > 0, "unsupported")
+              .otherwise("supported"))
+    return cited.join(faults, "request_id", "left").select(
+        "request_id", F.size("names").cast("long").alias("n_cited"), n("n_unknown").alias("n_unknown"),
+        n("n_not_retrieved").alias("n_not_retrieved"), status.alias("status"))

@@ -4,12 +4,14 @@ upserts."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audit as au
 from ..operators import monitor as mo
-from ..sources import sinks
+from ..sources import sinks, store
 from ..sources.tables import read_table, try_read_table
 from ..session import run_dir
 
@@ -114,3 +116,26 @@ def validate_model_metadata_json(spark: SparkSession, root: str, path: str | Non
         docs = registry_metadata_documents(read_table(spark, root, "model_registry")).select(
             F.concat_ws("@", "model_version", F.col("created_at").cast("string")).alias("source"), "json")
     return mo.validate_json_records(docs, METADATA_KEYS)
+
+
+def publish_dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the five listings of the governance dashboard as one snapshot, so that
+    readers never mix two runs, and report rows and newest source row of each."""
+    read = lambda name: read_table(spark, root, name)
+    reports = read("fairness_reports").filter(
+        F.when(F.col("dimension") == "race", F.col("n") >= 30).otherwise(F.col("recall").isNotNull()))
+    registry, features, calls, audit = read("model_registry"), read("feature_registry"), read("llm_call_log"), _audit(spark, root)
+    listings = {
+        "models": (mo.model_comparison(registry), registry),
+        "subgroups": (reports.select("model_version", "dimension", "subgroup_value", "n", "recall", "flagged_concern")
+                      .orderBy("model_version", "dimension", F.col("recall").asc_nulls_last()), reports),
+        "audit": (audit.select("trace_id", "model_version", "risk_score", "risk_tier", "created_at"), audit),
+        "calls": (calls.select("trace_id", "llm_model", "n_chunks_retrieved", "fallback_used", "created_at"), calls),
+        "features": (au.upsert_registry(features.limit(0), features).select("feature_name", "version", "leakage_note"), features)}
+    tables = ["model_registry", "fairness_reports", "predictions_audit", "llm_call_log", "feature_registry"]
+    folder = store.publish_snapshot(spark, "dashboard", store.input_key(spark, root, *tables),
+                                    {name: rows for name, (rows, _) in listings.items()})
+    sizes = [spark.read.parquet(f"{folder}/{name}").agg(F.count("*").alias("n_rows"))
+             .crossJoin(source.agg(F.max("created_at").alias("latest_created_at")))  # one row each
+             .select(F.lit(name).alias("listing"), "n_rows", "latest_created_at") for name, (_, source) in listings.items()]
+    return reduce(DataFrame.unionByName, sizes)

@@ -321,3 +321,10 @@ def serve_summary_requests(spark: SparkSession, root: str, k: int = 3, created_b
                      "n_chunks_retrieved", "fallback_used")
     sinks.log_run(sinks.with_audit_columns(log, created_by), work_dir(spark, "governance", "llm_call_log"), run_id)
     return out
+
+
+def audit_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each generated summary cites a source, and only documents that were
+    retrieved for it."""
+    responses = read_table(spark, root, "llm_responses").join(summary_requests(spark, root).select("request_id"), "request_id", "left_semi")
+    return rt.check_citations(responses, _docs(spark, root), retrieve_for_requests(spark, root))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import round_half_up
 from ..functions.isotonic import monotone_means
 from ..operators import evaluate as evl
+from ..operators import monitor as mo
 from ..sources import sinks
 from ..sources.tables import read_table
 from ..session import work_dir
@@ -195,3 +196,14 @@ def calibrate_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     counts = scored.groupBy("model_version", "predicted_risk").agg(
         F.count("*").alias("n_visits"), F.sum("readmit_30d").cast("long").alias("n_readmitted"))
     return monotone_means(counts, "model_version", "predicted_risk", "n_visits", "n_readmitted", "calibrated_risk")
+
+
+def watch_for_retraining(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's recall and score drift per month of discharge, and whether new
+    training is due. Visits of the last 30 days are left out: their outcome is open."""
+    _, visits, scored = _scored(spark, root, None)
+    last = visits.agg((F.max("admit_time") - F.expr("interval 30 days")).alias("last"))  # one row
+    known = visits.crossJoin(F.broadcast(last)).filter("discharge_time <= last").select("hadm_id", "discharge_time")
+    thresholds = (mo.latest_registrations(read_table(spark, root, "model_registry")).filter("chosen_threshold is not null")
+                  .select("model_version", F.col("chosen_threshold").alias("threshold")))
+    return mo.monthly_performance(scored.join(known, "hadm_id"), thresholds)

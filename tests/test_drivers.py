@@ -75,8 +75,8 @@ def test_explanations_and_driver_counts_on_small_rows(spark):
         2: [(1, "a", 0.5, 1.0, -0.5, "below_median"), (2, "b", -1.25, 0.0, -1.25, "below_median")],
         3: [(1, "a", 1.0, 1.0, 0.0, "below_median"), (2, "b", 3.14159, 0.0, 3.142, "above_median")],
     }
-    assert rows[2]["top_drivers"] == "a (+0.50); b (+1.25)"
-    assert rows[3]["top_drivers"] == "a (+0.00); b (+3.14)"
+    assert rows[2]["top_drivers"] == "a (0.50 below median); b (1.25 below median)"
+    assert rows[3]["top_drivers"] == "a (0.00 below median); b (3.14 above median)"
 
     freq = {(r["feature"], r["direction"]): (r["rank"], r["n_requests"], r["n_flagged"], r["request_share"])
             for r in md.driver_frequency(ex, "n_req", "flagged").collect()}

@@ -139,7 +139,7 @@ def test_deidentified_log_keeps_all_but_ids_dates_and_texts(spark, data_dir, fol
     root = os.path.join(data_dir, folder)
     raw = spark.read.parquet(f"{root}/event_log.parquet")
     copy = cohort.deidentify_event_log(spark, root, "a")
-    assert copy.columns == raw.columns and copy.filter("text_value is not null").isEmpty()
+    assert sorted(copy.columns) == sorted(raw.columns) and copy.filter("text_value is not null").isEmpty()
     same = ["code", "numeric_value", "insurance", "language", "marital_status", "race"]
     count = lambda df: collections.Counter(str(tuple(r)) for r in df.select(same).collect())
     assert count(copy) == count(raw)

@@ -25,6 +25,18 @@ def test_draws_stay_in_stratum_and_fall_back_for_small_strata(spark):
     assert sorted(map(tuple, out)) == sorted(map(tuple, again))
 
 
+def test_draws_from_a_pool_of_mostly_equal_rows(spark):
+    from wardflow.operators.sampling import _numbered
+    pool = spark.createDataFrame([("a", 1.0)] * 9000 + [("b", float(i)) for i in range(1000)], "g string, v double")
+    counted = pool.groupBy("g", "v").agg(F.count("*").alias("_copies")).withColumn("_h", F.xxhash64("g", "v"))
+    numbered = _numbered(counted, [])
+    assert sorted(r["row_id"] for r in numbered.collect()) == list(range(10_000))
+    spans = numbered.filter("g = 'a'").agg(F.min("row_id"), F.max("row_id")).first()
+    assert spans[1] - spans[0] == 8999
+    out = SM.bootstrap_draw(spark.range(5000), "id", pool, seed=2, purpose="t")
+    assert out.count() == 5000 and 0.88 < out.filter("g = 'a'").count() / 5000 < 0.92
+
+
 def test_synthesized_rows_reuse_real_combinations(spark):
     real = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), ("b", "y"), ("b", "y")] * 10,
                                  "c1 string, c2 string")

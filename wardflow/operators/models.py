@@ -65,8 +65,8 @@ def explain_against_median(encoded: DataFrame, medians: dict, top_features: list
     """Per row and top feature: standardised value, training median, signed
     delta (3 places), direction and rank, plus the driver text.
 
-    The text lists ``feature (+|delta|)`` in rank order; a tie or a missing
-    value reads as below the median.
+    The text lists each feature in rank order with its distance from the median
+    and the direction; a tie or a missing value counts as below.
     """
     items = []
     for rank, f in enumerate(top_features, start=1):
@@ -77,8 +77,9 @@ def explain_against_median(encoded: DataFrame, medians: dict, top_features: list
         items.append(F.struct(F.lit(f).alias("feature"), value.alias("value"), med.alias("median"),
                               delta.alias("delta"), direction.alias("direction"), F.lit(rank).alias("rank")))
     arr = F.array(*items)
-    text = F.array_join(F.transform(arr, lambda x: F.format_string("%s (+%.2f)", x["feature"],
-                                                                   F.abs(round_half_up(x["delta"], 2)))), "; ")
+    text = F.array_join(F.transform(arr, lambda x: F.format_string(
+        "%s (%.2f %s median)", x["feature"], F.abs(round_half_up(x["delta"], 2)),
+        F.when(x["direction"] == "above_median", "above").otherwise("below"))), "; ")
     return encoded.select(*keep, arr.alias("explanation"), text.alias("top_drivers"))
 
 

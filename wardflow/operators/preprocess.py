@@ -211,19 +211,26 @@ def fit_preprocessor(train: DataFrame, numeric, categorical, rare: float = 0.01)
     return fp
 
 
-def assign_row_ids(df: DataFrame, group_cols, order_col: str, n_buckets: int = 64) -> DataFrame:
+#: Rows that one task numbers, about.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def assign_row_ids(df: DataFrame, group_cols, order_col: str, n_buckets: int | None = None, weight: str | None = None) -> DataFrame:
     """Consecutive ids 0..n-1 per group without one global window: rows are
-    hashed into buckets, bucket sizes give offsets (a bounded table) and a
-    row number within each bucket completes the id."""
+    hashed into buckets, bucket sizes give offsets (a bounded table) and the
+    place within each bucket completes the id. The number of buckets grows with
+    the table. With ``weight``, a row takes as many ids as it says, from ``row_id`` on."""
     group_cols = list(group_cols)
+    n_buckets = n_buckets or max(64, -(-df.count() // ROWS_PER_BUCKET))
+    n = F.col(weight) if weight else F.lit(1)
     b = df.withColumn("_b", F.pmod(F.xxhash64(F.col(order_col)), F.lit(n_buckets)))
-    sizes = b.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = b.groupBy(*group_cols, "_b").agg(F.sum(n).alias("_n"))
     wo = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offs = sizes.select(*group_cols, "_b", F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off"))
-    wi = Window.partitionBy(*group_cols, "_b").orderBy(order_col)
+    wi = Window.partitionBy(*group_cols, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     side = F.broadcast(offs) if not group_cols else offs  # n_buckets rows per group
     return (b.join(side, on=[*group_cols, "_b"])
-            .withColumn("row_id", (F.col("_off") + F.row_number().over(wi) - 1).cast("long"))
+            .withColumn("row_id", (F.col("_off") + F.sum(n).over(wi) - n).cast("long"))
             .drop("_b", "_off"))
 
 

@@ -176,4 +176,4 @@ def deidentify_event_log(spark: SparkSession, root: str, secret: str = "wardflow
     """A copy of the event log without real ids, dates or free text. A deployment
     passes a ``secret`` of its own and keeps it."""
     raw = spark.read.schema(SCHEMAS["event_log"]).parquet(table_path(root, "event_log"))  # readings as they are
-    return deidentify_events(raw, secret)
+    return deidentify_events(raw, secret).select("subject_id", "hadm_id", *[c for c in raw.columns if c not in ("subject_id", "hadm_id")])

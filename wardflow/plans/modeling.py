@@ -357,19 +357,28 @@ def served_visits(spark: SparkSession, root: str, requests: DataFrame):
                                      ["hadm_id", "subject_id", "input_hash", "predicted_risk"]), info
 
 
+def _served_threshold(info: dict) -> float:
+    return float(info["chosen_threshold"] if info["chosen_threshold"] is not None else 0.58)
+
+
+def _served_tier(threshold: float):
+    """Tier of a served score: high exactly for the visits that the model flags."""
+    return risk_tier("predicted_risk", threshold, min(0.30, threshold))
+
+
 def predict_requests(spark: SparkSession, root: str, requests: DataFrame, run_id: str = "batch",
                      salt: str = "wardflow") -> DataFrame:
     """Answer predict requests: score, tier, threshold, flag, drivers, model
     version, trace id and disclaimer. A request for a visit without a feature
     row is answered too, with the status ``unknown_visit`` and no score."""
     served, info = served_visits(spark, root, requests)
-    thr = float(info["chosen_threshold"] if info["chosen_threshold"] is not None else 0.58)
+    thr = _served_threshold(info)
     found = requests.join(served, on="hadm_id", how="left")
     known = F.col("predicted_risk").isNotNull()
     return found.select(
         sha256_text(F.lit(run_id), "request_id").alias("trace_id"), F.lit(info["model_version"]).alias("model_version"),
         "request_id", "hadm_id", "subject_id", "predicted_risk",
-        F.when(known, risk_tier("predicted_risk", 0.58, 0.30)).alias("risk_tier"), F.lit(thr).alias("threshold"),
+        F.when(known, _served_tier(thr)).alias("risk_tier"), F.lit(thr).alias("threshold"),
         (F.col("predicted_risk") >= F.lit(thr)).alias("flagged"), "top_drivers",
         F.lit(md.DISCLAIMER).alias("disclaimer"), "input_hash",
         F.when(known, "ok").otherwise("unknown_visit").alias("status"))
@@ -389,7 +398,7 @@ def serve_explain_requests(spark: SparkSession, root: str, run_id: str = "explai
         "request_id", "hadm_id", "subject_id", F.when(known, "ok").otherwise("unknown_visit").alias("status"),
         sha256_text(F.lit(run_id), "request_id").alias("trace_id"), F.lit(info["model_version"]).alias("model_version"),
         F.round("predicted_risk", 4).alias("predicted_risk"),
-        F.when(known, risk_tier("predicted_risk", 0.58, 0.30)).alias("risk_tier"),
+        F.when(known, _served_tier(_served_threshold(info))).alias("risk_tier"),
         F.when(known, listed).alias("explanation"))
 
 

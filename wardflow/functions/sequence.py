@@ -119,3 +119,16 @@ def nearest_value(df: DataFrame, key: str, time_col: str, tie_cols: list, value:
     inside = nearest("_v", ignorenulls=True).over(beyond(Window.partitionBy(key, BUCKET).orderBy(time_col, *tie_cols)))
     return (b.withColumn("_inside", inside).join(outside, on=[key, BUCKET], how="inner")
             .withColumn(out, F.coalesce("_inside", "_outside")).drop(BUCKET, "_v", "_inside", "_outside"))
+
+
+def earlier_maximum(df: DataFrame, key: str, time_col: str, tie_cols: list, value: str, out: str,
+                    width_days: int = DEFAULT_WIDTH_DAYS) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the key's rows before this one, in the
+    order of ``time_col`` and ``tie_cols``; null for the first. Times are never null."""
+    b = df.withColumn(BUCKET, time_bucket(time_col, width_days))
+    before = lambda window: F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    outside = b.groupBy(key, BUCKET).agg(F.max(value).alias(value)).select(
+        key, BUCKET, before(Window.partitionBy(key).orderBy(BUCKET)).alias("_outside"))
+    inside = before(Window.partitionBy(key, BUCKET).orderBy(time_col, *tie_cols))
+    return (b.withColumn("_inside", inside).join(outside, on=[key, BUCKET], how="inner")
+            .withColumn(out, F.greatest("_inside", "_outside")).drop(BUCKET, "_inside", "_outside"))

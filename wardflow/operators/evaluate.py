@@ -196,3 +196,41 @@ def flag_disparity(metrics: DataFrame, min_n: int = 30, gap: float = 0.15, group
     return metrics.select(*metrics.columns,
                           (F.col("n") < F.lit(min_n)).alias("small"),
                           F.coalesce(eligible & dim_flag, F.lit(False)).alias("flagged_concern"))
+
+
+def compare_rankings(scored: DataFrame, served: str) -> DataFrame:
+    """Difference in ROC area between each model and the ``served`` one over the visits
+    that both scored, with its standard error.
+
+    ``scored`` has ``model_version, hadm_id, subject_id, predicted_risk, readmit_30d``.
+    A visit's placement is the share of visits with the other outcome that a model ranks
+    on the right side of it. The error follows from how placements differ between the
+    models (DeLong), summed per patient, since a patient's visits are alike. It comes
+    from counts per distinct score, never from pairs of visits.
+    """
+    own = scored.filter(F.col("model_version") == served).select("hadm_id", F.col("predicted_risk").alias("served_risk"))
+    both = scored.filter(F.col("model_version") != served).join(own, "hadm_id")
+    sides = F.explode(F.array(F.struct(F.lit(1).alias("side"), "predicted_risk"),
+                              F.struct(F.lit(-1).alias("side"), F.col("served_risk").alias("predicted_risk"))))
+    long = both.select(F.col("model_version").alias("challenger"), "subject_id", "readmit_30d", sides.alias("s"))
+    model, score = ["challenger", "side"], ["challenger", "side", "predicted_risk"]
+    tallies = score_counts(long.select("challenger", "subject_id", "readmit_30d", "s.*"), ["challenger", "side", "subject_id"])
+    cum = running_totals(tallies.groupBy(*score).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")),
+                         model, "predicted_risk", ["pos", "neg"])
+    lower, higher = F.col("cum_neg") - F.col("neg") / 2, F.col("n_pos") - F.col("cum_pos") + F.col("pos") / 2
+    n_pos, n_neg = F.nullif(F.sum("pos"), F.lit(0)), F.nullif(F.sum("neg"), F.lit(0))
+    # one row per challenger and side
+    areas = cum.groupBy(*model).agg(n_pos.alias("n_pos"), n_neg.alias("n_neg"), F.sum(F.col("pos") + F.col("neg")).alias("n_visits"),
+                                    (F.sum(F.col("pos") * lower) / n_pos / n_neg).alias("auc"))
+    weights = cum.join(areas, model).select(
+        *score, ((lower / F.col("n_neg") - F.col("auc")) / F.col("n_pos")).alias("w_pos"),
+        ((higher / F.col("n_pos") - F.col("auc")) / F.col("n_neg")).alias("w_neg"))
+    per_patient = tallies.join(weights, score).groupBy("challenger", "subject_id").agg(
+        F.sum(F.col("side") * (F.col("pos") * F.col("w_pos") + F.col("neg") * F.col("w_neg"))).alias("w"))
+    errors = per_patient.groupBy("challenger").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("standard_error"))
+    area = lambda side: F.max(F.when(F.col("side") == side, F.col("auc")))
+    difference, error = F.col("auc_difference"), F.col("standard_error")
+    return (areas.groupBy("challenger").agg(F.max("n_visits").alias("n_visits"), area(-1).alias("auc_served"), area(1).alias("auc_challenger"))
+            .withColumn("auc_difference", F.col("auc_challenger") - F.col("auc_served")).join(errors, "challenger")
+            .withColumn("verdict", F.when(difference.isNull(), "undecided").when(difference > 1.96 * error, "better")
+                        .when(difference < -1.96 * error, "worse").otherwise("no_difference")))

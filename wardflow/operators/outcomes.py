@@ -1,4 +1,5 @@
-"""Outcomes after discharge: time to readmission and admissions soon after one."""
+"""Outcomes after discharge: time to readmission, admissions soon after one, and
+episodes of care made of overlapping stays."""
 
 from __future__ import annotations
 
@@ -6,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import days_between
-from ..functions.sequence import nearest_value
+from ..functions.sequence import earlier_maximum, nearest_value, next_value
 
 
 def follow_up(visits: DataFrame, admissions: DataFrame, deaths: DataFrame) -> DataFrame:
@@ -56,3 +57,24 @@ def early_returns(visits: DataFrame, days: float = 30.0) -> DataFrame:
     return (found.select("hadm_id", "subject_id", "admit_time", F.col("index.hadm_id").alias("index_hadm_id"),
                          F.col("index.discharge_time").alias("index_discharge_time"), gap.alias("days_since_discharge"))
             .filter((F.col("days_since_discharge") >= 0) & (F.col("days_since_discharge") <= days)))
+
+
+def care_episodes(stays: DataFrame, deaths: DataFrame, days: float = 30.0) -> DataFrame:
+    """Stays of a patient that overlap, directly or through others, as one episode each,
+    with ``readmit_30d`` = 1 if the next episode starts within ``days`` days of its end.
+
+    Episodes during which the patient died are removed after labelling. Stays that lack
+    a time or end before they start are left out.
+    """
+    order = ["subject_id", "admit_time", ["hadm_id"]]
+    stays = stays.filter("discharge_time >= admit_time").select("subject_id", "hadm_id", "admit_time", "discharge_time")
+    seen = earlier_maximum(stays, *order, "discharge_time", "left_by")
+    opens = F.when(F.col("left_by").isNull() | (F.col("admit_time") > F.col("left_by")), F.col("admit_time"))
+    placed = nearest_value(seen, *order, opens, "opened", later=False).withColumn("start_time", F.coalesce(opens, "opened"))
+    visits = F.sort_array(F.collect_list(F.struct("admit_time", "hadm_id")))
+    episodes = placed.groupBy("subject_id", "start_time").agg(
+        F.max("discharge_time").alias("end_time"), visits["hadm_id"].alias("hadm_ids"), F.count("*").alias("n_visits"))
+    soon = F.coalesce(days_between("end_time", "next_start") <= days, F.lit(False))
+    return (next_value(episodes, "subject_id", "start_time", "end_time", "next_start").join(deaths, "subject_id", "left")
+            .filter(~F.coalesce(F.col("death_time").between(F.col("start_time"), F.col("end_time")), F.lit(False)))
+            .select("subject_id", "start_time", "end_time", "hadm_ids", "n_visits", soon.cast("int").alias("readmit_30d")))

@@ -7,9 +7,13 @@ returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import associations
 from ..operators import events as ev
 from ..operators import features as ft
 from ..operators import outcomes as oc
@@ -177,3 +181,31 @@ def deidentify_event_log(spark: SparkSession, root: str, secret: str = "wardflow
     passes a ``secret`` of its own and keeps it."""
     raw = spark.read.schema(SCHEMAS["event_log"]).parquet(table_path(root, "event_log"))  # readings as they are
     return deidentify_events(raw, secret).select("subject_id", "hadm_id", *[c for c in raw.columns if c not in ("subject_id", "hadm_id")])
+
+
+def build_care_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Overlapping stays of a patient joined into episodes, labelled for readmission.
+
+    The label per visit looks only at the next admission, which misses readmissions
+    after stays that overlap."""
+    spine = Cohort(spark, root).spine
+    return oc.care_episodes(ev.admitted_stays(spine), ev.earliest_deaths(spine))
+
+
+def mine_comorbidities(spark: SparkSession, root: str, min_share: float = 0.01, min_visits: int = 30) -> DataFrame:
+    """Sets of diagnosis categories that at least ``min_share`` of all visits, and
+    ``min_visits`` visits, have together, and how much more often their patients return.
+
+    A category is the first three characters of the code."""
+    c = Cohort(spark, root)
+    total = c.visits.agg(F.count("*").alias("n"), F.coalesce(F.sum("readmit_30d"), F.lit(0)).alias("returned")).first()
+    category = F.substring("icd_code", 1, 3)
+    baskets = reliable(c.conditions.filter("icd_code <> ''").join(c.visits.select("hadm_id", "readmit_30d"), "hadm_id")
+                       .groupBy("hadm_id", "readmit_30d").agg(F.collect_set(category).alias("items")))
+    fewest = max(min_visits, math.ceil(Decimal(str(min_share)) * total["n"]))
+    sets = reliable(associations.frequent_sets(baskets, fewest))
+    returned = associations.count_baskets(sets, baskets.filter("readmit_30d = 1")).withColumnRenamed("n", "n_readmitted")
+    usual = F.lit(total["returned"] / max(total["n"], 1))
+    return sets.join(returned, "items").select(
+        F.col("items").alias("categories"), F.col("freq").alias("n_visits"), "n_readmitted",
+        F.try_divide(F.col("n_readmitted") / F.col("freq"), usual).alias("lift"))

@@ -26,11 +26,13 @@ def reliable(df: DataFrame) -> DataFrame:
 
 
 class Cohort:
-    """Lazily built, checkpointed cohort tables of one input root."""
+    """Lazily built, checkpointed cohort tables of one input root, or of the given
+    ``events`` instead of its whole event log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, events: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self._events = events
         self._memo: dict = {}
 
     def _get(self, name, build):
@@ -43,7 +45,7 @@ class Cohort:
 
     @property
     def events(self) -> DataFrame:
-        return self.table("event_log")
+        return self.table("event_log") if self._events is None else self._events
 
     @property
     def spine(self) -> DataFrame:

@@ -207,3 +207,10 @@ def watch_for_retraining(spark: SparkSession, root: str) -> DataFrame:
     thresholds = (mo.latest_registrations(read_table(spark, root, "model_registry")).filter("chosen_threshold is not null")
                   .select("model_version", F.col("chosen_threshold").alias("threshold")))
     return mo.monthly_performance(scored.join(known, "hadm_id"), thresholds)
+
+
+def compare_challenger_models(spark: SparkSession, root: str, served: str = SERVED_MODEL) -> DataFrame:
+    """Whether another model ranks visits better than the served one, or the difference
+    may be chance."""
+    _, visits, scored = _scored(spark, root, None)
+    return evl.compare_rankings(scored.drop("subject_id").join(visits.select("hadm_id", "subject_id"), "hadm_id"), served)

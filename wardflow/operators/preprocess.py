@@ -131,8 +131,8 @@ class FittedPreprocessor:
             norm = F.when(raw.isin(seen), raw).otherwise(F.lit("new")) if seen else F.lit("new")
             kept = self.levels.get(c, [])
             pooled = F.when(norm.isin(kept), norm).otherwise(F.lit("other")) if kept else F.lit("other")
-            for lvl in kept[1:]:
-                exprs[indicator_name(c, lvl)] = (pooled == F.lit(lvl)).cast("double")
+            for lvl, name in indicator_names(c, kept[1:]).items():
+                exprs[name] = (pooled == F.lit(lvl)).cast("double")
         return exprs
 
     def encode(self, df: DataFrame, standardize: bool = True, keep=()) -> DataFrame:
@@ -157,8 +157,8 @@ class FittedPreprocessor:
         ``<predictor>_<level>`` with the level as it is in the data."""
         names = {c: c for c in self.numeric}
         for c in self.categorical:
-            for lvl in self.levels.get(c, [])[1:]:
-                names[indicator_name(c, lvl)] = f"{c}_{lvl}"
+            for lvl, name in indicator_names(c, self.levels.get(c, [])[1:]).items():
+                names[name] = f"{c}_{lvl}"
         return {c: names.get(c, c) for c in self.columns}
 
     def to_json(self) -> str:
@@ -178,6 +178,21 @@ def indicator_name(col_name: str, level: str) -> str:
     return f"{col_name}_{safe}"
 
 
+def indicator_names(col_name: str, levels: list[str]) -> dict[str, str]:
+    """Indicator column of each level. Levels that differ only in replaced characters,
+    such as 'A/B' and 'A B', are numbered from the second on."""
+    names, taken = {}, set()
+    for level in levels:
+        name = base = indicator_name(col_name, level)
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{base}_{number}"
+        names[level] = name
+        taken.add(name.lower())
+    return names
+
+
 def fit_preprocessor(train: DataFrame, numeric, categorical, rare: float = 0.01) -> FittedPreprocessor:
     """Fit imputation, level handling, pooling, dummy coding, constant removal
     and standardisation on training rows. Four small aggregates are
@@ -196,7 +211,7 @@ def fit_preprocessor(train: DataFrame, numeric, categorical, rare: float = 0.01)
     # Candidate columns, then drop those constant on training rows.
     candidates = [c for c in numeric if not stats[c]["constant"]]
     for c in categorical:
-        candidates += [indicator_name(c, lvl) for lvl in fp.levels[c][1:]]
+        candidates += indicator_names(c, fp.levels[c][1:]).values()
     fp.columns = candidates
     ind_cols = [x for x in candidates if x not in numeric]
     if ind_cols:

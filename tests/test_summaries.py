@@ -2,15 +2,24 @@
 they are built from and with the supplied responses."""
 
 import hashlib
+import math
 import os
 
 import pytest
 
 from wardflow.operators.audit import fingerprint
-from wardflow.plans import guidelines, scoring
+from wardflow.plans import guidelines, modeling, scoring
 from wardflow.sources.tables import read_table
 
 FOLDERS = ["sf0.001", "odd"]
+ROUNDS = 5
+
+
+@pytest.fixture(autouse=True)
+def quick_training(monkeypatch):
+    """A short boosting run; prompts and summaries don't depend on its length."""
+    load = modeling.model_bundle
+    monkeypatch.setattr(modeling, "model_bundle", lambda spark, root, gbt_rounds=ROUNDS: load(spark, root, gbt_rounds))
 
 
 def _hits(spark, root):
@@ -34,10 +43,14 @@ def test_prompts_number_the_retrieved_passages_in_rank_order(spark, data_dir, fo
     hits = _hits(spark, root)
     requests = {r["request_id"] for r in guidelines.summary_requests(spark, root).select("request_id").collect()}
     prompts = guidelines.assemble_prompts(spark, root).collect()
+    explained = {r["hadm_id"]: r["top_drivers"] for r in modeling.explain_visits(spark, root).collect()}
+    risks = {r["hadm_id"]: r["predicted_risk"] for r in modeling.score_visits(spark, root).collect()}
     assert sorted(r["request_id"] for r in prompts) == sorted(requests)
     for r in prompts:
         lines = r["prompt_text"].split("\n")
-        assert lines[0].startswith("Readmission risk: ")
+        risk = risks.get(r["hadm_id"])
+        assert lines[0] == f"Readmission risk: {'unknown' if risk is None else math.floor(risk * 1000 + 0.5) / 10}%"
+        assert lines[1] == "Top factors: " + explained.get(r["hadm_id"], "unknown")
         assert lines[5] == "Guideline passages:"
         docs = hits.get(r["request_id"], [])
         numbered = [ln for ln in lines[6:] if ln.startswith("[")]

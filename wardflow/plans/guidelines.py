@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import HIGH_RISK_PREFIXES
 from ..operators import evaluate as evl
+from ..operators import features as ft
 from ..operators import retrieval as rt
 from ..operators.audit import fingerprint
 from ..operators.serving import first_arrivals
 from ..session import work_dir
 from ..sources import sinks, store
 from ..sources.tables import read_table
-from .context import reliable
+from . import modeling
+from .context import Cohort, reliable
 from .ingest import published_canonical
 
 
@@ -121,10 +123,9 @@ def hybrid_retrieve_features(spark: SparkSession, root: str, k: int = 3) -> Data
     the served model's five global top features (underscores as spaces for
     the TF-IDF part, kept for keyword matching), so passages about the
     model's main risk factors rank higher."""
-    from .modeling import SERVED, model_bundle
-    meta, prep = model_bundle(spark, root)[:2]
+    meta, prep = modeling.model_bundle(spark, root)[:2]
     readable = prep.readable_names()
-    features = tuple(readable.get(f, f) for f in meta["models"][SERVED]["top_features"])
+    features = tuple(readable.get(f, f) for f in meta["models"][modeling.SERVED]["top_features"])
     return retrieve_for_requests(spark, root, k, features).select(
         "request_id", "rank", "chunk_id", "doc_name", "combined", "tfidf_score", "kw_score", "icd_score")
 
@@ -225,27 +226,26 @@ def plan_discharge_guidance(spark: SparkSession, root: str, k: int = 3) -> DataF
             .select("hadm_id", "subject_id", "predicted_risk", "families", "rank", "chunk_id", "doc_name", "combined"))
 
 
-def _request_context(spark: SparkSession, root: str, model_version: str = "gbt_v4") -> DataFrame:
-    """Per summary request: visit stay, prior visits and the served risk score
-    (latest stored score of the served model) used in prompts and summaries."""
-    from ..operators import features as ft
-    from ..operators.evaluate import latest_scores
-    from .context import Cohort
+def request_context(spark: SparkSession, root: str) -> DataFrame:
+    """Per summary request: stay and prior visits of its visit, the risk that the
+    served model gives it, what drives that risk, and the model's version. A visit
+    without a feature row has neither risk nor drivers."""
+    reqs = reliable(rt.expand_code_families(summary_requests(spark, root)))
+    served, info = modeling.served_visits(spark, root, reqs)
     visits = Cohort(spark, root).visits
     prior = ft.count_prior_visits(visits).select("hadm_id", "n_prior_admissions")
-    risk = (latest_scores(read_table(spark, root, "risk_scores").filter(F.col("model_version") == model_version))
-            .select("hadm_id", "predicted_risk"))
-    ctx = visits.select("hadm_id", "los_days").join(prior, on="hadm_id", how="left").join(risk, on="hadm_id", how="left")
-    reqs = rt.expand_code_families(summary_requests(spark, root))
-    return reqs.join(ctx, on="hadm_id", how="left")
+    ctx = (visits.select("hadm_id", "los_days").join(prior, on="hadm_id", how="left")
+           .join(served.select("hadm_id", "predicted_risk", "top_drivers"), on="hadm_id", how="left"))
+    return reqs.join(ctx, on="hadm_id", how="left").withColumn("model_version", F.lit(info["model_version"]))
 
 
 def assemble_prompts(spark: SparkSession, root: str, k: int = 3, feature_names=(),
-                     hits: DataFrame | None = None) -> DataFrame:
-    """Prompt text per summary request: risk, factors, conditions, stay,
-    prior visits and the numbered retrieved passages in rank order.
-    ``hits`` are the retrieved chunks when the caller already has them."""
-    ctx = _request_context(spark, root)
+                     hits: DataFrame | None = None, context: DataFrame | None = None) -> DataFrame:
+    """Prompt text per summary request: risk and its drivers, conditions, stay,
+    prior visits and the numbered retrieved passages in rank order. ``hits`` are the
+    retrieved chunks and ``context`` is the ``request_context`` when the caller
+    already has them."""
+    ctx = context if context is not None else request_context(spark, root)
     hits = hits if hits is not None else retrieve_for_requests(spark, root, k, feature_names)
     chunks = index_tables(spark, root)[0].select("chunk_id", "chunk_text")
     passages = (hits.join(chunks, on="chunk_id", how="inner")
@@ -253,10 +253,9 @@ def assemble_prompts(spark: SparkSession, root: str, k: int = 3, feature_names=(
     numbered = F.array_join(F.transform("p", lambda x: F.format_string("[%d] (%s) %s", x["rank"], x["doc_name"],
                                                                         x["chunk_text"])), "\n")
     risk_pct = F.floor(F.col("predicted_risk") * F.lit(1000.0) + F.lit(0.5)) / F.lit(10.0)
-    factors = F.lit(", ".join(feature_names) if feature_names else "not provided")
     text = F.concat_ws("\n",
                        F.format_string("Readmission risk: %s%%", F.coalesce(risk_pct.cast("string"), F.lit("unknown"))),
-                       F.concat(F.lit("Top factors: "), factors),
+                       F.concat(F.lit("Top factors: "), F.coalesce("top_drivers", F.lit("unknown"))),
                        F.concat(F.lit("Conditions: "), F.array_join("condition_terms", ", ")),
                        F.format_string("Length of stay: %s days",
                                        F.coalesce((F.floor(F.col("los_days") * 10 + 0.5) / 10).cast("string"), F.lit("unknown"))),
@@ -265,12 +264,13 @@ def assemble_prompts(spark: SparkSession, root: str, k: int = 3, feature_names=(
     return ctx.join(passages, on="request_id", how="left").select("request_id", "hadm_id", text.alias("prompt_text"))
 
 
-def cited_summaries(spark: SparkSession, root: str, k: int = 3, hits: DataFrame | None = None) -> DataFrame:
+def cited_summaries(spark: SparkSession, root: str, k: int = 3, hits: DataFrame | None = None,
+                    context: DataFrame | None = None) -> DataFrame:
     """Template summary per request naming the distinct documents of the top
     two hits, citations of the top k, scores, versions and trace id. The index
     version is that of an index built from the same documents.
-    ``hits`` are the retrieved chunks when the caller already has them."""
-    ctx = _request_context(spark, root)
+    ``hits`` and ``context`` are as for ``assemble_prompts``."""
+    ctx = context if context is not None else request_context(spark, root)
     hits = hits if hits is not None else retrieve_for_requests(spark, root, k)
     per = hits.groupBy("request_id").agg(F.sort_array(F.collect_list(
         F.struct("rank", "chunk_id", "doc_name", "combined", "tfidf_score", "kw_score", "icd_score"))).alias("h"))
@@ -288,7 +288,7 @@ def cited_summaries(spark: SparkSession, root: str, k: int = 3, hits: DataFrame
         "request_id", "hadm_id", text.alias("summary_text"),
         F.coalesce(cites, F.array().cast("array<string>")).alias("citations"), F.col("h").alias("retrieval_debug"),
         F.sha2(F.concat_ws(":", F.lit("summary"), F.col("request_id").cast("string")), 256).alias("trace_id"),
-        F.lit("gbt_v4").alias("model_version"), version.alias("index_version"))
+        "model_version", version.alias("index_version"))
 
 
 def serve_summary_requests(spark: SparkSession, root: str, k: int = 3, created_by: str = "wardflow",
@@ -299,10 +299,10 @@ def serve_summary_requests(spark: SparkSession, root: str, k: int = 3, created_b
     The log keeps the rows of each ``run_id`` once: repeating a run replaces its
     own. By default the run is named for the state of its requests."""
     run_id = run_id or store.input_key(spark, root, "prediction_requests")
-    # Retrieval runs once; summaries and citations both read its checkpoint.
-    hits = reliable(retrieve_for_requests(spark, root, k))
-    summ = cited_summaries(spark, root, k, hits=hits)
-    prompts = assemble_prompts(spark, root, k, hits=hits).select("request_id", "prompt_text")
+    # Retrieval and scoring run once; summaries, prompts and citations read their checkpoints.
+    hits, context = reliable(retrieve_for_requests(spark, root, k)), reliable(request_context(spark, root))
+    summ = cited_summaries(spark, root, k, hits, context)
+    prompts = assemble_prompts(spark, root, k, hits=hits, context=context).select("request_id", "prompt_text")
     resp = read_table(spark, root, "llm_responses")
     resolved = rt.resolve_responses(summary_requests(spark, root), resp, hits)
     j = (summ.withColumnRenamed("citations", "cited_documents")

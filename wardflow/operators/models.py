@@ -50,13 +50,16 @@ def score(model, encoded: DataFrame, keep) -> DataFrame:
     return out.select(*keep, vector_to_array("probability")[1].alias("predicted_risk"))
 
 
+def feature_weights(model) -> list[float]:
+    """Tree importances, or coefficients of a linear model; 0 for a feature that
+    the model doesn't use."""
+    return (model.featureImportances if hasattr(model, "featureImportances") else model.coefficients).toArray().tolist()
+
+
 def global_importance(model, columns) -> list:
     """Feature names by decreasing global importance: tree importances, or
     absolute coefficients of the (standardised) linear model."""
-    if hasattr(model, "featureImportances"):
-        imp = model.featureImportances.toArray().tolist()
-    else:
-        imp = [abs(x) for x in model.coefficients.toArray().tolist()]
+    imp = [abs(x) for x in feature_weights(model)]
     order = sorted(range(len(columns)), key=lambda i: (-imp[i], columns[i]))
     return [columns[i] for i in order]
 
@@ -108,11 +111,12 @@ def permutation_importance(model, encoded: DataFrame, columns, label: str = "rea
 
     Per repeat, a keyed hash ranks the rows; row ``i`` takes its donor values
     from the row ranked ``i`` (an equi-join on row ids). Each row is then
-    exploded once per feature with that one value swapped, all variants are
-    scored in one transform, and AUC is computed grouped by (repeat,
-    feature) from score counts.
+    exploded once per feature that the model uses, with that one value swapped,
+    all variants are scored in one transform, and AUC is computed grouped by
+    (repeat, feature) from score counts. Shuffling a feature that the model
+    doesn't use changes no score, so its drop is 0 without scoring anything.
     """
-    d = len(columns)
+    used = [j for j, weight in enumerate(feature_weights(model)) if weight]
     base = encoded.select(key, label, F.array(*[F.col(c).cast("double") for c in columns]).alias("x"))
     natural = assign_row_ids(base, [], key)
     parts = []
@@ -123,7 +127,7 @@ def permutation_importance(model, encoded: DataFrame, columns, label: str = "rea
     paired = parts[0]
     for p in parts[1:]:
         paired = paired.unionByName(p)
-    exploded = paired.select("repeat", key, label, "x", "dx", F.explode(F.sequence(F.lit(0), F.lit(d - 1))).alias("j"))
+    exploded = paired.select("repeat", key, label, "x", "dx", F.explode(F.lit(used).cast("array<int>")).alias("j"))
     swapped = exploded.select("repeat", "j", label, F.transform("x", lambda v, i: F.when(i == F.col("j"), F.element_at("dx", F.col("j") + 1)).otherwise(v)).alias("x"))
     from pyspark.ml.functions import array_to_vector
     vec = swapped.select("repeat", "j", label, array_to_vector("x").alias("features"))
@@ -136,8 +140,10 @@ def permutation_importance(model, encoded: DataFrame, columns, label: str = "rea
     names = F.array(*[F.lit(c) for c in columns])
     summary = drops.groupBy("j").agg(F.avg("drop").alias("mean_auc_drop"), F.stddev_samp("drop").alias("sd_auc_drop"),
                                      F.count(F.lit(1)).alias("n_repeats"))
+    unused = [(c, 0.0, 0.0 if repeats > 1 else None, repeats) for j, c in enumerate(columns) if j not in used]
     return summary.select(F.element_at(names, F.col("j") + 1).alias("feature"), "mean_auc_drop", "sd_auc_drop",
-                          F.col("n_repeats").cast("long"))
+                          F.col("n_repeats").cast("long")).unionByName(encoded.sparkSession.createDataFrame(
+                              unused, "feature string, mean_auc_drop double, sd_auc_drop double, n_repeats long"))
 
 
 def metadata_document(version: str, model_type: str, training_hash: str, threshold, metrics: dict,

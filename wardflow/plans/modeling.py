@@ -261,17 +261,11 @@ def smoothed_oversample(spark: SparkSession, root: str) -> DataFrame:
     return pp.smoothed_oversample(enc, prep.columns, seed=SEED)
 
 
-def _coefficients(model, columns):
-    if hasattr(model, "featureImportances"):
-        return model.featureImportances.toArray().tolist()
-    return model.coefficients.toArray().tolist()
-
-
 def fit_elastic_net(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the fitted elastic-net model (intercept first)."""
     meta, prep, models, table, out = model_bundle(spark, root)
     m = models["enet"]
-    rows = [("(intercept)", float(m.intercept))] + list(zip(prep.columns, map(float, _coefficients(m, prep.columns))))
+    rows = [("(intercept)", float(m.intercept))] + list(zip(prep.columns, md.feature_weights(m)))
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
@@ -279,7 +273,7 @@ def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Feature importances of the fitted boosted-tree model."""
     meta, prep, models, table, out = model_bundle(spark, root)
     m = models["gbt"]
-    rows = list(zip(prep.columns, map(float, _coefficients(m, prep.columns))))
+    rows = list(zip(prep.columns, md.feature_weights(m)))
     return spark.createDataFrame(rows, "feature string, importance double").withColumn(
         "n_trees", F.lit(int(m.getNumTrees)))
 

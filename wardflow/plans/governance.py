@@ -104,17 +104,35 @@ def registry_metadata_documents(registry: DataFrame) -> DataFrame:
                            "approved")).alias("json"))
 
 
+def model_metadata_files(spark: SparkSession, root: str) -> str:
+    """Folder of the metadata files that go with the present model registry, one
+    folder ``source=<version>@<time>`` for each registration. They are written once,
+    when the registry has changed."""
+    def publish() -> str:
+        folder = store.new_snapshot(spark, "model_metadata", key)
+        registry_metadata_documents(registry).select(source, "json").write.partitionBy("source").text(f"{folder}/documents")
+        store.commit_snapshot(spark, folder)
+        return folder
+
+    registry, key = read_table(spark, root, "model_registry"), store.input_key(spark, root, "model_registry")
+    source = F.concat_ws("@", "model_version", F.col("created_at").cast("string")).alias("source")
+    return f"{store.snapshot(spark, 'model_metadata', key, publish)}/documents"
+
+
 def validate_model_metadata_json(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Check metadata JSON documents for validity and the six required keys.
+    """Whether the saved metadata of every registered model is valid JSON and has the
+    six required keys. A registration whose file is gone fails too.
 
-    Documents are the registry rows written as JSON text; with ``path``, the
-    JSON lines files under it (one document per line).
+    With ``path``, the JSON lines files under it are checked instead (one document
+    per line).
     """
     if path:
         docs = spark.read.text(path).select(F.input_file_name().alias("source"), F.col("value").alias("json"))
     else:
-        docs = registry_metadata_documents(read_table(spark, root, "model_registry")).select(
-            F.concat_ws("@", "model_version", F.col("created_at").cast("string")).alias("source"), "json")
+        saved = spark.read.schema("json string, source string").text(model_metadata_files(spark, root))
+        registered = read_table(spark, root, "model_registry").select(
+            F.concat_ws("@", "model_version", F.col("created_at").cast("string")).alias("source")).distinct()
+        docs = registered.join(saved, "source", "left")
     return mo.validate_json_records(docs, METADATA_KEYS)
 
 

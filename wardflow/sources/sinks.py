@@ -39,8 +39,9 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write a table as CSV files with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a table as CSV files with a header line. Quotes inside values are doubled,
+    as spreadsheets expect; a null is left blank and an empty text is ``""``."""
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return path
 
 

@@ -96,3 +96,18 @@ def test_stays_are_laid_end_to_end_across_position_buckets(spark):
         admit = s + timedelta(microseconds=round(before * 86400e6))
         assert got[(subject, v)] == (admit, admit + timedelta(microseconds=round(stay_used * 86400e6)))
         offset[subject] = before + stay_used + gap * (0.85 if severe else 1.0)
+
+
+def test_columns_with_many_levels_are_synthesized(spark):
+    # Made-up levels: 1,500 wards, each in one of 2 houses
+    real = spark.range(15000).select(F.concat(F.lit("w"), F.col("id") % 1500).alias("ward"), (F.col("id") % 2).cast("string").alias("house"))
+    syn = SM.synthesize_table(real, ["ward", "house"], 1000, seed=5, min_leaf=1, checkpoint=False)
+    right = syn.filter(F.substring("ward", 2, 9).cast("int") % 2 == F.col("house").cast("int")).count()
+    assert syn.count() == right == 1000
+
+
+def test_a_link_between_columns_of_several_levels_is_kept(spark):
+    # Made-up levels: 9 wards in 3 houses, and a column that is always the same
+    real = spark.range(900).select((F.col("id") % 9).cast("string").alias("ward"), F.lit("x").alias("site"), (F.col("id") % 3).cast("string").alias("house"))
+    syn = SM.synthesize_table(real, ["ward", "site", "house"], 500, seed=5, min_leaf=1, checkpoint=False)
+    assert syn.filter((F.col("ward").cast("int") % 3 == F.col("house").cast("int")) & (F.col("site") == "x")).count() == 500

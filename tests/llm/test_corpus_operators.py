@@ -170,6 +170,8 @@ def test_archives_round_trip(spark):
     rows = spark.createDataFrame(pages, "page_id long, url string, html string")
     folder, files = write_archives(rows)
     assert sum(r["n_records"] for r in files.collect()) == len(pages)
+    tasks = read_archives(*write_archives(rows.repartition(3, "page_id"))).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
     out = {r["page_id"]: tuple(r)[1:] for r in read_archives(folder, files).collect()}
     for page, _, html in pages:
         data = (html or "").encode()

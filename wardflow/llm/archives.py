@@ -176,6 +176,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
 def read_archives(folder: str, files: DataFrame) -> DataFrame:
     """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and
     ``refers_to`` of every record in the named files of ``folder``. Stored
-    payloads are checked against their digests."""
-    return files.select("file").repartition("file").mapInArrow(
+    payloads are checked against their digests. One task reads the archives that a
+    partition of ``files`` names; ``write_archives`` names one in each."""
+    return files.select("file").mapInArrow(
         _read(folder), "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")

@@ -290,6 +290,26 @@ def test_neighbours_find_most_true_ones(spark):
     assert [r["rank"] for r in few] == [1, 2, 3] and nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_visit_a_smaller_share_of_more_parts(spark):
+    import numpy as np
+
+    from wardflow.llm.neighbours import fit_router, part_count
+
+    assert [part_count(n, 8192) for n in (10_000, 65_536, 131_072, 10**6, 10**9)] == [16, 16, 32, 128, 128]
+    assert part_count(10**9, 5000) == 64 and part_count(10**9, 1000) == 1
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(300, 8))[rng.integers(0, 300, 6000)] + rng.normal(size=(6000, 8)) * 0.1
+    shares = [fit_router(vectors, n, 10, 0.95).probes / n for n in (16, 64)]
+    assert shares[1] < shares[0] <= 0.5
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, F.col("vec_id") % 60 == 0, n_parts=64).collect()}
+    true = set()
+    for q in range(0, 6000, 60):
+        near = np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1), kind="stable")
+        true |= {(q, int(i)) for i in near[near != q][:10]}
+    assert len(found) == len(true) == 1000 and len(found & true) >= 900
+
+
 def test_segmentations_differ_and_decode_to_the_text(spark, odd, vocabulary):
     out = sample_segmentations(odd.withColumn("doc_id", F.monotonically_increasing_id()), vocabulary, k=3)
     texts = {i: r["text"] or "" for i, r in zip([r[0] for r in odd.select(F.monotonically_increasing_id()).collect()], odd.collect())}

@@ -25,6 +25,8 @@ GRAPH_LINKS = 10
 HIDDEN = 128
 #: Vectors of a part that one task ranks at a time, and queries likewise.
 BLOCK = 8192
+#: A table is cut into more parts as it grows, until the sample can't teach more.
+FEWEST_PARTS, PART_ROWS, PART_SAMPLE = 16, 4096, 64
 
 
 @dataclass
@@ -136,6 +138,15 @@ def fit_router(vectors: np.ndarray, n_parts: int, k: int, recall: float, seed: i
     return router
 
 
+def part_count(n_rows: int, n_sampled: int) -> int:
+    """Parts, a power of two, for a table of ``n_rows`` of which ``n_sampled``
+    distinct ones are learned from; 1 if these are too few."""
+    most = n_sampled // PART_SAMPLE
+    if most < FEWEST_PARTS:
+        return 1
+    return 1 << (min(most, max(FEWEST_PARTS, n_rows // PART_ROWS)).bit_length() - 1)
+
+
 def _place(router: Router | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,15 +183,24 @@ def _rank(k: int):
     return run
 
 
+def _sizes(rows: DataFrame):
+    """Number of rows as a function of the part, from one number per part."""
+    counts = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
+    held = F.create_map(*[F.lit(x) for pair in (counts or {0: 0}).items() for x in pair])
+    return lambda part: F.coalesce(held[part], F.lit(0))
+
+
 def nearest_neighbours(table: DataFrame, is_query, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-                       n_parts: int = 16, recall: float = 0.95) -> DataFrame:
+                       n_parts: int | None = None, recall: float = 0.95) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for
     every row that meets ``is_query``, by Euclidean distance, ties by id.
 
     A row's own id is never among its neighbours. Vectors that are null or zero,
     hold nulls or numbers that are not finite, or differ in length from most
     take no part. Queries that would see fewer than ``k`` vectors visit further
-    parts. Tables with few vectors form a single part, searched whole.
+    parts. The number of parts grows with the table, by ``part_count``, unless
+    ``n_parts`` gives it. Tables with few different vectors form a single part,
+    searched whole.
     """
     vector = F.col(vector_col).cast("array<double>")
     sound = (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -192,23 +212,23 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 10, id_col: str = "v
 
     sample = table.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
     distinct = np.unique(np.stack(sample.vector), axis=0) if len(sample) else np.zeros((0, 1))
-    router = fit_router(distinct, n_parts, k, recall) if len(distinct) >= 64 * n_parts else None
+    n_parts = n_parts or part_count(lengths[0]["count"] if lengths else 0, len(distinct))
+    router = fit_router(distinct, n_parts, k, recall) if 1 < n_parts <= len(distinct) // PART_SAMPLE else None
 
     queries = table.filter("asks").select("id", "vector").distinct()
     place = lambda rows: rows.mapInArrow(_place(router), "id long, vector array<double>, parts array<int>")
     members = place(table.select("id", "vector")).withColumn("part", F.get("parts", F.lit(0))).drop("parts")
-    counts = {r["part"]: r["count"] for r in members.groupBy("part").count().collect()}  # one number per part
-    held = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair]) if counts else F.create_map(F.lit(0), F.lit(0))
-    size = lambda p: F.coalesce(held[p], F.lit(0))
+    size = _sizes(members)
     seen_before = lambda i: F.aggregate(F.slice("parts", F.lit(1), i), F.lit(0).cast("long"), lambda s, p: s + size(p))
     visits = F.filter("parts", lambda p, i: (i < (router.probes if router else 1)) | (seen_before(i) <= k))
-    n_blocks = F.ceil(size(F.col("part")) / F.lit(BLOCK)).cast("int")
     asked = place(queries).select("id", "vector", F.explode(visits).alias("part"))
-    n_asked = queries.count() // BLOCK + 1
-    asked = (asked.withColumn("i", F.pmod(F.xxhash64("id"), F.lit(n_asked)).cast("int"))
-             .withColumn("j", F.explode(F.sequence(F.lit(0), F.greatest(n_blocks, F.lit(1)) - 1))))
-    others = (members.withColumn("j", F.pmod(F.xxhash64("id"), F.greatest(n_blocks, F.lit(1))).cast("int"))
-              .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1)))))
+    # each block of a part's queries (i) meets each block of its vectors (j)
+    blocks = lambda n: F.ceil(n(F.col("part")) / F.lit(BLOCK)).cast("int")
+    n_i, n_j = blocks(_sizes(asked)), blocks(size)
+    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    asked = asked.filter(n_j > 0).withColumn("i", own(n_i)).withColumn("j", every(n_j))
+    others = members.filter(n_i > 0).withColumn("j", own(n_j)).withColumn("i", every(n_i))
     columns = ["part", "i", "j", "id", "vector"]
     both = (asked.select(*columns, F.lit(True).alias("is_query"))
             .unionByName(others.select(*columns, F.lit(False).alias("is_query"))))

@@ -22,6 +22,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ class Vocabulary:
         self.cut = re.compile(uncrossed({self.pieces[i] for i in normal}))
         self.byte_ids = np.array([i for i, p in enumerate(model.pieces) if p.type == model.SentencePiece.BYTE], np.int32)
         self.byte_score = score.min() - 1.0
-        self.bytes_of = {int(i): bytes([b]) for b, i in enumerate(self.byte_ids)}
+        bytes_of = {int(i): bytes([b]) for b, i in enumerate(self.byte_ids)}
+        self.spelt = pa.array([bytes_of.get(i) or p.encode() for i, p in enumerate(self.pieces)], pa.binary())
         own = {self.pieces[i]: (i, s) for i, s in zip(normal, score)}
         # everything that a piece begins with, by length; -1 where it is no piece itself
         self.beginnings = {}
@@ -72,10 +74,16 @@ class Vocabulary:
             ids, scores = zip(*[own.get(t, (-1, 0.0)) for t in texts])
             self.beginnings[length] = hashes[order], np.array(ids, np.int32)[order], np.array(scores)[order]
 
-    def decode(self, ids) -> str:
-        """The text of a segmentation."""
-        text = b"".join(self.bytes_of.get(i) or self.pieces[i].encode() for i in ids).decode(errors="replace")
-        return text.replace(SPACE, " ")[len(self.prefix):]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of segmentations; null for null."""
+        offsets = pa.array(np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.spelt.take(ids.flatten())), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that are no text
+            texts = pa.array([b.decode(errors="replace") for b in joined.to_pylist()], pa.string())
+        texts = pc.utf8_slice_codeunits(pc.replace_substring(texts, SPACE, " "), len(self.prefix))
+        return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
 
 
 def _stretches(points: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
@@ -311,11 +319,13 @@ def _samples(model_name: str):
                 offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
                 n_samples = np.bincount(row)[list(row)]
                 row = pa.array(row)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
+                restored = pc.equal(vocabulary.decode(ids), pc.fill_null(part.column(1), "").take(row))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(row), *[c.take(row) for c in part.columns[5:]], pa.array(sample, pa.int32()),
                      pa.array(n_samples, pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32))),
-                     pa.array(log_p), pa.array(chance)], ["id", *part.schema.names[5:], "sample", "n_samples", "ids", "log_p", "log_inclusion"])
+                     ids, pa.array(log_p), pa.array(chance), restored],
+                    ["id", *part.schema.names[5:], "sample", "n_samples", "ids", "log_p", "log_inclusion", "restored"])
                 first = last
     return run
 
@@ -327,7 +337,9 @@ def sample_segmentations(documents: DataFrame, model_path: str, k: int | Column
 
     Returns ``id_col``, the columns ``keep``, ``sample`` (from 0, highest perturbed value first), ``n_samples`` (how many the row has), the
     vocabulary ``ids``, their log probability ``log_p`` and ``log_inclusion``, the
-    log of the chance to be among the ``k``, by which a result is weighted down.
+    log of the chance to be among the ``k``, by which a result is weighted down, and
+    ``restored``, whether the ids decode to the text (one with the vocabulary's own
+    mark for a space comes back with a space).
     A text with fewer segmentations gives fewer rows; a null or empty one gives
     one without ids. Rows with equal ids and texts give equal results.
     """
@@ -339,7 +351,7 @@ def sample_segmentations(documents: DataFrame, model_path: str, k: int | Column
     kept = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in keep)
     id_type = documents.schema[id_col].dataType.simpleString()
     return rows.mapInArrow(_samples(model_path.rsplit("/", 1)[-1]), (
-        f"id {id_type}, {kept}sample int, n_samples int, ids array<int>, log_p double, log_inclusion double")).withColumnRenamed("id", id_col)
+        f"id {id_type}, {kept}sample int, n_samples int, ids array<int>, log_p double, log_inclusion double, restored boolean")).withColumnRenamed("id", id_col)
 
 
 def decode_segmentations(segmented: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -350,8 +362,7 @@ def decode_segmentations(segmented: DataFrame, model_path: str, ids_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
         for batch in batches:
-            texts = [None if ids is None else vocabulary.decode(ids) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, vocabulary.decode(batch.column(at))], [*batch.schema.names, text_col])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in segmented.schema.fields)
     return segmented.mapInArrow(run, f"{types}, `{text_col}` string")

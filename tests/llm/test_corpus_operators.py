@@ -170,8 +170,13 @@ def test_archives_round_trip(spark):
     rows = spark.createDataFrame(pages, "page_id long, url string, html string")
     folder, files = write_archives(rows)
     assert sum(r["n_records"] for r in files.collect()) == len(pages)
-    tasks = read_archives(*write_archives(rows.repartition(3, "page_id"))).select(F.spark_partition_id()).distinct().count()
-    assert tasks > 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several archives in spite of few pages
+    try:
+        several = write_archives(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = read_archives(*several).select(F.spark_partition_id()).distinct().count()
+    assert tasks == several[1].count() > 1
     out = {r["page_id"]: tuple(r)[1:] for r in read_archives(folder, files).collect()}
     for page, _, html in pages:
         data = (html or "").encode()
@@ -330,7 +335,7 @@ def test_samples_without_replacement_have_the_right_chances(vocabulary):
     words, n = Vocabulary(vocabulary), 20_000
     text = "nontrivial"
     chance, first, among = {}, collections.Counter(), collections.Counter()
-    for row, sample, ids, log_p, _ in _segment(words, mix(np.arange(n).astype(np.uint64)), [text] * n, 2):
+    for row, sample, ids, log_p, _ in _segment(words, mix(np.arange(n).astype(np.uint64)), [text] * n, np.full(n, 2)):
         cut = tuple(ids.tolist())
         chance[cut] = np.exp(log_p)
         first[cut] += sample == 0

@@ -62,7 +62,7 @@ class Vocabulary:
         self.byte_ids = np.array([i for i, p in enumerate(model.pieces) if p.type == model.SentencePiece.BYTE], np.int32)
         self.byte_score = score.min() - 1.0
         bytes_of = {int(i): bytes([b]) for b, i in enumerate(self.byte_ids)}
-        self.spelt = pa.array([bytes_of.get(i) or p.encode() for i, p in enumerate(self.pieces)], pa.binary())
+        self.spelt = pa.array([bytes_of.get(i) or p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)], pa.binary())
         own = {self.pieces[i]: (i, s) for i, s in zip(normal, score)}
         # everything that a piece begins with, by length; -1 where it is no piece itself
         self.beginnings = {}
@@ -82,7 +82,7 @@ class Vocabulary:
             texts = joined.cast(pa.string())
         except pa.ArrowInvalid:  # bytes that are no text
             texts = pa.array([b.decode(errors="replace") for b in joined.to_pylist()], pa.string())
-        texts = pc.utf8_slice_codeunits(pc.replace_substring(texts, SPACE, " "), len(self.prefix))
+        texts = pc.utf8_slice_codeunits(texts, len(self.prefix))
         return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
 
 

@@ -37,6 +37,17 @@ def test_draws_from_a_pool_of_mostly_equal_rows(spark):
     assert out.count() == 5000 and 0.88 < out.filter("g = 'a'").count() / 5000 < 0.92
 
 
+def test_spread_copies_of_a_pool_are_not_broadcast(spark):
+    # Made-up pool: one distinct row with 200,000 copies looks small until it is spread
+    pool = spark.range(200_000).select(F.lit("a").alias("v"), F.lit("b").alias("g"))
+    for strata in ([], ["g"]):
+        out = SM.bootstrap_draw(spark.range(50).withColumn("g", F.lit("b")).select("id", *strata), "id", pool, strata, seed=2, purpose="t")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line and "row_id" in line.split("]")[0]]
+        assert joins and all("SortMergeJoin" in line for line in joins)
+        assert out.count() == 50
+
+
 def test_synthesized_rows_reuse_real_combinations(spark):
     real = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), ("b", "y"), ("b", "y")] * 10,
                                  "c1 string, c2 string")

@@ -102,3 +102,16 @@ def test_keyed_uniform_is_stable_per_key_and_spread_evenly(spark):
     for u in a.values():
         counts[int(u * 10)] += 1
     assert all(abs(c - 2000) < 200 for c in counts)
+
+
+def test_column_medians_match_brute_force(spark):
+    from statistics import median
+
+    from wardflow.functions.quantiles import column_medians
+    # Made-up columns: spread out, mostly one value, with nulls, and empty
+    rows = [(float(i * 37 % 1001) / 7, 0.0 if i % 9 else float(i), float(i) if i % 3 else None, None) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(3)
+    known = [[r[i] for r in rows if r[i] is not None] for i in range(4)]
+    for accuracy in (10, 1000):
+        got = column_medians(df, list("abcd"), [len(x) for x in known], accuracy)
+        assert got == {c: median(x) if x else None for c, x in zip("abcd", known)}

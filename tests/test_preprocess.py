@@ -33,3 +33,14 @@ def test_columns_that_look_past_discharge_are_refused(spark):
     pp.check_no_leakage(spark.range(1))
     with pytest.raises(ValueError, match="days_to_next"):
         pp.check_no_leakage(spark.range(1).withColumnRenamed("id", "days_to_next"))
+
+
+def test_encoded_medians_follow_from_the_fitted_statistics(spark):
+    from statistics import median
+
+    from wardflow.operators.preprocess import fit_preprocessor
+    # Made-up rows with missing values and two levels
+    rows = spark.createDataFrame([(float(i * i % 50) if i % 4 else None, "a" if i % 3 else "b") for i in range(101)], "x double, kind string")
+    fitted = fit_preprocessor(rows, ["x"], ["kind"])
+    encoded = fitted.encode(rows).collect()
+    assert fitted.encoded_medians() == {c: median(r[c] for r in encoded) for c in fitted.columns}

@@ -204,3 +204,31 @@ def test_family_coverage_matches_brute_force(spark):
             n, k = want.get(f, (0, 0))
             want[f] = (n + 1, k + int(covered))
     assert got == want
+
+
+def test_blocks_of_profiles_and_chunks_give_the_same_ranking(spark, monkeypatch):
+    # Made-up guidelines, some of them copies
+    docs = spark.createDataFrame([(f"d{i:02d}", ["I50", "N18,I50", "general", None][i % 4], f"heart failure kidney word{i % 5} care discharge " * (1 + i % 3))
+                                  for i in range(30)], "doc_name string, icd_tags string, text string")
+    asked = RT.expand_code_families(spark.createDataFrame([(1, "I50"), (2, "N18, I50"), (3, None), (4, "Z99")], "request_id long, icd_families string"))
+    profiles, _ = RT.profiles(asked)
+    chunks = RT.chunk_documents(docs)
+    tokens = RT.tokenize(chunks)
+    vocabulary = RT.build_vocabulary(tokens)
+    postings = RT.tfidf_postings(tokens, vocabulary)
+    ranking = lambda: sorted((r["profile"], r["rank"], r["chunk_id"], round(r["combined"], 9))
+                             for r in RT.hybrid_retrieve(spark, profiles, chunks, vocabulary, postings).collect())
+    whole = ranking()
+    monkeypatch.setattr(RT, "PROFILES_PER_BLOCK", 2)
+    monkeypatch.setattr(RT, "CHUNKS_PER_BLOCK", 7)
+    assert len(whole) == 12 and ranking() == whole
+
+
+def test_pairs_of_profiles_and_chunks_are_not_gathered_by_profile_or_word(spark):
+    profiles = spark.createDataFrame([("p", ["I50"], ["heart failure"])], "profile string, icd_families array<string>, condition_terms array<string>")
+    chunks = spark.createDataFrame([("c", "heart failure", "I50")], "chunk_id string, chunk_text string, icd_tags string")
+    for scores in (RT.keyword_scores(profiles, chunks), RT.tag_scores(profiles, chunks)):
+        plan = scores._jdf.queryExecution().executedPlan().toString()
+        last = next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+        assert "hashpartitioning(chunk_id" in last
+        assert scores.count() == 1

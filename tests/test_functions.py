@@ -4,12 +4,14 @@ times, one-row keys), block-wise count expansion, and exact medians (many
 distinct values, a value held by a third of the rows, even counts, null-only
 groups)."""
 
+import hashlib
 import random
 import statistics
 
 from helpers import day
 from pyspark.sql import functions as F
 
+from wardflow.functions.hashing import md5_starts
 from wardflow.functions.quantiles import exact_medians
 from wardflow.functions.sequence import earlier_count, exclusive_running_sum, expand_counts, next_value
 
@@ -115,3 +117,8 @@ def test_column_medians_match_brute_force(spark):
     for accuracy in (10, 1000):
         got = column_medians(df, list("abcd"), [len(x) for x in known], accuracy)
         assert got == {c: median(x) if x else None for c, x in zip("abcd", known)}
+
+
+def test_hashes_of_many_texts_equal_hashlib():
+    heads, tails = [b"", b"a", "é7".encode(), b"k" * 50, b"k" * 130], [b"", b":1:a", b":12:b", b"t" * 70]
+    assert md5_starts(heads, tails).tolist() == [[int.from_bytes(hashlib.md5(h + t).digest()[:8]) for t in tails] for h in heads]

@@ -11,6 +11,7 @@ import statistics
 from helpers import day
 from pyspark.sql import functions as F
 
+from wardflow.functions.columns import code_part
 from wardflow.functions.hashing import md5_starts
 from wardflow.functions.quantiles import exact_medians
 from wardflow.functions.sequence import earlier_count, exclusive_running_sum, expand_counts, next_value
@@ -119,6 +120,15 @@ def test_column_medians_match_brute_force(spark):
         assert got == {c: median(x) if x else None for c, x in zip("abcd", known)}
 
 
+def test_code_parts_equal_those_of_split(spark):
+    codes = [None, "", "/", "//", "///", "////", "LAB", "LAB/5", "LAB//", "LAB//50", "LAB//50//mg", "LAB//50//mg//dl", "LAB///50////mg", "é//ü//ß//x//"]
+    rows = spark.createDataFrame([(c,) for c in codes], "code string")
+    for limit in (3, 4):
+        for r in rows.select("code", *[code_part("code", i, limit).alias(str(i)) for i in range(1, limit + 1)]).collect():
+            parts = [] if r["code"] is None else r["code"].split("//", limit - 1)
+            assert list(r[1:]) == parts + [None] * (limit - len(parts)), r
+
+
 def test_hashes_of_many_texts_equal_hashlib():
     heads, tails = [b"", b"a", "é7".encode(), b"k" * 50, b"k" * 130], [b"", b":1:a", b":12:b", b"t" * 70]
     assert md5_starts(heads, tails).tolist() == [[int.from_bytes(hashlib.md5(h + t).digest()[:8]) for t in tails] for h in heads]

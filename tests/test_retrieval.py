@@ -232,3 +232,22 @@ def test_pairs_of_profiles_and_chunks_are_not_gathered_by_profile_or_word(spark)
         last = next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
         assert "hashpartitioning(chunk_id" in last
         assert scores.count() == 1
+
+
+def test_features_of_chunks_are_sent_once_for_many_profiles(spark, monkeypatch):
+    documents = spark.createDataFrame([(f"doc{i}", "I50", f"heart failure follow care {i}") for i in range(12)],
+                                      "doc_name string, icd_tags string, text string")
+    chunks = RT.chunk_documents(documents)
+    tokens = RT.tokenize(chunks)
+    vocabulary = RT.build_vocabulary(tokens)
+    postings = RT.tfidf_postings(tokens, vocabulary)
+    profiles = spark.createDataFrame([(str(i), ["I50"], ["heart failure", f"word{i}"]) for i in range(1200)],
+                                     "profile string, icd_families array<string>, condition_terms array<string>")
+    hits = RT.hybrid_retrieve(spark, profiles, chunks, vocabulary, postings, k=2)
+    # one block of profiles: no chunk is repeated for a second one
+    assert "sequence(0, 0" in hits._jdf.queryExecution().analyzed().toString()
+    assert "sequence(0, 2" not in hits._jdf.queryExecution().analyzed().toString()
+    best = hits.collect()
+    assert len(best) == 2400 and {r["profile"] for r in best} == {str(i) for i in range(1200)}
+    monkeypatch.setattr(RT, "PROFILES_AT_ONCE", 7)
+    assert len(best) == hits.count()

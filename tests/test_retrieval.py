@@ -5,6 +5,7 @@ import re
 
 from wardflow.functions.columns import FAMILY_CONDITIONS
 from wardflow.operators import retrieval as RT
+from wardflow.plans import guidelines
 
 
 def _docs(spark, docs):
@@ -251,3 +252,17 @@ def test_features_of_chunks_are_sent_once_for_many_profiles(spark, monkeypatch):
     assert len(best) == 2400 and {r["profile"] for r in best} == {str(i) for i in range(1200)}
     monkeypatch.setattr(RT, "PROFILES_AT_ONCE", 7)
     assert len(best) == hits.count()
+
+
+def test_terms_of_a_large_corpus_are_counted_by_several_tasks(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(f"doc{i}", "I50", f"heart failure follow care plan{i % 3}") for i in range(40)],
+                          "doc_name string, icd_tags string, text string").coalesce(1).write.parquet(f"{tmp_path}/guideline_docs.parquet")
+    parts, keep = [], guidelines.reliable
+    monkeypatch.setattr(guidelines, "reliable", lambda rows: parts.append(keep(rows)) or parts[-1])
+    monkeypatch.setattr(guidelines, "DOCUMENTS_PER_TASK", 10)
+    monkeypatch.setattr(guidelines, "CHUNKS_PER_TASK", 10)
+    chunks, vocabulary, postings = guidelines.index_tables(spark, str(tmp_path))
+    assert [tokens.rdd.getNumPartitions() for tokens in parts] == [4]
+    assert chunks.count() == 40 and postings.count() == 200
+    assert {r["term"]: r["df"] for r in vocabulary.collect()} == {
+        "heart": 40, "failure": 40, "follow": 40, "care": 40, "plan": 40}

@@ -5,9 +5,11 @@ import random
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from wardflow.operators import models as md
 from wardflow.operators.evaluate import roc_auc
+from wardflow.plans import modeling
 
 COLUMNS = ["up", "down", "noise", "fixed"]
 
@@ -71,3 +73,12 @@ def _plain_auc(pairs):
     """Share of (positive, negative) pairs in the right order, ties half."""
     ups, downs = ([v for v, y in pairs if y == k] for k in (1, 0))
     return sum((a > b) + (a == b) / 2 for a in ups for b in downs) / (len(ups) * len(downs))
+
+
+def test_training_rows_lie_in_equal_parts_one_for_each_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(4000).withColumnRenamed("id", "hadm_id").repartition(cores + 1)
+    sizes = modeling.even_parts(rows, "hadm_id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == cores and sum(r["count"] for r in sizes) == 4000
+    assert max(r["count"] for r in sizes) < 1.3 * 4000 / cores
+    assert modeling.even_parts(rows, "hadm_id", most=400).rdd.getNumPartitions() == cores * -(-4000 // (cores * 400))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from wardflow.operators import models as md
+from wardflow.operators import features, models as md
 from wardflow.operators.evaluate import roc_auc
 from wardflow.plans import modeling
 
@@ -82,3 +82,12 @@ def test_training_rows_lie_in_equal_parts_one_for_each_core(spark):
     assert len(sizes) == cores and sum(r["count"] for r in sizes) == 4000
     assert max(r["count"] for r in sizes) < 1.3 * 4000 / cores
     assert modeling.even_parts(rows, "hadm_id", most=400).rdd.getNumPartitions() == cores * -(-4000 // (cores * 400))
+
+
+def test_lab_columns_are_gathered_without_a_wide_row_per_item(spark):
+    per = spark.createDataFrame([(1, "a/1", 2.0, 1.0, 3.0), (1, "b", None, None, None), (2, "b", 5.0, 4.0, 6.0), (3, "c", 1.0, 1.0, 1.0)],
+                                "hadm_id long, lab_itemid string, lab_mean double, lab_min double, lab_max double")
+    wide = features.lab_features_from_aggregates(per, ["a/1", "b"])
+    assert wide.columns == ["hadm_id", "lab_a_1_mean", "lab_a_1_min", "lab_a_1_max", "lab_b_mean", "lab_b_min", "lab_b_max"]
+    assert sorted(map(tuple, wide.collect())) == [(1, 2.0, 1.0, 3.0, None, None, None), (2, None, None, None, 5.0, 4.0, 6.0)]
+    assert "max(" not in wide._jdf.queryExecution().executedPlan().toString()

@@ -158,3 +158,15 @@ def test_audit_rows_hash_ids_with_the_salt_and_cut_the_snippet(spark):
     assert got["t1"]["explanation_snippet"] == "x" * 200 and got["t2"]["explanation_snippet"] == ""
     assert got["t1"]["risk_score"] == 0.123456789 and got["t1"]["env"] == "dev"
     assert "subject_id" not in AU.audit_rows(preds, "pepper").columns
+
+
+def test_feature_drift_sends_cut_points_instead_of_values(spark):
+    values = spark.createDataFrame([("a", float(i)) for i in range(40)], "predictor string, x double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drift = MO.feature_drift(values, values)
+        assert "BroadcastHashJoin" in drift._jdf.queryExecution().executedPlan().toString()
+        assert [(r["predictor"], r["psi"]) for r in drift.collect()] == [("a", 0.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

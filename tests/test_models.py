@@ -69,6 +69,21 @@ def test_shuffling_a_predictor_costs_what_the_model_gets_from_it(spark):
     assert drops["fixed"]["mean_auc_drop"] == drops["fixed"]["sd_auc_drop"] == 0
 
 
+def test_swapped_rows_are_scored_by_many_tasks(spark, monkeypatch):
+    model = md.fit_elastic_net(_rows(spark, 1000, 1, _linear))
+    fresh = _rows(spark, 300, 5, _linear)
+    widths, score = [], md.score
+
+    def counted(model, rows, keep):
+        widths.append(rows.rdd.getNumPartitions())
+        return score(model, rows, keep)
+
+    monkeypatch.setattr(md, "score", counted)
+    monkeypatch.setattr(md, "SCORED_PER_TASK", 100)
+    md.permutation_importance(model, fresh, COLUMNS, repeats=1)
+    assert widths[0] >= 300 * 2 // 100
+
+
 def _plain_auc(pairs):
     """Share of (positive, negative) pairs in the right order, ties half."""
     ups, downs = ([v for v, y in pairs if y == k] for k in (1, 0))

@@ -8,7 +8,9 @@ import os
 import pytest
 
 from wardflow.operators.audit import fingerprint
+from wardflow.operators.features import count_prior_visits
 from wardflow.plans import guidelines, modeling, scoring
+from wardflow.plans.context import Cohort
 from wardflow.sources.tables import read_table
 
 FOLDERS = ["sf0.001", "odd"]
@@ -105,3 +107,17 @@ def test_recorded_evaluations_carry_the_registered_training_hash(spark, data_dir
     for r in recorded:
         assert r["training_hash"] == registered.get(r["model_version"])
         assert r["fairness_report_path"] is None
+
+
+def test_the_context_of_requests_comes_from_the_scored_feature_table(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    visits = Cohort(spark, root).visits
+    prior = {r["hadm_id"]: r["n_prior_admissions"] for r in count_prior_visits(visits).collect()}
+    stays = {r["hadm_id"]: (r["los_days"], prior[r["hadm_id"]]) for r in visits.collect()}
+    bundle = modeling.model_bundle(spark, root, 2)
+    monkeypatch.setattr(modeling, "model_bundle", lambda *_: bundle)
+    monkeypatch.setattr(Cohort, "visits", property(lambda _: pytest.fail("the event log is read again")))
+    found = guidelines.request_context(spark, root).collect()
+    assert found and any(r["hadm_id"] in stays for r in found)
+    for r in found:
+        assert (r["los_days"], r["n_prior_admissions"]) == stays.get(r["hadm_id"], (None, None))

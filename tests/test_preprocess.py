@@ -4,7 +4,9 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
+from wardflow.functions.columns import column_aggregates
 from wardflow.operators import preprocess as pp
 
 
@@ -29,6 +31,14 @@ def test_fit_then_transform(spark):
     assert scaled == {h: pytest.approx((x - statistics.mean(filled)) / statistics.stdev(filled)) for h, x in [(1, middle), (2, 3.0), (3, 4.0), (4, 4.0)]}
 
 
+def test_statistics_of_many_columns_are_taken_a_few_at_a_time(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, None), (3.0, None, None), (8.0, 4.0, None)], "a double, b double, c double")
+    measures = {"n": F.count, "low": F.min, "mean": F.avg}
+    found = column_aggregates(rows, rows.columns, measures, at_once=2)
+    assert {c: (r["n"], r["low"], r["mean"]) for c, r in found.items()} == {"a": (3, 1.0, 4.0), "b": (2, 2.0, 3.0), "c": (0, None, None)}
+    assert column_aggregates(rows, [], measures) == {}
+
+
 def test_columns_that_look_past_discharge_are_refused(spark):
     pp.check_no_leakage(spark.range(1))
     with pytest.raises(ValueError, match="days_to_next"):
